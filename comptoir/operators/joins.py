@@ -108,28 +108,35 @@ def nearest_match(
     left_date: str,
     right_date: str,
     right_id: str,
-    payload: Sequence[str],
+    payload: Sequence[str] = (),
     gap: str = "gap",
 ) -> DataFrame:
     """Attach to each left row the right row with equal keys nearest in date.
 
-    ``keys`` are ``(left_col, right_col)`` pairs compared with equality.
-    The nearest date wins in either direction, with no limit; ties go to the
-    lowest ``right_id``.  Left rows without a candidate keep NULL payload.
-    Matching runs once per distinct (keys, date) of the left side and is
-    joined back, so repeated left rows cost nothing and need no row id.
+    ``keys`` are ``(left_col, right_col)`` pairs compared with equality (put
+    a selective value such as an amount among them, so that a hot entity is
+    spread over many join keys).  The nearest date wins in either direction,
+    with no limit; ties go to the lowest ``right_id``; a NULL gap ranks last.
+    Left rows without a candidate keep NULL match columns.  Matching runs
+    once per distinct (keys, date) of the left side and is joined back, so
+    repeated left rows cost nothing and no row id is needed.
+
+    Adds ``gap`` (absolute days), ``right_id``, ``right_date`` and ``payload``.
     """
     lk = [lc for lc, _ in keys]
-    probe = left.select(*lk, left_date).where(F.col(left_date).isNotNull())
+    probe = left.select(*lk, left_date)
     for c in lk:
         probe = probe.where(F.col(c).isNotNull())
     probe = probe.distinct()
+    extra = [c for c in payload if c not in (right_date, right_id)]
     r = right.select(
         *[F.col(rc).alias(f"__rk{i}") for i, (_, rc) in enumerate(keys)],
         F.col(right_date).alias("__rd"),
         F.col(right_id).alias("__rid"),
-        *[F.col(c).alias(f"__p_{c}") for c in payload if c not in (right_date, right_id)],
-    ).where(F.col("__rd").isNotNull())
+        *[F.col(c).alias(f"__p_{c}") for c in extra],
+    )
+    for i in range(len(keys)):
+        r = r.where(F.col(f"__rk{i}").isNotNull())
     cond = None
     for i, (lc, _) in enumerate(keys):
         part = probe[lc] == r[f"__rk{i}"]
@@ -137,17 +144,22 @@ def nearest_match(
     cands = probe.join(r, cond).withColumn(
         "__gap", F.abs(F.datediff(F.col(left_date), F.col("__rd")))
     )
-    extra = [c for c in payload if c not in (right_date, right_id)]
     best = cands.groupBy(*lk, left_date).agg(
         F.min_by(
             F.struct("__gap", "__rid", "__rd", *[f"__p_{c}" for c in extra]),
-            F.struct("__gap", "__rid"),
+            F.struct(F.col("__gap").isNull(), F.col("__gap"), F.col("__rid")),
         ).alias("__b")
     )
-    bcols = [F.col("__b.__gap").alias(gap), F.col("__b.__rid").alias(right_id), F.col("__b.__rd").alias(right_date)]
-    bcols += [F.col(f"__b.__p_{c}").alias(c) for c in extra]
+    bcols = [
+        F.col("__b.__gap").alias(gap),
+        F.col("__b.__rid").alias(right_id),
+        F.col("__b.__rd").alias(right_date),
+        *[F.col(f"__b.__p_{c}").alias(c) for c in extra],
+        F.lit(True).alias("__matched"),
+    ]
     best = best.select(*[F.col(c).alias(f"__m_{c}") for c in lk], F.col(left_date).alias("__m_d"), *bcols)
     cond = left[left_date].eqNullSafe(best["__m_d"])
     for c in lk:
-        cond = cond & left[c].eqNullSafe(best[f"__m_{c}"])
-    return left.join(best, cond, "left").drop("__m_d", *[f"__m_{c}" for c in lk])
+        cond = cond & (left[c] == best[f"__m_{c}"])
+    out = left.join(best, cond, "left").drop("__m_d", *[f"__m_{c}" for c in lk])
+    return out.withColumn("__matched", F.coalesce(F.col("__matched"), F.lit(False)))
