@@ -23,6 +23,7 @@ def versions_from_observations(
     checks: Sequence[str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    order: str | None = None,
 ) -> DataFrame:
     """Back-fill a type-2 history from many snapshots in one pass.
 
@@ -32,7 +33,7 @@ def versions_from_observations(
     closes where the next version of the key opens.  Keys missing from a run
     are simply not observed, so they stay open.
     """
-    w = Window.partitionBy(key).orderBy(run)
+    w = Window.partitionBy(key).orderBy(order or run)
     starts = observations.withColumn("__prev", F.lag(F.struct(*checks)).over(w)).where(
         F.col("__prev").isNull() | ~_same(checks, "__prev")
     )

@@ -437,3 +437,18 @@ def land_ledger_raw(spark: SparkSession, base: str, batch_time: str = LEDGER_BAT
     table = StoredTable(spark, new_store(spark, "raw_finance_ecritures"))
     load_replace(table, land_raw(src, LEDGER_SOURCE, batch_time))
     return table.read()
+
+
+def land_bank_rows(spark: SparkSession, files: DataFrame, raw_path: str, manifest_path: str) -> DataFrame:
+    """Land bank statement files once each into a raw all-text table."""
+    from comptoir.operators.loads import Manifest, append_once
+
+    rows = scan_delimited(files, sep=";", encoding="cp1252", header=["Date operation", "Libelle", "Montant", "Devise"])
+    return append_once(spark, raw_path, Manifest(spark, manifest_path), "releve_bancaire", rows)
+
+
+def land_bank_files(spark: SparkSession, base: str) -> DataFrame:
+    """Bank statement files landed once into a fresh raw table."""
+    store = new_store(spark, "bank_files")
+    landed = land_bank_rows(spark, Tables(spark, base).landed("releve_bancaire"), f"{store}/raw", f"{store}/manifest")
+    return landed.select("Date_operation", "Libelle", "Montant", "Devise", "_source_file", "_ingested_at")

@@ -357,3 +357,32 @@ def contact_history(spark: SparkSession, base: str, run_time: str = CONTACT_SNAP
     """Type-2 contact history after one snapshot run."""
     table = StoredTable(spark, new_store(spark, "contact_history"))
     return load_contact_history(table, Tables(spark, base)["marketing_contacts"], run_time)
+
+
+def erase_subject(spark: SparkSession, contacts: DataFrame, requests: DataFrame, store: str | None = None) -> DataFrame:
+    """Erase the contacts named in ``requests`` (column ``email``).
+
+    The requests are appended to a suppression list kept under ``store``
+    (a fresh folder when not given), and the whole list is applied, so a
+    reload of the source cannot bring an erased person back.
+    """
+    store = store or new_store(spark, "erasure")
+    requests.select("email").write.mode("append").parquet(f"{store}/suppression")
+    suppression = spark.read.parquet(f"{store}/suppression")
+    return erase_contacts(contacts, suppression)
+
+
+def erase_history(history: DataFrame, suppression: DataFrame) -> DataFrame:
+    """Apply erasure requests to every version of the contact history."""
+    keys = suppression.select(F.lower("email").alias("__req")).distinct()
+    ids = history.join(keys, F.lower(history["email"]) == keys["__req"], "inner").select(F.col("id").alias("__id")).distinct()
+    j = history.join(ids, history["id"] == ids["__id"], "left")
+    hit = F.col("__id").isNotNull()
+    return j.select(
+        "id",
+        F.when(hit, F.concat(F.lit("anonymise-"), F.col("id").cast("string"), F.lit("@rgpd.local"))).otherwise(F.col("email")).alias("email"),
+        F.when(hit, F.lit("ANONYMISE")).otherwise(F.col("prenom")).alias("prenom"),
+        F.when(hit, F.lit("ANONYMISE")).otherwise(F.col("nom")).alias("nom"),
+        "valid_from",
+        "valid_to",
+    )

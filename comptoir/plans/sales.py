@@ -399,3 +399,143 @@ def order_amount_check(spark: SparkSession, base: str) -> DataFrame:
 def revenue_year_to_date(spark: SparkSession, base: str) -> DataFrame:
     """Monthly revenue with a running total per year."""
     return _sales(spark, base).revenue_year_to_date()
+
+
+# ---- stateful loads ------------------------------------------------------
+
+CUSTOMER_CHECKS = ["clinom", "clivil", "clicp"]
+
+
+def load_sales_fact(table, staged_orders: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Bring the stored sales fact up to date from staged order lines.
+
+    Only rows loaded strictly after the stored maximum ``_ingested_at``
+    (1900-01-01 for an empty table) are taken; their order numbers are
+    deleted from the fact and their latest versions inserted.  The result is
+    checked against the declared contract, then written as a new version
+    partitioned by order month.
+    """
+    from comptoir.operators.loads import cursor_value, enforce_contract
+
+    current = table.read()
+    if current is not None:
+        current = current.drop("mois_commande")
+    cursor = cursor_value(current, "_ingested_at", "1900-01-01 00:00:00")
+    new = staged_orders.where(F.col("_ingested_at") > cursor.cast("timestamp"))
+    new_fact = sales_fact_from(latest_order_versions(new.drop("date_format_derive")), dimension)
+    if current is None:
+        out = new_fact
+    else:
+        touched = new_fact.select(F.col("cmdnum").alias("__n")).distinct()
+        kept = current.join(touched, current["cmdnum"] == touched["__n"], "left_anti")
+        out = kept.unionByName(new_fact)
+    enforce_contract(out, "sales_fact", SALES_FACT_CONTRACT)
+    table.write(out.withColumn("mois_commande", month_of(F.col("date_commande"))), partition_by=["mois_commande"])
+    return table.read().drop("mois_commande")
+
+
+def customer_observations(raw: DataFrame) -> DataFrame:
+    """One observation per (customer code, export): the export's values.
+
+    A code showing different values within one export takes the greatest
+    (name, city, postcode).  The run time is the export's load time.
+    """
+    per = raw.groupBy(F.upper(F.trim("CLICOD")).alias("clicod"), "_source_file").agg(
+        F.max(F.struct(F.col("CLINOM").alias("clinom"), F.col("CLIVIL").alias("clivil"), F.col("CLICP").alias("clicp"))).alias("v"),
+        F.min("_ingested_at").alias("run_time"),
+    )
+    return per.select("clicod", "_source_file", "run_time", "v.*")
+
+
+def customer_versions(raw: DataFrame) -> DataFrame:
+    """Type-2 customer history over every export, in file-name order."""
+    from comptoir.operators.history import versions_from_observations
+
+    obs = customer_observations(raw)
+    return versions_from_observations(obs, "clicod", "run_time", CUSTOMER_CHECKS, order="_source_file")
+
+
+def load_customer_history(table, export_rows: DataFrame) -> DataFrame:
+    """Apply one more full export to the stored customer history."""
+    from comptoir.operators.history import scd2_merge
+
+    obs = customer_observations(export_rows)
+    run_time = export_rows.select(F.min("_ingested_at")).scalar()
+    new = scd2_merge(table.read(), obs.drop("_source_file", "run_time"), "clicod", CUSTOMER_CHECKS, run_time)
+    table.write(new)
+    return table.read()
+
+
+def sales_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Incremental sales fact loaded once into a fresh store."""
+    from comptoir.operators.loads import StoredTable
+    from comptoir.session import new_store
+
+    s = _sales(spark, base)
+    table = StoredTable(spark, new_store(spark, "sales_fact"))
+    return load_sales_fact(table, s.stg_orders, s.customer_dimension)
+
+
+def customer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 customer history over the exports, stored and read back."""
+    from comptoir.operators.loads import StoredTable
+    from comptoir.session import new_store
+
+    table = StoredTable(spark, new_store(spark, "customer_history"))
+    table.write(customer_versions(Tables(spark, base)["ventes_clients"]))
+    return table.read()
+
+
+def land_order_files(spark: SparkSession, files: DataFrame, raw_path: str, manifest_path: str) -> tuple[DataFrame, DataFrame]:
+    """Land new fixed-width order files once each; returns (landed, rejected)."""
+    from comptoir.operators.loads import Manifest, append_once
+
+    rows, rejected = scan_fixed_width(files, ORDER_LINE_SPEC, "cp1252", r"\r\n")
+    landed = append_once(spark, raw_path, Manifest(spark, manifest_path), "ventes_commandes", rows)
+    return landed, rejected
+
+
+def ingest_order_files(spark: SparkSession, base: str) -> DataFrame:
+    """Order files of the landing area, landed once into a fresh raw table."""
+    from comptoir.session import new_store
+
+    store = new_store(spark, "order_files")
+    landed, _ = land_order_files(spark, Tables(spark, base).landed("commandes_as400"), f"{store}/raw", f"{store}/manifest")
+    return landed.select(*[n for n, _ in ORDER_LINE_SPEC], "_source_file", "_ingested_at")
+
+
+def run_daily_order_load(spark: SparkSession, base: str, store: str) -> tuple[DataFrame, bool]:
+    """Daily sales load: land new order files, then update the sales fact.
+
+    Returns the updated fact and whether the readiness gate lets the rest
+    of the transformation start.  Fails when the raw order table is empty.
+    """
+    from comptoir.operators.loads import StoredTable, require_rows
+
+    t = Tables(spark, base)
+    s = Sales(t)
+    land_order_files(spark, t.landed("commandes_as400"), f"{store}/raw_orders", f"{store}/manifest")
+    landed = spark.read.parquet(f"{store}/raw_orders") if _exists(spark, f"{store}/raw_orders") else None
+    raw = t["ventes_commandes"]
+    if landed is not None:
+        raw = raw.unionByName(landed.select(*raw.columns))
+    require_rows(raw, "raw order table")
+    orders = stage_orders(raw, s.stg_customers)
+    fact = load_sales_fact(StoredTable(spark, f"{store}/sales_fact"), orders, s.customer_dimension)
+    from comptoir.plans.analysis import Warehouse
+
+    gate = Warehouse(t).readiness_gate().where(F.col("domaine") == "tous").first()
+    return fact, bool(gate and gate["pret"])
+
+
+def daily_order_load(spark: SparkSession, base: str) -> DataFrame:
+    """Sales fact after a daily load into a fresh store."""
+    from comptoir.session import new_store
+
+    fact, _ = run_daily_order_load(spark, base, new_store(spark, "daily_order_load"))
+    return fact
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
