@@ -47,9 +47,15 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; stateful jobs need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; stateful jobs need a shared folder"
+            )
+        # A single-machine session may keep its state in a private folder.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="comptoir-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
