@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from comptoir.functions.text import decode_text
 
 
-def split_lines(text: Column, line_sep: str = r"\r?\n") -> Column:
-    """Lines of a text, dropping only a final empty line."""
-    parts = F.split(text, line_sep)
-    return F.filter(parts, lambda x, i: (i < F.size(parts) - 1) | (x != ""))
+def drop_final_empty(parts: Column) -> Column:
+    """An array of lines without its last element when that one is empty.
+
+    ``parts`` should be a column reference: it is used several times.
+    """
+    return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 
 def file_lines(files: DataFrame, encoding: str = "UTF-8", line_sep: str = r"\r?\n") -> DataFrame:
-    """Add ``__lines``: the decoded lines of each file's ``contenu``."""
-    return files.withColumn("__lines", split_lines(decode_text(F.col("contenu"), encoding), line_sep))
+    """Add ``__lines``: the decoded lines of each file's ``contenu``.
+
+    The file is decoded and split once into a column, then the final empty
+    line (after the last line break) is dropped.
+    """
+    split = files.withColumn("__all", F.split(decode_text(F.col("contenu"), encoding), line_sep))
+    return split.withColumn("__lines", drop_final_empty(F.col("__all"))).drop("__all")
 
 
 def explode_lines(files: DataFrame) -> DataFrame:
