@@ -422,3 +422,29 @@ def sales_by_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Sales rolled up by year, quarter and month on the calendar."""
     w = _wh(spark, base)
     return w.sales.sales_by_calendar(w.calendar)
+
+
+# ---- the same model in plain SQL over the raw tables, for tests -----------
+
+def _monthly_summary_sql() -> str:
+    from comptoir.plans.finance import LEDGER_CTE
+    from comptoir.plans.marketing import SEND_FACT_CTE
+    from comptoir.plans.sales import ORDERS_CTE
+
+    return f"""WITH {ORDERS_CTE}, {LEDGER_CTE}, {SEND_FACT_CTE},
+s AS (SELECT strftime(date_envoi, '%Y-%m') AS mois, count(*) FILTER (WHERE statut = 'CLIQUE') AS clics,
+             count(*) AS envois FROM send_fact GROUP BY 1),
+v AS (SELECT strftime(date_commande, '%Y-%m') AS mois, CAST(sum(montant_ht_eur) AS DECIMAL(18,2)) AS ca_ht,
+             count(*) AS nb_commandes FROM active_orders GROUP BY 1),
+d AS (SELECT strftime(date_ecriture, '%Y-%m') AS mois, CAST(sum(montant_ttc_eur) AS DECIMAL(18,2)) AS depenses_ttc,
+             CAST(sum(montant_ht_eur) AS DECIMAL(18,2)) AS depenses_ht FROM ledger GROUP BY 1),
+sv AS (SELECT coalesce(s.mois, v.mois) AS mois, clics, envois, ca_ht, nb_commandes
+       FROM s FULL JOIN v ON s.mois IS NOT DISTINCT FROM v.mois)
+SELECT coalesce(sv.mois, d.mois) AS mois, clics, envois, ca_ht, nb_commandes, depenses_ttc, depenses_ht,
+       CAST(round(ca_ht - depenses_ttc, 2) AS DECIMAL(18,2)) AS marge_brute_approx,
+       CAST(ca_ht - depenses_ht AS DECIMAL(18,2)) AS marge_ht
+FROM sv FULL JOIN d ON sv.mois IS NOT DISTINCT FROM d.mois
+ORDER BY 1 NULLS LAST"""
+
+
+MONTHLY_CROSS_DOMAIN_SUMMARY_SQL = _monthly_summary_sql()

@@ -452,3 +452,67 @@ def land_bank_files(spark: SparkSession, base: str) -> DataFrame:
     store = new_store(spark, "bank_files")
     landed = land_bank_rows(spark, Tables(spark, base).landed("releve_bancaire"), f"{store}/raw", f"{store}/manifest")
     return landed.select("Date_operation", "Libelle", "Montant", "Devise", "_source_file", "_ingested_at")
+
+
+# ---- the same models in plain SQL over the raw tables, for tests ----------
+
+SUPPLIERS_CTE = """
+changes AS (
+  SELECT lower(cdc_lsn) AS lsn, lower(cdc_seqval) AS seq, cdc_operation AS op,
+         FournisseurID, RaisonSociale, SIREN, IBAN
+  FROM fournisseurs_cdc WHERE cdc_operation <> 3),
+current_suppliers AS (
+  SELECT FournisseurID, RaisonSociale, SIREN, IBAN,
+         CASE op WHEN 2 THEN 'insert' WHEN 4 THEN 'update_after' END AS cdc_operation, lsn AS cdc_lsn
+  FROM (SELECT *, row_number() OVER (PARTITION BY FournisseurID ORDER BY lsn DESC, seq DESC) AS rn FROM changes)
+  WHERE rn = 1 AND op IN (2, 4)),
+suppliers AS (
+  SELECT FournisseurID AS fournisseur_id, trim(RaisonSociale) AS raison_sociale,
+         nullif(regexp_replace(SIREN, '\\s', '', 'g'), '') AS siren_normalise, IBAN AS iban,
+         CASE WHEN nullif(regexp_replace(SIREN, '\\s', '', 'g'), '') IS NOT NULL
+              THEN regexp_full_match(nullif(regexp_replace(SIREN, '\\s', '', 'g'), ''), '[0-9]{9}') END AS siren_valide
+  FROM current_suppliers)"""
+
+
+def _amount_sql(col: str) -> str:
+    cleaned = f"replace(regexp_replace({col}, '\\s', '', 'g'), ',', '.')"
+    return (
+        f"CASE WHEN regexp_full_match({cleaned}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+        f"THEN TRY_CAST({cleaned} AS DECIMAL(18,2)) END"
+    )
+
+
+LEDGER_CTE = SUPPLIERS_CTE + f""",
+typed_ledger AS (
+  SELECT EcritureID AS ecriture_id, FournisseurID AS fournisseur_id, trim(NumeroFacture) AS numero_facture,
+         DateEcriture AS date_ecriture, {_amount_sql('MontantHT')} AS montant_ht_eur,
+         TRY_CAST(replace(trim(TauxTVA), ',', '.') AS DECIMAL(9,4)) AS taux_tva,
+         {_amount_sql('MontantTTC')} AS montant_ttc_eur,
+         trim(CompteComptable) AS compte_comptable, trim(StatutPaiement) AS statut_paiement
+  FROM finance_ecritures),
+ledger AS (
+  SELECT ecriture_id, fournisseur_id, numero_facture, date_ecriture, montant_ht_eur, taux_tva, montant_ttc_eur,
+         compte_comptable, statut_paiement,
+         coalesce(fournisseur_id IN (SELECT fournisseur_id FROM suppliers), false) AS fournisseur_connu
+  FROM (SELECT *, row_number() OVER (PARTITION BY fournisseur_id, numero_facture, montant_ttc_eur, date_ecriture
+                                     ORDER BY ecriture_id) AS rn FROM typed_ledger)
+  WHERE rn = 1)"""
+
+SUPPLIER_CDC_APPLY_SQL = f"WITH {SUPPLIERS_CTE} SELECT * FROM current_suppliers"
+
+STG_SUPPLIERS_SQL = f"WITH {SUPPLIERS_CTE} SELECT * FROM suppliers"
+
+SUPPLIER_CHANGES_SINCE_SQL = """
+WITH kept AS (
+  SELECT lower(cdc_lsn) AS cdc_lsn, lower(cdc_seqval) AS cdc_seqval,
+         CASE cdc_operation WHEN 1 THEN 'delete' WHEN 2 THEN 'insert' WHEN 4 THEN 'update_after' END AS operation,
+         FournisseurID, RaisonSociale, SIREN, IBAN
+  FROM fournisseurs_cdc WHERE cdc_operation <> 3 AND lower(cdc_lsn) > '00000000000000000000')
+SELECT *, (SELECT coalesce(max(cdc_lsn), '00000000000000000000') FROM kept) AS nouveau_curseur FROM kept"""
+
+STG_LEDGER_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
+
+PAYABLES_BY_ACCOUNT_SQL = f"""WITH {LEDGER_CTE}
+SELECT compte_comptable, statut_paiement, grouping(compte_comptable) = 1 AS est_total,
+       CAST(sum(montant_ttc_eur) AS DECIMAL(18,2)) AS montant_ttc, count(*) AS nb_ecritures
+FROM ledger GROUP BY GROUPING SETS ((statut_paiement, compte_comptable), (statut_paiement))"""

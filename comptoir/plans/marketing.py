@@ -386,3 +386,46 @@ def erase_history(history: DataFrame, suppression: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
     )
+
+
+# ---- the same models in plain SQL over the raw tables, for tests ----------
+
+SEND_FACT_CTE = """
+send_fact AS (
+  SELECT e.id AS envoi_id, e.contact_id, e.campagne_id, e.date_envoi,
+    CASE WHEN upper(trim(e.statut)) LIKE 'ENVOYE%' OR upper(trim(e.statut)) = 'SENT' THEN 'ENVOYE'
+         WHEN upper(trim(e.statut)) LIKE 'OUVERT%' OR upper(trim(e.statut)) LIKE 'OPEN%' THEN 'OUVERT'
+         WHEN upper(trim(e.statut)) LIKE 'CLIQUE%' OR upper(trim(e.statut)) LIKE 'CLICK%' THEN 'CLIQUE'
+         WHEN upper(trim(e.statut)) LIKE 'DESABONNE%' OR upper(trim(e.statut)) LIKE 'UNSUB%' THEN 'DESABONNE'
+         ELSE 'INCONNU' END AS statut,
+    coalesce(e.contact_id IN (SELECT id FROM marketing_contacts), false) AS contact_connu,
+    c.nom AS campagne_nom
+  FROM marketing_envois e LEFT JOIN marketing_campagnes c ON c.id = e.campagne_id)"""
+
+STG_CONTACTS_SQL = """
+WITH c AS (
+  SELECT id AS contact_id, lower(trim(email)) AS email_normalise, prenom, nom,
+         CASE WHEN nom IS NOT NULL THEN contains(nom, 'Ã') END AS nom_encodage_suspect, date_creation
+  FROM marketing_contacts)
+SELECT *, count(*) OVER (PARTITION BY email_normalise) > 1 AS contact_doublon_probable FROM c"""
+
+SEND_FACT_SQL = f"WITH {SEND_FACT_CTE} SELECT * FROM send_fact"
+
+CAMPAIGN_ENGAGEMENT_SQL = f"""WITH {SEND_FACT_CTE},
+n AS (
+  SELECT campagne_id, count(*) AS envoyes,
+         count(*) FILTER (WHERE statut IN ('OUVERT', 'CLIQUE')) AS ouverts,
+         count(*) FILTER (WHERE statut = 'CLIQUE') AS clics,
+         count(*) FILTER (WHERE statut = 'DESABONNE') AS desabonnements
+  FROM send_fact GROUP BY campagne_id)
+SELECT c.id AS campagne_id, c.nom, coalesce(envoyes, 0) AS envoyes, coalesce(ouverts, 0) AS ouverts,
+       coalesce(clics, 0) AS clics, coalesce(desabonnements, 0) AS desabonnements,
+       CAST(CASE WHEN coalesce(envoyes, 0) > 0 THEN round(CAST(ouverts AS DECIMAL(38,10)) / envoyes, 4) ELSE 0 END AS DECIMAL(9,4)) AS taux_ouverture,
+       CAST(CASE WHEN coalesce(envoyes, 0) > 0 THEN round(CAST(clics AS DECIMAL(38,10)) / envoyes, 4) ELSE 0 END AS DECIMAL(9,4)) AS taux_clic
+FROM marketing_campagnes c LEFT JOIN n ON n.campagne_id = c.id"""
+
+ENGAGED_SEGMENT_EXPORT_SQL = f"""WITH {SEND_FACT_CTE}
+SELECT 'contacts_engages_non_desabonnes' AS segment, contact_id FROM send_fact
+WHERE contact_id IS NOT NULL
+GROUP BY contact_id
+HAVING bool_or(statut = 'CLIQUE') AND NOT bool_or(statut = 'DESABONNE')"""

@@ -5,4 +5,29 @@ registered as views under their own names, and serves the tests as a second
 derivation of the model.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from comptoir.plans import analysis, finance, marketing, sales, stock
+
+ORACLE_SQL: dict[str, str] = {
+    "stock_article_dimension": stock.STOCK_ARTICLE_DIMENSION_SQL,
+    "stock_movement_fact": stock.STOCK_MOVEMENT_FACT_SQL,
+    "stock_balance": stock.STOCK_BALANCE_SQL,
+    "lowest_stock": stock.LOWEST_STOCK_SQL,
+    "stock_kpis": stock.STOCK_KPIS_SQL,
+    "stock_flows": stock.STOCK_FLOWS_SQL,
+    "movement_article_check": stock.MOVEMENT_ARTICLE_CHECK_SQL,
+    "supplier_cdc_apply": finance.SUPPLIER_CDC_APPLY_SQL,
+    "stg_suppliers": finance.STG_SUPPLIERS_SQL,
+    "supplier_changes_since": finance.SUPPLIER_CHANGES_SINCE_SQL,
+    "stg_ledger": finance.STG_LEDGER_SQL,
+    "payables_by_account": finance.PAYABLES_BY_ACCOUNT_SQL,
+    "stg_contacts": marketing.STG_CONTACTS_SQL,
+    "send_fact": marketing.SEND_FACT_SQL,
+    "campaign_engagement": marketing.CAMPAIGN_ENGAGEMENT_SQL,
+    "engaged_segment_export": marketing.ENGAGED_SEGMENT_EXPORT_SQL,
+    "stg_customers": sales.STG_CUSTOMERS_SQL,
+    "stg_orders": sales.STG_ORDERS_SQL,
+    "stg_discounts": sales.STG_DISCOUNTS_SQL,
+    "budget_variance": sales.BUDGET_VARIANCE_SQL,
+    "revenue_year_to_date": sales.REVENUE_YEAR_TO_DATE_SQL,
+    "monthly_cross_domain_summary": analysis.MONTHLY_CROSS_DOMAIN_SUMMARY_SQL,
+}

@@ -539,3 +539,91 @@ def daily_order_load(spark: SparkSession, base: str) -> DataFrame:
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+# ---- the same models in plain SQL over the raw tables, for tests ----------
+
+def _digits_int_sql(expr: str) -> str:
+    return f"(CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN TRY_CAST({expr} AS INTEGER) END)"
+
+
+_Y = _digits_int_sql("substr(CMDDAT, 1, 4)")
+_M_ISO = _digits_int_sql("substr(CMDDAT, 5, 2)")
+_M_FR = _digits_int_sql("substr(CMDDAT, 3, 2)")
+_ISO_TEST = f"coalesce({_M_ISO} BETWEEN 1 AND 12 AND {_Y} BETWEEN 2020 AND 2035, false)"
+
+CUSTOMERS_CTE = """
+customers AS (
+  SELECT *, count(*) OVER (PARTITION BY clinom_normalise, clivil) > 1 AS est_doublon_probable FROM (
+    SELECT upper(trim(CLICOD)) AS clicod, CLINOM AS clinom,
+           upper(regexp_replace(CLINOM, '[^A-Za-z0-9]', '', 'g')) AS clinom_normalise,
+           CLIVIL AS clivil, CLICP AS clicp, _source_file, _ingested_at
+    FROM ventes_clients WHERE _source_file = (SELECT max(_source_file) FROM ventes_clients)))"""
+
+ORDERS_CTE = CUSTOMERS_CTE + f""",
+orders AS (
+  SELECT upper(trim(CLICOD)) AS clicod, trim(CMDNUM) AS cmdnum,
+         CASE WHEN {_ISO_TEST} THEN CAST(try_strptime(CMDDAT, '%Y%m%d') AS DATE)
+              WHEN coalesce({_M_FR} BETWEEN 1 AND 12, false) THEN CAST(try_strptime(CMDDAT, '%d%m%Y') AS DATE)
+         END AS date_commande,
+         NOT {_ISO_TEST} AS date_format_derive,
+         trim(ARTCOD) AS artcod, TRY_CAST(trim(QTECMD) AS INTEGER) AS qte_commandee,
+         CAST(TRY_CAST(trim(PRIXUN) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(18,2)) AS prix_unitaire_eur,
+         CAST(TRY_CAST(trim(MTTHT) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(18,2)) AS montant_ht_eur,
+         CASE WHEN upper(trim(STCMD)) LIKE 'VAL%' THEN 'VALIDEE' WHEN upper(trim(STCMD)) LIKE 'LIV%' THEN 'LIVREE'
+              WHEN upper(trim(STCMD)) LIKE 'ANN%' THEN 'ANNULEE' ELSE 'INCONNU' END AS statut,
+         _source_file, _ingested_at,
+         coalesce(upper(trim(CLICOD)) IN (SELECT clicod FROM customers), false) AS client_connu
+  FROM ventes_commandes),
+latest_orders AS (
+  SELECT * EXCLUDE (last_load) FROM (
+    SELECT *, max(_ingested_at) OVER (PARTITION BY cmdnum) AS last_load FROM orders)
+  WHERE _ingested_at = last_load),
+active_orders AS (SELECT * FROM latest_orders WHERE statut <> 'ANNULEE')"""
+
+BUDGET_CTE = """
+budget AS (
+  SELECT trim(parts[1]) AS mois, TRY_CAST(trim(parts[2]) AS BIGINT) AS budget_qte,
+         TRY_CAST(trim(parts[3]) AS DECIMAL(18,2)) AS budget_prix_moyen
+  FROM (SELECT string_split(line, ',') AS parts FROM (
+          SELECT unnest(string_split(replace(decode(contenu), chr(13), ''), chr(10))) AS line
+          FROM fichiers_entrants WHERE flux = 'budget' AND path = 'seeds/budget_ventes_2026.csv')
+        WHERE line <> '' AND line NOT LIKE 'mois,%'))"""
+
+STG_CUSTOMERS_SQL = f"WITH {CUSTOMERS_CTE} SELECT * FROM customers"
+
+STG_ORDERS_SQL = f"WITH {ORDERS_CTE} SELECT * FROM orders"
+
+STG_DISCOUNTS_SQL = """
+SELECT client_nom_saisi, upper(regexp_replace(client_nom_saisi, '[^A-Za-z0-9]', '', 'g')) AS client_nom_normalise,
+       coalesce(regexp_full_match(Remise, '-?[0-9]+\\.?[0-9]*'), false) AS remise_valide,
+       CASE WHEN regexp_full_match(Remise, '-?[0-9]+\\.?[0-9]*') THEN CAST(Remise AS DECIMAL(9,4)) END AS remise_pct,
+       nullif(trim(Commentaire), '') AS commentaire, nullif(trim(Valable_jusqu_au), '') AS valable_jusquau,
+       _source_file AS source_retenue, _ingested_at
+FROM (SELECT *, trim(Client) AS client_nom_saisi,
+             row_number() OVER (PARTITION BY trim(Client)
+                                ORDER BY (_source_file LIKE '%v4%') DESC, _ingested_at DESC, Remise ASC NULLS LAST,
+                                         _source_file, Commentaire NULLS LAST, Valable_jusqu_au NULLS LAST) AS rn
+      FROM ventes_remises)
+WHERE rn = 1"""
+
+BUDGET_VARIANCE_SQL = f"""WITH {ORDERS_CTE}, {BUDGET_CTE},
+actual AS (
+  SELECT strftime(date_commande, '%Y-%m') AS mois, CAST(sum(qte_commandee) AS BIGINT) AS qte_reelle,
+         sum(montant_ht_eur) AS ca_reel
+  FROM active_orders WHERE date_commande IS NOT NULL GROUP BY 1)
+SELECT a.mois, qte_reelle, budget_qte,
+       CAST(CASE WHEN qte_reelle <> 0 THEN round(CAST(ca_reel AS DECIMAL(38,10)) / qte_reelle, 2) END AS DECIMAL(18,2)) AS prix_reel_moyen,
+       budget_prix_moyen, CAST(ca_reel AS DECIMAL(18,2)) AS ca_reel,
+       CAST(budget_qte * budget_prix_moyen AS DECIMAL(18,2)) AS ca_budget,
+       CAST(round((qte_reelle - budget_qte) * budget_prix_moyen, 2) AS DECIMAL(18,2)) AS ecart_volume,
+       CAST(round(ca_reel - budget_prix_moyen * qte_reelle, 2) AS DECIMAL(18,2)) AS ecart_prix,
+       CAST(round((qte_reelle - budget_qte) * budget_prix_moyen, 2) + round(ca_reel - budget_prix_moyen * qte_reelle, 2) AS DECIMAL(18,2)) AS ecart_total
+FROM actual a JOIN budget b ON a.mois = b.mois ORDER BY a.mois"""
+
+REVENUE_YEAR_TO_DATE_SQL = f"""WITH {ORDERS_CTE},
+m AS (SELECT strftime(date_commande, '%Y-%m') AS mois, CAST(sum(montant_ht_eur) AS DECIMAL(18,2)) AS ca_ht
+      FROM active_orders WHERE date_commande IS NOT NULL GROUP BY 1)
+SELECT mois, ca_ht,
+       CAST(sum(ca_ht) OVER (PARTITION BY substr(mois, 1, 4) ORDER BY mois ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS ca_ht_cumul_annee
+FROM m"""

@@ -134,3 +134,56 @@ def stock_flows(spark: SparkSession, base: str) -> DataFrame:
 def movement_article_check(spark: SparkSession, base: str) -> DataFrame:
     """Movements whose article is missing from the master."""
     return _st(spark, base).movement_article_check()
+
+
+# ---- the same models in plain SQL over the raw tables, for tests ----------
+
+STOCK_ARTICLES_CTE = """
+articles AS (
+  SELECT trim(ARTCOD) AS article_id, LIBELLE AS libelle, EMPLACEMENT AS emplacement,
+         SEUIL_REAPPRO AS seuil_reappro, QUANTITE_STOCK AS quantite_stock,
+         QUANTITE_STOCK < 0 AS stock_negatif, QUANTITE_STOCK < SEUIL_REAPPRO AS sous_seuil_reappro
+  FROM stock_articles)"""
+
+STOCK_MOVEMENTS_CTE = """
+movements AS (
+  SELECT mouvement_id, article_id, type_mouvement, quantite, date_mouvement, source_mouvement FROM (
+    SELECT MVTID AS mouvement_id, trim(ARTCOD) AS article_id, TYPE_MVT AS type_mouvement,
+           QUANTITE AS quantite, DATE_MVT AS date_mouvement, SOURCE AS source_mouvement,
+           row_number() OVER (PARTITION BY trim(ARTCOD), TYPE_MVT, QUANTITE, DATE_MVT, SOURCE
+                              ORDER BY MVTID) AS rn
+    FROM stock_mouvements) WHERE rn = 1)"""
+
+STOCK_ARTICLE_DIMENSION_SQL = f"WITH {STOCK_ARTICLES_CTE} SELECT * FROM articles"
+
+STOCK_MOVEMENT_FACT_SQL = f"WITH {STOCK_MOVEMENTS_CTE} SELECT * FROM movements"
+
+STOCK_BALANCE_SQL = f"""WITH {STOCK_ARTICLES_CTE}, {STOCK_MOVEMENTS_CTE},
+per AS (
+  SELECT article_id, sum(CASE type_mouvement WHEN 'ENTREE' THEN quantite WHEN 'SORTIE' THEN -quantite
+                                             WHEN 'INVENTAIRE' THEN quantite ELSE 0 END) AS s
+  FROM movements GROUP BY article_id)
+SELECT a.article_id, a.quantite_stock, CAST(coalesce(p.s, 0) AS BIGINT) AS stock_calcule,
+       CAST(coalesce(p.s, 0) - a.quantite_stock AS BIGINT) AS ecart
+FROM articles a LEFT JOIN per p ON p.article_id = a.article_id"""
+
+LOWEST_STOCK_SQL = f"""WITH {STOCK_ARTICLES_CTE}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY quantite_stock, article_id) AS INT) AS rang,
+         article_id, libelle, quantite_stock, stock_negatif
+  FROM articles WHERE quantite_stock IS NOT NULL) WHERE rang <= 10"""
+
+STOCK_KPIS_SQL = f"""WITH {STOCK_ARTICLES_CTE}
+SELECT count(*) AS nb_articles, count(*) FILTER (WHERE stock_negatif) AS nb_stock_negatif,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE stock_negatif)) / count(*) END AS pct_stock_negatif,
+       count(*) FILTER (WHERE sous_seuil_reappro) AS nb_sous_seuil
+FROM articles"""
+
+STOCK_FLOWS_SQL = f"""WITH {STOCK_MOVEMENTS_CTE}
+SELECT strftime(date_mouvement, '%Y-%m') AS mois, article_id, type_mouvement,
+       CAST(sum(quantite) AS BIGINT) AS quantite, count(*) AS nb_mouvements
+FROM movements GROUP BY ALL"""
+
+MOVEMENT_ARTICLE_CHECK_SQL = f"""WITH {STOCK_ARTICLES_CTE}, {STOCK_MOVEMENTS_CTE}
+SELECT mouvement_id, article_id FROM movements m
+WHERE article_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM articles a WHERE a.article_id = m.article_id)"""
