@@ -76,8 +76,11 @@ def normalize_email(c: Column) -> Column:
 
 
 def normalize_bank_label(c: Column) -> Column:
-    """Drop a leading ``VIR`` or ``PRLV`` and its spaces, then the match key."""
-    return match_key(F.regexp_replace(c, "^(VIR|PRLV) *", ""))
+    """Drop a leading ``VIR`` or ``PRLV`` word and its spaces, then the match key.
+
+    The prefix must be followed by white space, so ``VIREMENT`` is kept.
+    """
+    return match_key(F.regexp_replace(F.trim(c), r"^(VIR|PRLV)\s+", ""))
 
 
 def file_name(path: Column) -> Column:
