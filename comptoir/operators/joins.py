@@ -37,6 +37,12 @@ def flag_known(
     return joined.withColumn(flag, hit).drop("__ref", "__hit")
 
 
+# Largest candidate trigram index (rows) that is broadcast to every task.
+FUZZY_BROADCAST_ROWS = 500_000
+# Ways a hot trigram's candidates are spread when the index is not broadcast.
+FUZZY_SALT_WAYS = 16
+
+
 def fuzzy_best_match(
     left: DataFrame,
     left_name: str,
@@ -45,6 +51,8 @@ def fuzzy_best_match(
     candidate_tiebreak: Sequence[str],
     payload: Sequence[str],
     score: str = "score",
+    broadcast_rows: int = FUZZY_BROADCAST_ROWS,
+    salt_ways: int = FUZZY_SALT_WAYS,
 ) -> DataFrame:
     """For each distinct ``left_name``, its most trigram-similar candidate.
 
@@ -54,12 +62,15 @@ def fuzzy_best_match(
     candidate.  Ties go to the lowest candidate name, then the lowest
     ``candidate_tiebreak`` values.
 
-    Only distinct names are compared.  Names are exploded into trigrams and
-    equi-joined on the trigram (an inverted index as a join), so only pairs
-    that share a trigram are ever formed; pair counts are aggregated into
-    the Jaccard score.
+    Only distinct names are compared, and only pairs that share a trigram
+    are formed (an inverted index as a join).  The candidate index is
+    counted first: when it holds at most ``broadcast_rows`` rows it is
+    broadcast, and the left names stay hash-partitioned by name, so pair
+    counts and each name's best candidate are computed without shuffling a
+    single pair.  A larger index is joined by trigram with the left side
+    salted ``salt_ways`` ways, so a very common trigram is spread over that
+    many tasks.
     """
-    # One candidate per distinct name: the lowest tie-break row.
     cand = candidates.where(F.col(candidate_name).isNotNull())
     best_row = F.min_by(
         F.struct(*[F.col(c) for c in payload]),
@@ -67,15 +78,28 @@ def fuzzy_best_match(
     )
     cand = cand.groupBy(F.col(candidate_name).alias("__r")).agg(best_row.alias("__p"))
 
-    names = left.select(F.col(left_name).alias("__l")).where(F.col("__l").isNotNull()).distinct()
+    # The names are few bytes but fan out into many pairs, so their exchange
+    # gets an explicit partition count that adaptive execution keeps.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = (
+        left.select(F.col(left_name).alias("__l"))
+        .where(F.col("__l").isNotNull())
+        .repartition(parts, "__l")
+        .distinct()
+    )
     lt = names.select("__l", trigrams(F.col("__l")).alias("__t"))
     lt = lt.select("__l", F.size("__t").alias("__nl"), F.explode("__t").alias("__g"))
     rt = cand.select("__r", trigrams(F.col("__r")).alias("__t"))
     rt = rt.select("__r", F.size("__t").alias("__nr"), F.explode("__t").alias("__g"))
 
+    if rt.count() <= broadcast_rows:
+        joined = lt.join(F.broadcast(rt), "__g")
+    else:
+        salted_l = lt.withColumn("__salt", F.pmod(F.xxhash64("__l"), F.lit(salt_ways)))
+        salted_r = rt.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_ways - 1))))
+        joined = salted_l.join(salted_r, ["__g", "__salt"])
     pairs = (
-        lt.join(rt, "__g")
-        .groupBy("__l", "__r", "__nl", "__nr")
+        joined.groupBy("__l", "__r", "__nl", "__nr")
         .agg(F.count(F.lit(1)).alias("__s"))
         .select(
             "__l",
