@@ -21,7 +21,7 @@ from comptoir.sources.calendar import calendar_dimension
 from comptoir.tables import Tables
 
 # Reference rates of the three drift controls, in percent.
-DRIFT_BASELINES = [("ventes", 8.9), ("finance", 1.3), ("marketing", 5.8)]
+DRIFT_BASELINES = [("Ventes", 8.9), ("Finance", 1.3), ("Marketing", 5.8)]
 DRIFT_LIMIT = 10.0
 # Freshness limits in days: (warn, error).
 FRESHNESS_LIMITS = {
@@ -142,7 +142,7 @@ class Warehouse:
     def weekly_digest(self) -> DataFrame:
         net = self.sales.sales_fact.where(F.col("statut") == "VALIDEE").agg(
             F.lit("ca_net_validees").alias("metrique"),
-            F.coalesce(F.sum("montant_net_eur"), F.lit(0)).cast(MONEY).alias("valeur"),
+            F.sum("montant_net_eur").cast(MONEY).alias("valeur"),
             F.lit(None).cast("bigint").alias("total"),
         )
         rec = self.finance.invoice_reconciliation.groupBy("canal").agg(
@@ -160,16 +160,16 @@ class Warehouse:
     @cached_property
     def quality_scorecard(self) -> DataFrame:
         specs = [
-            ("ventes", "est_doublon_probable", "informatif",
+            ("Ventes", "est_doublon_probable", "informatif",
              "Clients partageant la meme cle de nom et la meme ville (doublons probables)",
              self.sales.customer_dimension, F.col("est_doublon_probable")),
-            ("finance", "siren_valide", "structurel",
+            ("Finance", "siren_valide", "structurel",
              "Fournisseurs dont le SIREN est absent ou n'a pas neuf chiffres",
              self.finance.stg_suppliers, ~F.coalesce(F.col("siren_valide"), F.lit(False))),
-            ("finance", "fournisseur_connu", "structurel",
+            ("Finance", "fournisseur_connu", "structurel",
              "Ecritures dont le fournisseur est absent du referentiel",
              self.finance.stg_ledger, ~F.col("fournisseur_connu")),
-            ("marketing", "contact_doublon_probable", "informatif",
+            ("Marketing", "contact_doublon_probable", "informatif",
              "Contacts partageant la meme adresse e-mail normalisee",
              self.marketing.stg_contacts, F.col("contact_doublon_probable")),
         ]
@@ -193,9 +193,9 @@ class Warehouse:
 
     def quality_drift(self) -> DataFrame:
         specs = {
-            "ventes": (self.sales.stg_customers, F.col("est_doublon_probable")),
-            "finance": (self.finance.stg_suppliers, ~F.coalesce(F.col("siren_valide"), F.lit(False))),
-            "marketing": (self.marketing.stg_contacts, F.col("contact_doublon_probable")),
+            "Ventes": (self.sales.stg_customers, F.col("est_doublon_probable")),
+            "Finance": (self.finance.stg_suppliers, ~F.coalesce(F.col("siren_valide"), F.lit(False))),
+            "Marketing": (self.marketing.stg_contacts, F.col("contact_doublon_probable")),
         }
         parts = []
         for name, ref in DRIFT_BASELINES:
