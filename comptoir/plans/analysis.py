@@ -448,3 +448,67 @@ ORDER BY 1 NULLS LAST"""
 
 
 MONTHLY_CROSS_DOMAIN_SUMMARY_SQL = _monthly_summary_sql()
+
+
+def _profit_and_loss_sql() -> str:
+    from comptoir.plans.finance import LEDGER_CTE
+    from comptoir.plans.sales import ORDERS_CTE
+
+    return f"""WITH {ORDERS_CTE}, {LEDGER_CTE},
+v AS (SELECT strftime(date_commande, '%Y-%m') AS mois, sum(montant_ht_eur) AS ca
+      FROM active_orders WHERE date_commande IS NOT NULL GROUP BY 1),
+a AS (SELECT strftime(date_ecriture, '%Y-%m') AS mois, sum(montant_ht_eur) AS ach
+      FROM ledger WHERE date_ecriture IS NOT NULL GROUP BY 1),
+m AS (SELECT coalesce(v.mois, a.mois) AS mois, CAST(coalesce(ca, 0) AS DECIMAL(18,2)) AS ca_ht,
+             CAST(coalesce(ach, 0) AS DECIMAL(18,2)) AS achats_ht
+      FROM v FULL JOIN a ON v.mois = a.mois)
+SELECT mois, ca_ht, achats_ht, CAST(ca_ht - achats_ht AS DECIMAL(18,2)) AS resultat,
+       CASE WHEN ca_ht <> 0 THEN CAST(ca_ht - achats_ht AS DOUBLE) / CAST(ca_ht AS DOUBLE) END AS marge_pct,
+       CAST(sum(ca_ht - achats_ht) OVER (PARTITION BY substr(mois, 1, 4) ORDER BY mois
+                                         ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS resultat_cumul_annee
+FROM m"""
+
+
+PROFIT_AND_LOSS_SQL = _profit_and_loss_sql()
+
+EXECUTIVE_KPIS_SQL = f"""
+SELECT CAST(coalesce(sum(ca_ht), 0) AS DECIMAL(18,2)) AS ca_ht, CAST(coalesce(sum(clics), 0) AS BIGINT) AS clics,
+       CAST(coalesce(sum(envois), 0) AS BIGINT) AS envois,
+       CASE WHEN coalesce(sum(envois), 0) <> 0 THEN coalesce(sum(clics), 0) / sum(envois) END AS taux_clic,
+       CAST(coalesce(sum(depenses_ht), 0) AS DECIMAL(18,2)) AS depenses_ht,
+       CAST(coalesce(sum(ca_ht), 0) - coalesce(sum(depenses_ht), 0) AS DECIMAL(18,2)) AS marge_ht,
+       CASE WHEN coalesce(sum(ca_ht), 0) <> 0
+            THEN CAST(coalesce(sum(ca_ht), 0) - coalesce(sum(depenses_ht), 0) AS DOUBLE) / CAST(sum(ca_ht) AS DOUBLE) END AS marge_pct
+FROM ({MONTHLY_CROSS_DOMAIN_SUMMARY_SQL}) s"""
+
+LATEST_PERIOD_SQL = f"""
+SELECT mois, ca_ht, depenses_ttc, depenses_ht, clics
+FROM ({MONTHLY_CROSS_DOMAIN_SUMMARY_SQL}) s
+WHERE mois IS NOT NULL AND ca_ht IS NOT NULL ORDER BY mois DESC LIMIT 1"""
+
+
+def _quality_drift_sql() -> str:
+    from comptoir.plans.finance import SUPPLIERS_CTE
+    from comptoir.plans.marketing import STG_CONTACTS_SQL
+    from comptoir.plans.sales import CUSTOMERS_CTE
+
+    def part(name, ref, table, cond):
+        taux = f"CAST(round(100.0 * (count(*) FILTER (WHERE {cond})) / nullif(count(*), 0), 1) AS DECIMAL(9,1))"
+        return (
+            f"SELECT '{name}' AS controle, {taux} AS taux, CAST({ref} AS DECIMAL(9,1)) AS reference, "
+            f"CAST(abs({taux} - {ref}) AS DECIMAL(9,1)) AS ecart, "
+            f"CASE WHEN {taux} IS NULL THEN NULL WHEN abs({taux} - {ref}) > 10 THEN 'DERIVE' ELSE 'OK' END AS statut "
+            f"FROM {table}"
+        )
+
+    return (
+        f"WITH {CUSTOMERS_CTE}, {SUPPLIERS_CTE}, contacts AS ({STG_CONTACTS_SQL}) "
+        + part("Ventes", 8.9, "customers", "est_doublon_probable")
+        + " UNION ALL "
+        + part("Finance", 1.3, "suppliers", "siren_valide IS NOT TRUE")
+        + " UNION ALL "
+        + part("Marketing", 5.8, "contacts", "contact_doublon_probable")
+    )
+
+
+QUALITY_DRIFT_SQL = _quality_drift_sql()

@@ -5,7 +5,7 @@ registered as views under their own names, and serves the tests as a second
 derivation of the model.
 """
 
-from comptoir.plans import analysis, finance, marketing, sales, stock
+from comptoir.plans import analysis, finance, marketing, sales, stock, support
 
 ORACLE_SQL: dict[str, str] = {
     "stock_article_dimension": stock.STOCK_ARTICLE_DIMENSION_SQL,
@@ -30,4 +30,15 @@ ORACLE_SQL: dict[str, str] = {
     "budget_variance": sales.BUDGET_VARIANCE_SQL,
     "revenue_year_to_date": sales.REVENUE_YEAR_TO_DATE_SQL,
     "monthly_cross_domain_summary": analysis.MONTHLY_CROSS_DOMAIN_SUMMARY_SQL,
+    "profit_and_loss": analysis.PROFIT_AND_LOSS_SQL,
+    "executive_kpis": analysis.EXECUTIVE_KPIS_SQL,
+    "latest_period": analysis.LATEST_PERIOD_SQL,
+    "quality_drift": analysis.QUALITY_DRIFT_SQL,
+    "order_amount_check": sales.ORDER_AMOUNT_CHECK_SQL,
+    "top_customers": sales.TOP_CUSTOMERS_SQL,
+    "stg_tickets": support.STG_TICKETS_SQL,
+    "ticket_fact": support.TICKET_FACT_SQL,
+    "support_kpis": support.SUPPORT_KPIS_SQL,
+    "tickets_by_status_priority": support.TICKETS_BY_STATUS_PRIORITY_SQL,
+    "tickets_created_vs_resolved": support.TICKETS_CREATED_VS_RESOLVED_SQL,
 }

@@ -627,3 +627,18 @@ m AS (SELECT strftime(date_commande, '%Y-%m') AS mois, CAST(sum(montant_ht_eur)
 SELECT mois, ca_ht,
        CAST(sum(ca_ht) OVER (PARTITION BY substr(mois, 1, 4) ORDER BY mois ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS ca_ht_cumul_annee
 FROM m"""
+
+ORDER_AMOUNT_CHECK_SQL = f"""WITH {ORDERS_CTE}
+SELECT cmdnum, _source_file, qte_commandee, prix_unitaire_eur, montant_ht_eur,
+       CAST(montant_ht_eur - qte_commandee * prix_unitaire_eur AS DECIMAL(18,2)) AS ecart
+FROM latest_orders WHERE abs(montant_ht_eur - qte_commandee * prix_unitaire_eur) > 0.01"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {ORDERS_CTE},
+names AS (SELECT DISTINCT clicod, clinom FROM customers),
+agg AS (
+  SELECT n.clinom, CAST(sum(o.montant_ht_eur) AS DECIMAL(18,2)) AS ca_ht,
+         count(*) FILTER (WHERE o.statut <> 'ANNULEE') AS commandes_actives
+  FROM latest_orders o JOIN names n ON n.clicod = o.clicod GROUP BY n.clinom)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY ca_ht DESC, clinom) AS INTEGER) AS rang, clinom, ca_ht, commandes_actives
+  FROM agg) WHERE rang <= 10"""

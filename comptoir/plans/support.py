@@ -133,3 +133,60 @@ def tickets_by_status_priority(spark: SparkSession, base: str) -> DataFrame:
 def tickets_created_vs_resolved(spark: SparkSession, base: str) -> DataFrame:
     """Tickets created and resolved per month."""
     return _sup(spark, base).tickets_created_vs_resolved()
+
+
+# ---- the same models in plain SQL over the raw tables, for tests ----------
+
+def _field(name: str) -> str:
+    return f"json_extract_string(doc, '$.{name}')"
+
+
+def _wall_clock_sql(name: str) -> str:
+    return f"TRY_CAST(nullif(regexp_replace({_field(name)}, 'Z$', ''), '') AS TIMESTAMP)"
+
+
+TICKETS_CTE = f"""
+docs AS (
+  SELECT regexp_replace(document, '\\{{\\s*"\\$(?:oid|date)"\\s*:\\s*("(?:[^"\\\\]|\\\\.)*")\\s*\\}}', '\\1', 'g') AS doc,
+         _source_file, document AS raw
+  FROM support_tickets),
+one_doc AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY json_extract_string(doc, '$._id')
+                                              ORDER BY _source_file, raw) AS rn FROM docs) WHERE rn = 1),
+tickets AS (
+  SELECT {_field('_id')} AS ticket_id,
+         coalesce({_field('client_id')}, {_field('customer_ref')}) AS client_id,
+         list_contains(json_keys(doc), 'customer_ref') AND NOT list_contains(json_keys(doc), 'client_id') AS schema_ancien,
+         nullif({_field('numero_commande')}, '') AS numero_commande,
+         {_field('sujet')} AS sujet, {_field('categorie')} AS categorie, {_field('priorite')} AS priorite,
+         {_field('statut')} AS statut,
+         {_wall_clock_sql('date_creation')} AS date_creation,
+         {_wall_clock_sql('date_derniere_maj')} AS date_derniere_maj,
+         TRY_CAST({_field('satisfaction')} AS INTEGER) AS satisfaction,
+         CAST(coalesce(json_array_length(json_extract(doc, '$.messages')), 0) AS INTEGER) AS nb_messages
+  FROM one_doc),
+ticket_fact AS (
+  SELECT * EXCLUDE (sujet),
+         CAST(trunc((epoch(date_derniere_maj) - epoch(date_creation)) / 86400) AS INTEGER) AS delai_resolution_jours
+  FROM tickets)"""
+
+STG_TICKETS_SQL = f"WITH {TICKETS_CTE} SELECT * FROM tickets"
+
+TICKET_FACT_SQL = f"WITH {TICKETS_CTE} SELECT * FROM ticket_fact"
+
+SUPPORT_KPIS_SQL = f"""WITH {TICKETS_CTE}
+SELECT count(*) AS tickets, count(*) FILTER (WHERE statut IN ('ouvert', 'en_cours')) AS tickets_ouverts,
+       avg(delai_resolution_jours) AS delai_moyen_jours, avg(satisfaction) AS satisfaction_moyenne,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE schema_ancien)) / count(*) END AS pct_schema_ancien
+FROM ticket_fact"""
+
+TICKETS_BY_STATUS_PRIORITY_SQL = f"""WITH {TICKETS_CTE}
+SELECT statut, priorite, count(*) AS tickets FROM ticket_fact GROUP BY ALL"""
+
+TICKETS_CREATED_VS_RESOLVED_SQL = f"""WITH {TICKETS_CTE},
+c AS (SELECT strftime(date_creation, '%Y-%m') AS mois, count(*) AS n FROM ticket_fact
+      WHERE date_creation IS NOT NULL GROUP BY 1),
+r AS (SELECT strftime(date_derniere_maj, '%Y-%m') AS mois, count(*) AS n FROM ticket_fact
+      WHERE statut IN ('resolu', 'ferme') AND date_derniere_maj IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.mois, r.mois) AS mois, coalesce(c.n, 0) AS crees, coalesce(r.n, 0) AS resolus
+FROM c FULL JOIN r ON c.mois = r.mois ORDER BY 1"""
