@@ -516,3 +516,35 @@ PAYABLES_BY_ACCOUNT_SQL = f"""WITH {LEDGER_CTE}
 SELECT compte_comptable, statut_paiement, grouping(compte_comptable) = 1 AS est_total,
        CAST(sum(montant_ttc_eur) AS DECIMAL(18,2)) AS montant_ttc, count(*) AS nb_ecritures
 FROM ledger GROUP BY GROUPING SETS ((statut_paiement, compte_comptable), (statut_paiement))"""
+
+
+ZERO_CURSOR = ZERO_LSN
+
+
+def load_supplier_feed(spark: SparkSession, store: str, feed: DataFrame) -> tuple[DataFrame, str]:
+    """Bring the stored supplier state up to date from a change feed.
+
+    Without a stored cursor the snapshot rows (position zero) are loaded
+    first.  Then the changes strictly after the cursor are applied: the
+    last change per supplier wins and delete markers are kept, so a replay
+    cannot undo a newer change.  The highest position applied is stored as
+    the new cursor.  Returns the current suppliers and the cursor.
+    """
+    state_t = StoredTable(spark, f"{store}/state")
+    cursor_t = StoredTable(spark, f"{store}/cursor")
+    stored = cursor_t.read()
+    cursor = stored.first()["cdc_lsn"] if stored is not None else None
+    state = state_t.read()
+    if cursor is None:
+        snapshot = normalized_changes(feed).where(F.col("cdc_lsn") == ZERO_LSN)
+        state = apply_supplier_changes(snapshot)
+        cursor = ZERO_LSN
+    changes = normalized_changes(feed).where(F.col("cdc_lsn") > F.lit(cursor))
+    merged = changes if state is None else state.unionByName(changes)
+    new_state = apply_supplier_changes(merged)
+    state_t.write(new_state)
+    new_state = state_t.read()
+    top = new_state.select(F.max("cdc_lsn")).first()[0]
+    new_cursor = max(cursor, top or cursor)
+    cursor_t.write(spark.createDataFrame([(new_cursor,)], "cdc_lsn string"))
+    return current_suppliers(new_state), new_cursor

@@ -114,3 +114,20 @@ def test_sales_fact_one_file_per_run_equals_all_at_once(spark, data_dir, scratch
     before = table.read().count()
     load_sales_fact(table, orders, s.customer_dimension)
     assert table.read().count() == before
+
+
+def test_supplier_feed_load_resumes_from_cursor(spark, data_dir, scratch):
+    from comptoir.plans.finance import Finance, load_supplier_feed
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    feed = t["fournisseurs_cdc"]
+    positions = sorted(r[0] for r in feed.select(F.lower("cdc_lsn")).distinct().collect())
+    middle = positions[len(positions) // 2]
+    first, c1 = load_supplier_feed(spark, scratch, feed.where(F.lower("cdc_lsn") <= middle))
+    assert c1 == middle
+    final, c2 = load_supplier_feed(spark, scratch, feed)
+    again, c3 = load_supplier_feed(spark, scratch, feed)
+    expected = sorted(map(tuple, Finance(t).supplier_cdc_apply.collect()))
+    assert sorted(map(tuple, final.collect())) == expected
+    assert sorted(map(tuple, again.collect())) == expected
+    assert c2 == c3 == positions[-1]
