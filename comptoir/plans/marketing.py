@@ -319,8 +319,11 @@ def stg_web_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def web_events_fact(spark: SparkSession, base: str) -> DataFrame:
-    """Append-only web events fact with the late-event rule."""
-    return _mk(spark, base).web_events_fact()
+    """Append-only web events fact with the late-event rule, stored and read back."""
+    store = new_store(spark, "web_events_fact")
+    return append_later_events(
+        StoredTable(spark, f"{store}/fact"), StoredTable(spark, f"{store}/late"), _mk(spark, base).stg_web_events
+    )
 
 
 def vendor_campaign_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -429,3 +432,19 @@ SELECT 'contacts_engages_non_desabonnes' AS segment, contact_id FROM send_fact
 WHERE contact_id IS NOT NULL
 GROUP BY contact_id
 HAVING bool_or(statut = 'CLIQUE') AND NOT bool_or(statut = 'DESABONNE')"""
+
+
+def append_later_events(table: StoredTable, late_table: StoredTable, events: DataFrame) -> DataFrame:
+    """Append events strictly later than the stored maximum time.
+
+    Files of ``events`` apply in (arrival, path) order.  Events at or
+    before the maximum are not appended; they are written to ``late_table``
+    so they are reported rather than silently lost.  Returns the fact.
+    """
+    current = table.read()
+    floor = None if current is None else current.select(F.max("horodatage")).scalar()
+    kept, late = split_late_events(events, floor)
+    kept = kept.select(*WEB_FACT_COLUMNS)
+    table.write(kept if current is None else current.unionByName(kept))
+    late_table.write(late.select(*WEB_FACT_COLUMNS, "_source_file"))
+    return table.read()

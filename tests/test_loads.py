@@ -131,3 +131,18 @@ def test_supplier_feed_load_resumes_from_cursor(spark, data_dir, scratch):
     assert sorted(map(tuple, final.collect())) == expected
     assert sorted(map(tuple, again.collect())) == expected
     assert c2 == c3 == positions[-1]
+
+
+def test_web_events_two_loads_equal_one(spark, data_dir, scratch):
+    from comptoir.plans.marketing import WEB_FACT_COLUMNS, Marketing, append_later_events
+
+    m = Marketing(Tables(spark, f"{data_dir}/sf0.001"))
+    events = m.stg_web_events.cache()
+    times = sorted(r[0] for r in events.select("recu_le").distinct().collect())
+    cut = times[len(times) // 2]
+    fact = StoredTable(spark, f"{scratch}/fact")
+    late = StoredTable(spark, f"{scratch}/late")
+    append_later_events(fact, late, events.where(F.col("recu_le") <= cut))
+    got = append_later_events(fact, late, events.where(F.col("recu_le") > cut))
+    once = m.web_events_fact().select(*WEB_FACT_COLUMNS)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
