@@ -63,10 +63,10 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     return flag_shared_key(cur, ["clinom_normalise", "clivil"], "est_doublon_probable")
 
 
-def stage_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
+def type_orders(raw: DataFrame) -> DataFrame:
     """Typed order lines with two date formats, euros and canonical status."""
     date, derived = parse_date_fallback(F.col("CMDDAT"))
-    typed = raw.select(
+    return raw.select(
         F.upper(F.trim("CLICOD")).alias("clicod"),
         F.trim("CMDNUM").alias("cmdnum"),
         date.alias("date_commande"),
@@ -79,7 +79,11 @@ def stage_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
         "_source_file",
         "_ingested_at",
     )
-    return flag_known(typed, "clicod", customers, "clicod", "client_connu")
+
+
+def stage_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
+    """Typed order lines with a flag telling whether the customer is known."""
+    return flag_known(type_orders(raw), "clicod", customers, "clicod", "client_connu")
 
 
 def stage_discounts(raw: DataFrame) -> DataFrame:
@@ -145,23 +149,30 @@ def customer_dimension_from(customers: DataFrame, discounts: DataFrame, threshol
 
 
 def latest_order_versions(orders: DataFrame) -> DataFrame:
-    """Per order number, every row carrying its greatest load time."""
-    w = Window.partitionBy("cmdnum")
-    return (
-        orders.withColumn("__last", F.max("_ingested_at").over(w))
-        .where(F.col("_ingested_at") == F.col("__last"))
-        .drop("__last")
-    )
+    """Per order number, every row carrying its greatest load time.
+
+    ``rank() = 1`` keeps all rows of the newest load (a line repeated in
+    that file stays twice) and lets Spark drop superseded versions before
+    the shuffle.  NULL load times rank last.
+    """
+    w = Window.partitionBy("cmdnum").orderBy(F.col("_ingested_at").desc_nulls_last())
+    return orders.withColumn("__r", F.rank().over(w)).where(F.col("__r") == 1).drop("__r")
 
 
 def sales_fact_from(orders: DataFrame, dimension: DataFrame) -> DataFrame:
     """Sales fact rows for staged orders: discount by customer and net amount.
 
     Orders are joined to one discount per customer code (the largest if a
-    code carries several); a missing discount counts as 0.
+    code carries several); a missing discount counts as 0.  When ``orders``
+    has no ``client_connu`` yet, the same join sets it: the dimension holds
+    exactly the known customer codes, so one join on the largest table
+    serves both the flag and the discount.
     """
     disc = dimension.groupBy(F.col("clicod").alias("__c")).agg(F.max("remise_pct").alias("remise_pct"))
-    out = orders.join(disc, orders["clicod"] == disc["__c"], "left").drop("__c")
+    out = orders.join(disc, orders["clicod"] == disc["__c"], "left")
+    if "client_connu" not in orders.columns:
+        out = out.withColumn("client_connu", F.col("__c").isNotNull())
+    out = out.drop("__c")
     rate = F.coalesce(F.col("remise_pct"), F.lit(0).cast(RATE))
     net = F.round(F.col("montant_ht_eur") * (F.lit(1) - rate / F.lit(100)), 2).cast(MONEY)
     return out.select(
@@ -213,7 +224,8 @@ class Sales:
     @cached_property
     def sales_fact(self) -> DataFrame:
         """Full-refresh sales fact: the state after loading every file."""
-        return sales_fact_from(latest_order_versions(self.stg_orders.drop("date_format_derive")), self.customer_dimension)
+        typed = type_orders(self.raw_orders()).drop("date_format_derive")
+        return sales_fact_from(latest_order_versions(typed), self.customer_dimension)
 
     @cached_property
     def active_sales(self) -> DataFrame:
