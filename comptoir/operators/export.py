@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Functions of this module run in Python workers; ship them by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def segment_batches(segment: DataFrame, name: str, id_col: str, batch_size: int) -> DataFrame:
     """Split a segment into bodies ``{nom, contacts}`` of at most ``batch_size`` ids.
 

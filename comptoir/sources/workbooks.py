@@ -8,12 +8,15 @@ formula as text (``=Sheet!B9``), so broken formulas arrive visibly.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
 from xml.etree import ElementTree as ET
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,10 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "p": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+# Functions of this module run in Python workers; ship them by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROW_SCHEMA = "_source_file string, _ingested_at timestamp, ligne int, valeurs array<struct<colonne:string,valeur:string>>"
 
 
