@@ -95,3 +95,34 @@ def test_flag_known_null_rules(spark):
     loose = [r["f"] for r in flag_known(df, "k", ref, "id", "f", null_is_known=True).orderBy(F.col("k").asc_nulls_first()).collect()]
     assert strict == [False, True, False]
     assert loose == [True, True, False]
+
+
+def test_customer_dimension_equals_brute_force(spark, data_dir):
+    from comptoir.plans.sales import Sales
+    from comptoir.tables import Tables
+
+    for scale in ("sf0.001", "odd"):
+        s = Sales(Tables(spark, f"{data_dir}/{scale}"))
+        cands = [
+            (r.client_nom_normalise, r.client_nom_saisi, r.remise_pct)
+            for r in s.stg_discounts.where("remise_valide AND client_nom_normalise IS NOT NULL").collect()
+        ]
+        got = s.customer_dimension.collect()
+        customers = s.stg_customers.collect()
+        assert len(got) == len(customers)
+        by_code = {}
+        for r in got:
+            by_code.setdefault((r.clicod, r.clinom), []).append(r)
+        for c in customers:
+            rows = by_code[(c.clicod, c.clinom)]
+            if not cands:
+                assert all(r.remise_score_confiance is None for r in rows)
+                continue
+            best = min(cands, key=lambda k: (-_sim(c.clinom_normalise, k[0]), k[0], k[1]))
+            score = _sim(c.clinom_normalise, best[0])
+            for r in rows:
+                assert abs(r.remise_score_confiance - score) < 1e-12, (scale, c.clinom)
+                if score >= 0.5:
+                    assert (r.remise_source_nom, r.remise_pct) == (best[1], best[2]), (scale, c.clinom)
+                else:
+                    assert r.remise_source_nom is None and r.remise_pct is None
