@@ -212,3 +212,10 @@ def enforce_contract(df: DataFrame, table: str, contract: Sequence[tuple[str, st
     if diffs:
         raise ValueError(f"{table} does not match its contract: {diffs}")
     return df
+
+
+def refuse_schema_change(stored: DataFrame, table: str, contract: Sequence[tuple[str, str]]) -> None:
+    """Stop an incremental load when the stored table no longer matches."""
+    diffs = contract_differences(stored, table, contract).collect()
+    if diffs:
+        raise ValueError(f"stored {table} changed schema: {diffs}")

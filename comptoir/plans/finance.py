@@ -351,7 +351,11 @@ def load_ledger_fact(spark: SparkSession, table: StoredTable, staged: DataFrame)
     Existing rows are never revised.  The frame is checked against the
     declared contract before the write.
     """
+    from comptoir.operators.loads import refuse_schema_change
+
     current = table.read()
+    if current is not None:
+        refuse_schema_change(current, "ledger_fact", LEDGER_FACT_CONTRACT)
     cursor = cursor_value(current, "ecriture_id", 0)
     new = staged.where(F.col("ecriture_id") > cursor)
     out = new if current is None else current.unionByName(new)

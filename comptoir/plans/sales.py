@@ -364,8 +364,13 @@ def _sales(spark: SparkSession, base: str) -> Sales:
 
 
 def stg_customers(spark: SparkSession, base: str) -> DataFrame:
-    """Typed customers of the latest export with a duplicate flag."""
-    return _sales(spark, base).stg_customers
+    """Typed customers of the latest export with a duplicate flag.
+
+    Fails when the latest export leaves no row.
+    """
+    from comptoir.operators.loads import require_rows
+
+    return require_rows(_sales(spark, base).stg_customers, "latest customer export")
 
 
 def stg_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -427,11 +432,12 @@ def load_sales_fact(table, staged_orders: DataFrame, dimension: DataFrame) -> Da
     checked against the declared contract, then written as a new version
     partitioned by order month.
     """
-    from comptoir.operators.loads import cursor_value, enforce_contract
+    from comptoir.operators.loads import cursor_value, enforce_contract, refuse_schema_change
 
     current = table.read()
     if current is not None:
         current = current.drop("mois_commande")
+        refuse_schema_change(current, "sales_fact", SALES_FACT_CONTRACT)
     cursor = cursor_value(current, "_ingested_at", "1900-01-01 00:00:00")
     new = staged_orders.where(F.col("_ingested_at") > cursor.cast("timestamp"))
     new_fact = sales_fact_from(latest_order_versions(new.drop("date_format_derive")), dimension)

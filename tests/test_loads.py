@@ -146,3 +146,28 @@ def test_web_events_two_loads_equal_one(spark, data_dir, scratch):
     got = append_later_events(fact, late, events.where(F.col("recu_le") > cut))
     once = m.web_events_fact().select(*WEB_FACT_COLUMNS)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_erasure_counts_suppression_and_history(spark, scratch):
+    from comptoir.plans.marketing import apply_suppression, erase_history, erase_subject, erasure_counts
+
+    # Contacts and requests made up for the test.
+    contacts = spark.createDataFrame(
+        [(1, "Ann@X.test", "Ann", "Lee", None), (2, "bob@x.test", "Bob", "Ray", None)],
+        "id long, email string, prenom string, nom string, date_creation date",
+    )
+    requests = spark.createDataFrame([("ann@x.test",), ("nobody@x.test",)], "email string")
+    counts = {r.demande: (r.lignes_effacees, r.echec) for r in erasure_counts(contacts, requests).collect()}
+    assert counts == {"ann@x.test": (1, False), "nobody@x.test": (0, True)}
+    erase_subject(spark, contacts, requests, store=scratch)
+    reloaded = apply_suppression(contacts, spark.read.parquet(f"{scratch}/suppression"))
+    assert {r.id: r.nom for r in reloaded.collect()} == {1: "ANONYMISE", 2: "Ray"}
+    history = spark.createDataFrame(
+        [(1, "ann@x.test", "Ann", "Lee", dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)),
+         (1, "ANN@x.test", "Ann", "Lee", dt.datetime(2026, 2, 1), None),
+         (2, "bob@x.test", "Bob", "Ray", dt.datetime(2026, 1, 1), None)],
+        "id long, email string, prenom string, nom string, valid_from timestamp, valid_to timestamp",
+    )
+    erased = erase_history(history, requests)
+    assert sorted((r.id, r.email) for r in erased.collect()) == [
+        (1, "anonymise-1@rgpd.local"), (1, "anonymise-1@rgpd.local"), (2, "bob@x.test")]
