@@ -117,13 +117,23 @@ def split_late_events(events: DataFrame, stored_max: Column | None = None) -> tu
     events strictly later than the greatest time already stored.  Since the
     stored maximum after a file is the maximum of every event loaded so far,
     an event is kept exactly when it is later than every event of all
-    earlier files (and than ``stored_max``).  This is computed with one
-    aggregate per file and a running maximum over files, then joined back.
+    earlier files (and than ``stored_max``).
+
+    The maximum over earlier files is a prefix maximum over the per-file
+    maxima, computed in two levels so no task holds every file: within each
+    arrival day (a window partitioned by day), and across days (one row per
+    day).  The result is joined back to the events by file.
     """
     per_file = events.groupBy("_source_file", "recu_le").agg(F.max("horodatage").alias("__fmax"))
-    w = Window.orderBy("recu_le", "_source_file").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = per_file.select(
-        F.col("_source_file").alias("__f"), F.max("__fmax").over(w).alias("__before")
+    per_file = per_file.withColumn("__day", F.to_date("recu_le"))
+    in_day = Window.partitionBy("__day").orderBy("recu_le", "_source_file").rowsBetween(Window.unboundedPreceding, -1)
+    per_file = per_file.withColumn("__before_in_day", F.max("__fmax").over(in_day))
+    per_day = per_file.groupBy("__day").agg(F.max("__fmax").alias("__dmax"))
+    days = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(F.col("__day").alias("__d"), F.max("__dmax").over(days).alias("__before_days"))
+    per_file = per_file.join(per_day, per_file["__day"] == per_day["__d"], "left").select(
+        F.col("_source_file").alias("__f"),
+        F.greatest("__before_in_day", "__before_days").alias("__before"),
     )
     floor = F.col("__before")
     if stored_max is not None:

@@ -75,6 +75,7 @@ def test_late_events_rule(spark):
         [
             ("f1", ts(2026, 1, 1, 0, 0), ts(2026, 1, 1, 10)),
             ("f1", ts(2026, 1, 1, 0, 0), ts(2026, 1, 1, 12)),
+            ("f1b", ts(2026, 1, 1, 5, 0), ts(2026, 1, 1, 11)),  # same day, after f1: late
             ("f2", ts(2026, 1, 2, 0, 0), ts(2026, 1, 1, 12)),  # equal to the stored maximum: late
             ("f2", ts(2026, 1, 2, 0, 0), ts(2026, 1, 1, 13)),
             ("f3", ts(2026, 1, 3, 0, 0), None),
@@ -83,7 +84,7 @@ def test_late_events_rule(spark):
     )
     kept, late = split_late_events(ev)
     assert sorted(r.horodatage.hour for r in kept.collect()) == [10, 12, 13]
-    assert late.count() == 2
+    assert late.count() == 3
 
 
 def test_erasure_is_case_insensitive_and_idempotent(spark):
