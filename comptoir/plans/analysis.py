@@ -46,6 +46,19 @@ ACCEPTED_VALUES = {
 }
 
 
+# Tracked quality flags: domain, flag, severity and description.
+SCORECARD_FLAGS = [
+    ("Ventes", "est_doublon_probable", "informatif",
+     "Clients partageant la meme cle de nom et la meme ville (doublons probables)"),
+    ("Finance", "siren_valide", "structurel",
+     "Fournisseurs dont le SIREN est absent ou n'a pas neuf chiffres"),
+    ("Finance", "fournisseur_connu", "structurel",
+     "Ecritures dont le fournisseur est absent du referentiel"),
+    ("Marketing", "contact_doublon_probable", "informatif",
+     "Contacts partageant la meme adresse e-mail normalisee"),
+]
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
@@ -159,22 +172,14 @@ class Warehouse:
 
     @cached_property
     def quality_scorecard(self) -> DataFrame:
-        specs = [
-            ("Ventes", "est_doublon_probable", "informatif",
-             "Clients partageant la meme cle de nom et la meme ville (doublons probables)",
-             self.sales.customer_dimension, F.col("est_doublon_probable")),
-            ("Finance", "siren_valide", "structurel",
-             "Fournisseurs dont le SIREN est absent ou n'a pas neuf chiffres",
-             self.finance.stg_suppliers, ~F.coalesce(F.col("siren_valide"), F.lit(False))),
-            ("Finance", "fournisseur_connu", "structurel",
-             "Ecritures dont le fournisseur est absent du referentiel",
-             self.finance.stg_ledger, ~F.col("fournisseur_connu")),
-            ("Marketing", "contact_doublon_probable", "informatif",
-             "Contacts partageant la meme adresse e-mail normalisee",
-             self.marketing.stg_contacts, F.col("contact_doublon_probable")),
+        frames = [
+            (self.sales.customer_dimension, F.col("est_doublon_probable")),
+            (self.finance.stg_suppliers, ~F.coalesce(F.col("siren_valide"), F.lit(False))),
+            (self.finance.stg_ledger, ~F.col("fournisseur_connu")),
+            (self.marketing.stg_contacts, F.col("contact_doublon_probable")),
         ]
         parts = []
-        for dom, flag, sev, desc, df, cond in specs:
+        for (dom, flag, sev, desc), (df, cond) in zip(SCORECARD_FLAGS, frames):
             agg = df.agg(F.count(F.lit(1)).alias("lignes_totales"), F.count_if(cond).alias("lignes_flaguees"))
             parts.append(agg.select(
                 F.lit(f"{dom}.{flag}").alias("flag_id"),
@@ -512,3 +517,86 @@ def _quality_drift_sql() -> str:
 
 
 QUALITY_DRIFT_SQL = _quality_drift_sql()
+
+
+def _scorecard_sql() -> str:
+    from comptoir.plans.finance import LEDGER_CTE
+    from comptoir.plans.marketing import STG_CONTACTS_SQL
+    from comptoir.plans.sales import CUSTOMERS_CTE
+
+    sources = [
+        ("customers", "est_doublon_probable"),
+        ("suppliers", "siren_valide IS NOT TRUE"),
+        ("ledger", "fournisseur_connu = false"),
+        ("contacts", "contact_doublon_probable"),
+    ]
+    parts = []
+    for (dom, flag, sev, desc), (table, cond) in zip(SCORECARD_FLAGS, sources):
+        d = desc.replace("'", "''")
+        parts.append(
+            f"SELECT '{dom}.{flag}' AS flag_id, '{dom}' AS domaine, '{flag}' AS flag, '{d}' AS description, "
+            f"'{sev}' AS severite, count(*) AS lignes_totales, count(*) FILTER (WHERE {cond}) AS lignes_flaguees, "
+            f"CAST(CASE WHEN count(*) > 0 THEN round(100.0 * (count(*) FILTER (WHERE {cond})) / count(*), 2) END AS DECIMAL(9,2)) AS pct_flague "
+            f"FROM {table}"
+        )
+    return f"WITH {CUSTOMERS_CTE}, {LEDGER_CTE}, contacts AS ({STG_CONTACTS_SQL}) " + " UNION ALL ".join(parts)
+
+
+QUALITY_SCORECARD_SQL = _scorecard_sql()
+
+CONFORMITY_RATE_SQL = f"""
+SELECT domaine, CAST(sum(lignes_totales) AS BIGINT) AS lignes_totales, CAST(sum(lignes_flaguees) AS BIGINT) AS lignes_flaguees,
+       CASE WHEN sum(lignes_totales) <> 0 THEN 1 - sum(lignes_flaguees) / sum(lignes_totales) END AS taux_conformite
+FROM ({QUALITY_SCORECARD_SQL}) q GROUP BY ROLLUP (domaine)"""
+
+
+def _not_null_sql() -> str:
+    from comptoir.plans.finance import LEDGER_CTE
+    from comptoir.plans.marketing import SEND_FACT_CTE, STG_CONTACTS_SQL
+    from comptoir.plans.sales import ORDERS_CTE
+    from comptoir.plans.stock import STOCK_ARTICLES_CTE, STOCK_MOVEMENTS_CTE
+    from comptoir.plans.support import TICKETS_CTE
+    from comptoir.sources.calendar import CALENDAR_END, CALENDAR_START
+
+    checks = [
+        ("stg_customers", "customers", "clicod"), ("stg_orders", "orders", "cmdnum"), ("stg_orders", "orders", "clicod"),
+        ("stg_suppliers", "suppliers", "fournisseur_id"), ("stg_ledger", "ledger", "ecriture_id"),
+        ("stg_ledger", "ledger", "date_ecriture"), ("stg_contacts", "contacts", "contact_id"),
+        ("send_fact", "send_fact", "envoi_id"), ("send_fact", "send_fact", "campagne_id"),
+        ("stg_tickets", "tickets", "ticket_id"), ("stg_tickets", "tickets", "statut"),
+        ("stock_article_dimension", "articles", "article_id"), ("stock_movement_fact", "movements", "mouvement_id"),
+        ("stock_movement_fact", "movements", "article_id"), ("calendar_dimension", "calendar", "date_jour"),
+    ]
+    body = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM {src}"
+        for t, src, c in checks
+    )
+    return (
+        f"WITH {ORDERS_CTE}, {LEDGER_CTE}, {SEND_FACT_CTE}, {TICKETS_CTE}, {STOCK_ARTICLES_CTE}, {STOCK_MOVEMENTS_CTE}, "
+        f"contacts AS ({STG_CONTACTS_SQL}), "
+        f"calendar AS (SELECT CAST(d AS DATE) AS date_jour FROM generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', INTERVAL 1 DAY) g(d)), "
+        f"counts AS ({body}) SELECT table_name, column_name, nulls, nulls = 0 AS passe FROM counts"
+    )
+
+
+NOT_NULL_CHECKS_SQL = _not_null_sql()
+
+
+def _accepted_values_sql() -> str:
+    from comptoir.plans.finance import LEDGER_CTE
+    from comptoir.plans.marketing import SEND_FACT_CTE
+    from comptoir.plans.stock import STOCK_MOVEMENTS_CTE
+    from comptoir.plans.support import TICKETS_CTE
+
+    src = {"stg_ledger": "ledger", "stg_tickets": "tickets", "stock_movement_fact": "movements", "send_fact": "send_fact"}
+    parts = []
+    for (table, col), values in ACCEPTED_VALUES.items():
+        vals = ", ".join(f"'{v}'" for v in values)
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS valeur, count(*) AS lignes "
+            f"FROM {src[table]} WHERE {col} IS NOT NULL AND {col} NOT IN ({vals}) GROUP BY {col}"
+        )
+    return f"WITH {LEDGER_CTE}, {SEND_FACT_CTE}, {TICKETS_CTE}, {STOCK_MOVEMENTS_CTE} " + " UNION ALL ".join(parts)
+
+
+ACCEPTED_VALUES_CHECKS_SQL = _accepted_values_sql()

@@ -34,6 +34,10 @@ ORACLE_SQL: dict[str, str] = {
     "executive_kpis": analysis.EXECUTIVE_KPIS_SQL,
     "latest_period": analysis.LATEST_PERIOD_SQL,
     "quality_drift": analysis.QUALITY_DRIFT_SQL,
+    "quality_scorecard": analysis.QUALITY_SCORECARD_SQL,
+    "conformity_rate": analysis.CONFORMITY_RATE_SQL,
+    "not_null_checks": analysis.NOT_NULL_CHECKS_SQL,
+    "accepted_values_checks": analysis.ACCEPTED_VALUES_CHECKS_SQL,
     "order_amount_check": sales.ORDER_AMOUNT_CHECK_SQL,
     "top_customers": sales.TOP_CUSTOMERS_SQL,
     "stg_tickets": support.STG_TICKETS_SQL,
