@@ -20,6 +20,7 @@ from comptoir.operators.dedup import flag_shared_key, keep_first
 from comptoir.operators.joins import flag_known, fuzzy_best_match
 from comptoir.sources.csv_files import scan_delimited
 from comptoir.sources.fixed_width import ORDER_LINE_SPEC, scan_fixed_width
+from comptoir.sources.landed import keep_latest_file
 from comptoir.tables import Tables
 
 # Similarity at or above which a discount is attributed to a customer.
@@ -50,8 +51,7 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     Only rows of the greatest export file name count.  A row is a probable
     duplicate when its (match key, city) pair occurs on more than one row.
     """
-    latest = raw.select(F.max("_source_file")).scalar()
-    cur = raw.where(F.col("_source_file") == latest).select(
+    cur = keep_latest_file(raw).select(
         F.upper(F.trim("CLICOD")).alias("clicod"),
         F.col("CLINOM").alias("clinom"),
         match_key(F.col("CLINOM")).alias("clinom_normalise"),

@@ -34,3 +34,13 @@ def file_lines(files: DataFrame, encoding: str = "UTF-8", line_sep: str = r"\r?\
 def explode_lines(files: DataFrame) -> DataFrame:
     """One row per line with its 0-based position ``__pos`` and text ``__line``."""
     return files.select("*", F.posexplode("__lines").alias("__pos", "__line")).drop("__lines")
+
+
+def keep_latest_file(df: DataFrame, file_col: str = "_source_file") -> DataFrame:
+    """Rows of the greatest file name only: the latest of several full exports.
+
+    The greatest name is a scalar subquery, so the filter runs in the same
+    scan as the rows without a join.
+    """
+    latest = df.select(F.max(file_col)).scalar()
+    return df.where(F.col(file_col) == latest)
