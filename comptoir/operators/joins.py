@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.similarity import trigrams
@@ -137,51 +137,89 @@ def nearest_match(
 ) -> DataFrame:
     """Attach to each left row the right row with equal keys nearest in date.
 
-    ``keys`` are ``(left_col, right_col)`` pairs compared with equality (put
-    a selective value such as an amount among them, so that a hot entity is
-    spread over many join keys).  The nearest date wins in either direction,
-    with no limit; ties go to the lowest ``right_id``; a NULL gap ranks last.
-    Left rows without a candidate keep NULL match columns.  Matching runs
-    once per distinct (keys, date) of the left side and is joined back, so
-    repeated left rows cost nothing and no row id is needed.
-
-    Adds ``gap`` (absolute days), ``right_id``, ``right_date`` and ``payload``.
+    ``keys`` are ``(left_col, right_col)`` pairs compared with equality.
+    The nearest date wins in either direction, with no limit; ties go to the
+    lowest ``right_id``; right rows without a date rank last, and a left row
+    without a date takes the lowest id of its key.  Left rows without a
+    candidate keep NULL match columns.
+
+    No pair of rows is formed: right rows are reduced to one per (key, date)
+    (its lowest id), left (key, date) values are merged into the same
+    timeline per key, and the nearest entry at or before and at or after
+    each left date are found with ``last``/``first(ignorenulls)`` windows.
+    The work per key is linear, so a key shared by very many rows on both
+    sides costs a sort, not a product.  Results are joined back on the
+    distinct (keys, date), so repeated left rows need no row id.
+
+    Adds ``gap`` (absolute days), ``right_id``, ``right_date``, ``payload``
+    and the boolean ``__matched``.
     """
     lk = [lc for lc, _ in keys]
-    probe = left.select(*lk, left_date)
-    for c in lk:
-        probe = probe.where(F.col(c).isNotNull())
-    probe = probe.distinct()
+    kc = [f"__k{i}" for i in range(len(keys))]
     extra = [c for c in payload if c not in (right_date, right_id)]
+    entry = F.struct(
+        F.col("__d").alias("d"), F.col("__id").alias("id"), *[F.col(f"__p_{c}").alias(c) for c in extra]
+    )
     r = right.select(
-        *[F.col(rc).alias(f"__rk{i}") for i, (_, rc) in enumerate(keys)],
-        F.col(right_date).alias("__rd"),
-        F.col(right_id).alias("__rid"),
+        *[F.col(rc).alias(kc[i]) for i, (_, rc) in enumerate(keys)],
+        F.col(right_date).alias("__d"),
+        F.col(right_id).alias("__id"),
         *[F.col(c).alias(f"__p_{c}") for c in extra],
     )
-    for i in range(len(keys)):
-        r = r.where(F.col(f"__rk{i}").isNotNull())
-    cond = None
-    for i, (lc, _) in enumerate(keys):
-        part = probe[lc] == r[f"__rk{i}"]
-        cond = part if cond is None else cond & part
-    cands = probe.join(r, cond).withColumn(
-        "__gap", F.abs(F.datediff(F.col(left_date), F.col("__rd")))
+    for c in kc:
+        r = r.where(F.col(c).isNotNull())
+    # Lowest id per (key, date), and per key among all rows and undated rows.
+    per_date = r.groupBy(*kc, "__d").agg(F.min_by(entry, F.col("__id")).alias("__e"))
+    per_key = per_date.groupBy(*kc).agg(
+        F.min_by(F.col("__e"), F.col("__e.id")).alias("__any"),
+        F.min_by(F.when(F.col("__d").isNull(), F.col("__e")), F.when(F.col("__d").isNull(), F.col("__e.id"))).alias("__undated"),
     )
-    best = cands.groupBy(*lk, left_date).agg(
-        F.min_by(
-            F.struct("__gap", "__rid", "__rd", *[f"__p_{c}" for c in extra]),
-            F.struct(F.col("__gap").isNull(), F.col("__gap"), F.col("__rid")),
-        ).alias("__b")
+    probe = left.select(*[F.col(lc).alias(kc[i]) for i, lc in enumerate(lk)], F.col(left_date).alias("__d"))
+    for c in kc:
+        probe = probe.where(F.col(c).isNotNull())
+    probe = probe.distinct()
+
+    dated_entries = per_date.where(F.col("__d").isNotNull()).select(*kc, "__d", F.lit(0).alias("__kind"), "__e")
+    dated_probes = probe.where(F.col("__d").isNotNull()).select(
+        *kc, "__d", F.lit(1).alias("__kind"), F.lit(None).cast(per_date.schema["__e"].dataType).alias("__e")
     )
-    bcols = [
-        F.col("__b.__gap").alias(gap),
-        F.col("__b.__rid").alias(right_id),
-        F.col("__b.__rd").alias(right_date),
-        *[F.col(f"__b.__p_{c}").alias(c) for c in extra],
+    timeline = dated_entries.unionByName(dated_probes)
+    before = Window.partitionBy(*kc).orderBy("__d", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*kc).orderBy("__d", F.col("__kind").desc()).rowsBetween(0, Window.unboundedFollowing)
+    near = timeline.select(
+        *kc,
+        "__d",
+        "__kind",
+        F.last("__e", ignorenulls=True).over(before).alias("__prev"),
+        F.first("__e", ignorenulls=True).over(after).alias("__next"),
+    ).where(F.col("__kind") == 1)
+    gp = F.datediff(F.col("__d"), F.col("__prev.d"))
+    gn = F.datediff(F.col("__next.d"), F.col("__d"))
+    chosen = (
+        F.when(F.col("__prev").isNull(), F.col("__next"))
+        .when(F.col("__next").isNull(), F.col("__prev"))
+        .when(gp < gn, F.col("__prev"))
+        .when(gn < gp, F.col("__next"))
+        .when(F.col("__prev.id") <= F.col("__next.id"), F.col("__prev"))
+        .otherwise(F.col("__next"))
+    )
+    dated = near.select(*kc, "__d", chosen.alias("__c"))
+    undated = probe.where(F.col("__d").isNull()).select(*kc, "__d")
+    best = dated.unionByName(undated.withColumn("__c", F.lit(None).cast(dated.schema["__c"].dataType)))
+    best = best.join(per_key, kc, "left").select(
+        *kc,
+        "__d",
+        F.when(F.col("__d").isNull(), F.col("__any")).otherwise(F.coalesce(F.col("__c"), F.col("__undated"))).alias("__b"),
+    ).where(F.col("__b").isNotNull())
+    best = best.select(
+        *[F.col(c).alias(f"__m_{lk[i]}") for i, c in enumerate(kc)],
+        F.col("__d").alias("__m_d"),
+        F.abs(F.datediff(F.col("__d"), F.col("__b.d"))).alias(gap),
+        F.col("__b.id").alias(right_id),
+        F.col("__b.d").alias(right_date),
+        *[F.col(f"__b.{c}").alias(c) for c in extra],
         F.lit(True).alias("__matched"),
-    ]
-    best = best.select(*[F.col(c).alias(f"__m_{c}") for c in lk], F.col(left_date).alias("__m_d"), *bcols)
+    )
     cond = left[left_date].eqNullSafe(best["__m_d"])
     for c in lk:
         cond = cond & (left[c] == best[f"__m_{c}"])
