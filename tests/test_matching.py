@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from comptoir.operators.joins import flag_known, fuzzy_best_match, nearest_match
@@ -26,7 +28,8 @@ def _sim(a, b):
     return len(ta & tb) / len(ta | tb)
 
 
-def test_fuzzy_best_match_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_fuzzy_best_match_equals_brute_force(spark, broadcast_rows):
     rnd = random.Random(7)
     syll = ["LE", "GEN", "DRE", "SA", "RL", "FE", "VRE", "MAR", "TIN", "DU", "PONT", "AB"]
     names = sorted({"".join(rnd.choice(syll) for _ in range(rnd.randint(1, 4))) for _ in range(60)})
@@ -37,7 +40,9 @@ def test_fuzzy_best_match_equals_brute_force(spark):
     right = spark.createDataFrame(rows, "key string, typed string, pct decimal(9,4)")
     got = {
         r["name"]: (r["score"], r["typed"])
-        for r in fuzzy_best_match(left, "name", right, "key", ["typed"], ["typed", "pct"]).collect()
+        for r in fuzzy_best_match(
+            left, "name", right, "key", ["typed"], ["typed", "pct"], broadcast_rows=broadcast_rows, salt_ways=4
+        ).collect()
     }
     for n in names + ["", "ZZZZ"]:
         best = max(rows, key=lambda r: (_sim(n, r[0]), [-ord(ch) for ch in r[0]] + [0] * 40, [-ord(ch) for ch in r[1]]))
