@@ -1,0 +1,18 @@
+"""Intermediate tables of one job, kept where every executor reads them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from comptoir.session import new_store
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Later steps start from files, so a lost executor costs a re-read and not
+    a recomputation, and every reader sees the same rows.
+    """
+    path = new_store(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
