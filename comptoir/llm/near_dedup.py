@@ -150,7 +150,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, side: in
     )
     blocks = _blocks(classes, side)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).where("text is not null")
-    roots = connected_components(_confirm(blocks.join(texts, "doc_id"), width, percent))
+    # Blocks grow with the documents, so the texts are merged in at any size.
+    roots = connected_components(_confirm(texts.join(blocks.hint("merge"), "doc_id"), width, percent))
     found = classes.join(roots, classes["doc_id"] == roots["a"], "left").select("n_shingles", "set_a", "set_b", F.coalesce("b", "doc_id").alias("component_id"))
     return signed.join(found, ["n_shingles", "set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

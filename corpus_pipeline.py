@@ -28,7 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     copies = near_duplicates(docs, width=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Copies grow with the documents, so they are merged in at any size.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
