@@ -24,7 +24,8 @@ from comptoir.llm.words import WordHashes
 # Words with a class of their own, and classes of word endings.
 HEAD, ENDINGS = 768, 256
 CLASSES = HEAD + ENDINGS
-# Most frequent words whose counts go to every task; the others are joined.
+# At most so many frequent words have their counts sent to every task; the
+# others are joined.
 COMMON = 1 << 17
 END = b"\n"  # no word holds a line feed
 SMOOTH = 0.1
@@ -156,7 +157,11 @@ def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
     texts = docs.where(learn).select("text")
     counted = keep(count_words(texts), "word-counts")
     distinct, total = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = counted.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    # The most frequent words, cut at a count so that no global sort is needed.
+    rank = F.floor(16 * F.log2("n"))
+    ranks = counted.groupBy(rank.alias("rank")).agg(F.count("*").alias("words")).toPandas().sort_values("rank", ascending=False)
+    lowest = ranks["rank"][ranks["words"].cumsum() <= COMMON].min()
+    common = counted.where(rank >= (int(lowest) if lowest == lowest else 1 << 20)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     mass = total + SMOOTH * (distinct + 1)
     by_count = common["word"].to_numpy(np.int64)
     head = by_count[:HEAD]
