@@ -146,7 +146,7 @@ def nearest_match(
     No pair of rows is formed: right rows are reduced to one per (key, date)
     (its lowest id), left (key, date) values are merged into the same
     timeline per key, and the nearest entry at or before and at or after
-    each left date are found with ``last``/``first(ignorenulls)`` windows.
+    each left date are found with running ``last(ignorenulls)`` windows.
     The work per key is linear, so a key shared by very many rows on both
     sides costs a sort, not a product.  Results are joined back on the
     distinct (keys, date), so repeated left rows need no row id.
@@ -185,13 +185,13 @@ def nearest_match(
     )
     timeline = dated_entries.unionByName(dated_probes)
     before = Window.partitionBy(*kc).orderBy("__d", "__kind").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*kc).orderBy("__d", F.col("__kind").desc()).rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(*kc).orderBy(F.col("__d").desc(), "__kind").rowsBetween(Window.unboundedPreceding, 0)
     near = timeline.select(
         *kc,
         "__d",
         "__kind",
         F.last("__e", ignorenulls=True).over(before).alias("__prev"),
-        F.first("__e", ignorenulls=True).over(after).alias("__next"),
+        F.last("__e", ignorenulls=True).over(after).alias("__next"),
     ).where(F.col("__kind") == 1)
     gp = F.datediff(F.col("__d"), F.col("__prev.d"))
     gn = F.datediff(F.col("__next.d"), F.col("__d"))

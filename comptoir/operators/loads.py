@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,12 +119,15 @@ class Manifest:
             return self.spark.createDataFrame([], self.SCHEMA)
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
-    def record(self, target: str, landed: DataFrame, file_col: str = "_source_file") -> None:
+    def record(self, target: str, landed: DataFrame, file_col: str = "_source_file") -> DataFrame:
+        """Add the files of ``landed``; returns exactly the entries added."""
+        now = F.lit(datetime.now(timezone.utc))
         entries = landed.select(
             F.lit(target).alias("table_cible"),
             F.col(file_col).alias("source_file"),
-        ).distinct().withColumn("charge_le", F.current_timestamp())
+        ).distinct().withColumn("charge_le", now)
         entries.write.mode("append").parquet(self.path)
+        return self.read().where((F.col("table_cible") == target) & (F.col("charge_le") == now))
 
 
 def append_once(
@@ -155,10 +159,10 @@ def append_once(
         .partitionBy(file_col)
         .parquet(target_path)
     )
-    manifest.record(target, staged, file_col)
+    added = manifest.record(target, staged, file_col)
     staged.unpersist()
     return spark.read.parquet(target_path).join(
-        new.select(file_col).distinct(), file_col, "left_semi"
+        added.select(F.col("source_file").alias(file_col)), file_col, "left_semi"
     )
 
 

@@ -439,8 +439,9 @@ def land_ledger_raw(spark: SparkSession, base: str, batch_time: str = LEDGER_BAT
     """Full reload of ledger entries into a raw all-text table."""
     src = Tables(spark, base)["finance_ecritures"]
     table = StoredTable(spark, new_store(spark, "raw_finance_ecritures"))
-    load_replace(table, land_raw(src, LEDGER_SOURCE, batch_time))
-    return table.read()
+    raw = land_raw(src, LEDGER_SOURCE, batch_time)
+    load_replace(table, raw)
+    return table.read_or_empty(raw.schema)
 
 
 def land_bank_rows(spark: SparkSession, files: DataFrame, raw_path: str, manifest_path: str) -> DataFrame:

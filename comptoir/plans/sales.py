@@ -275,7 +275,8 @@ class Sales:
         ).orderBy("mois")
 
     def top_customers(self, n: int = 10) -> DataFrame:
-        names = self.customer_dimension.select(F.col("clicod").alias("__c"), "clinom").distinct()
+        # A code with several names counts once, under the first of them.
+        names = self.customer_dimension.groupBy(F.col("clicod").alias("__c")).agg(F.min("clinom").alias("clinom"))
         j = self.sales_fact.join(names, self.sales_fact["clicod"] == names["__c"], "inner")
         agg = j.groupBy("clinom").agg(
             F.sum("montant_ht_eur").cast(MONEY).alias("ca_ht"),
@@ -652,7 +653,7 @@ SELECT cmdnum, _source_file, qte_commandee, prix_unitaire_eur, montant_ht_eur,
 FROM latest_orders WHERE abs(montant_ht_eur - qte_commandee * prix_unitaire_eur) > 0.01"""
 
 TOP_CUSTOMERS_SQL = f"""WITH {ORDERS_CTE},
-names AS (SELECT DISTINCT clicod, clinom FROM customers),
+names AS (SELECT clicod, min(clinom) AS clinom FROM customers GROUP BY clicod),
 agg AS (
   SELECT n.clinom, CAST(sum(o.montant_ht_eur) AS DECIMAL(18,2)) AS ca_ht,
          count(*) FILTER (WHERE o.statut <> 'ANNULEE') AS commandes_actives

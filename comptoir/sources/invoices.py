@@ -66,7 +66,8 @@ def _first(block, pattern: str):
 def scan_invoice_text(files: DataFrame) -> DataFrame:
     """One row per non-blank block of landed OCR-like invoice text files.
 
-    Fields are read from labelled lines; an amount containing ``?`` or ``X``
+    Fields are read from labelled lines and end with their line, so a label
+    without a value gives NULL; an amount containing ``?`` or ``X``
     is unreadable and NULL.  Net and VAT amounts are not in these files.
     """
     blocks = files.select(
@@ -75,12 +76,12 @@ def scan_invoice_text(files: DataFrame) -> DataFrame:
         F.explode(F.split(decode_utf8(F.col("contenu")), r"\n\n---\n\n")).alias("b"),
     ).where(F.trim(F.regexp_replace("b", r"\s", " ")) != "")
     b = F.col("b")
-    amount = _first(b, r"Montant TTC:\s*([0-9.,?X]+)\s*EUR")
+    amount = _first(b, r"Montant TTC:[ \t]*([0-9.,?X]+)[ \t]*EUR")
     return blocks.select(
-        _first(b, r"FACTURE N\.\s*(\S+)").alias("numero_facture"),
-        _first(b, r"Date:\s*(\S+)").alias("date_facture"),
-        _first(b, r"Fournisseur:\s*([^\n]+)").alias("fournisseur_nom"),
-        _first(b, r"SIREN:\s*(\S+)").alias("fournisseur_siren"),
+        _first(b, r"FACTURE N\.[ \t]*(\S+)").alias("numero_facture"),
+        _first(b, r"Date:[ \t]*(\S+)").alias("date_facture"),
+        _first(b, r"Fournisseur:[ \t]*([^\n]+)").alias("fournisseur_nom"),
+        _first(b, r"SIREN:[ \t]*(\S+)").alias("fournisseur_siren"),
         F.lit(None).cast("string").alias("montant_ht"),
         F.lit(None).cast("string").alias("montant_tva"),
         F.when(~amount.rlike("[?X]"), amount).alias("montant_ttc"),

@@ -88,22 +88,21 @@ def ingest_web_events(
     """Clean and append web events as files arrive; late events go aside.
 
     Within a batch, files apply in (arrival, path) order; across batches the
-    stored maximum carries over.  Returns ``(fact, late)``.
+    stored maximum carries over.  Each batch stores its own maximum, and a
+    batch reads only those of earlier ones, so a batch replayed after a crash
+    gives the same rows again.  Returns ``(fact, late)``.
     """
-    fact_path, late_path = f"{store}/fact", f"{store}/late"
+    fact_path, late_path, newest_path = f"{store}/fact", f"{store}/late", f"{store}/newest"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         events = stage_web_events(batch.where(F.col("flux") == "evenements_web"), contacts)
-        stored = read_batches(spark, fact_path, _web_schema(spark, contacts))
-        floor = stored.select(F.max("horodatage")).scalar()
+        newest = read_batches(spark, newest_path, "horodatage timestamp, lot bigint").where(F.col("lot") < batch_id)
+        floor = F.lit(newest.agg(F.max("horodatage").cast("string")).first()[0]).cast("timestamp")
         kept, late = split_late_events(events, floor)
-        kept = kept.select(*WEB_FACT_COLUMNS).cache()
-        late = late.select(*WEB_FACT_COLUMNS, "_source_file")
-        # Materialise before writing, since the fact folder is also read.
-        kept.count()
-        write_batch(kept, fact_path, batch_id)
-        write_batch(late, late_path, batch_id)
-        kept.unpersist()
+        write_batch(kept.select(*WEB_FACT_COLUMNS), fact_path, batch_id)
+        write_batch(late.select(*WEB_FACT_COLUMNS, "_source_file"), late_path, batch_id)
+        written = spark.read.parquet(f"{fact_path}/batch={batch_id}")
+        write_batch(written.agg(F.max("horodatage").cast("timestamp").alias("horodatage"), F.lit(batch_id).cast("bigint").alias("lot")), newest_path, batch_id)
 
     stream = table_stream(spark, landing, glob, max_files).where(F.col("flux") == "evenements_web")
     run_until_caught_up(stream, process, f"{store}/_checkpoint")

@@ -25,6 +25,15 @@ def test_load_replace_keeps_old_rows_on_empty(spark, scratch):
     assert sorted(r[0] for r in t.read().collect()) == [1, 2]
 
 
+def test_append_once_returns_the_rows_of_new_files(spark, scratch):
+    rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "b")], "v string, _source_file string")
+    m = Manifest(spark, f"{scratch}/manifest")
+    assert append_once(spark, f"{scratch}/raw", m, "t", rows.where("_source_file = 'a'")).count() == 1
+    second = append_once(spark, f"{scratch}/raw", m, "t", rows)
+    assert sorted(r.v for r in second.collect()) == ["2", "3"]
+    assert spark.read.parquet(f"{scratch}/raw").count() == 3
+
+
 def test_append_once_twice_equals_once(spark, scratch):
     rows = spark.createDataFrame([("x", "f1"), ("x", "f1"), ("y", "f2")], "v string, _source_file string")
     m = Manifest(spark, f"{scratch}/manifest")

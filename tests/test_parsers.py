@@ -1,13 +1,13 @@
 """File parsers on real landed files against plain-Python readings."""
 
 import json
-import re
 import xml.etree.ElementTree as ET
 from collections import defaultdict
 from decimal import Decimal
 
 from comptoir.plans.finance import Finance
 from comptoir.plans.marketing import Marketing
+from comptoir.sources.invoices import scan_invoice_text
 from comptoir.tables import Tables
 from tests.compare import normalized
 
@@ -34,25 +34,20 @@ def test_invoice_xml(spark, data_dir):
         assert normalized(got) == normalized(expected), scale
 
 
-def test_invoice_text(spark, data_dir):
-    pats = {k: re.compile(p) for k, p in {
-        "num": r"FACTURE N\.\s*(\S+)", "fou": r"Fournisseur:\s*(.+)", "siren": r"SIREN:\s*(\S+)",
-        "date": r"Date:\s*(\S+)", "amt": r"Montant TTC:\s*([\d.,?X]+)\s*EUR"}.items()}
-    for scale in ("sf0.01", "odd"):
-        base = f"{data_dir}/{scale}"
-        expected = []
-        for f in _files(spark, base, "factures_scan"):
-            for block in bytes(f.contenu).decode("utf-8", errors="replace").split("\n\n---\n\n"):
-                if not block.strip():
-                    continue
-                m = {k: p.search(block) for k, p in pats.items()}
-                amt = m["amt"].group(1) if m["amt"] else None
-                ok = amt is not None and "?" not in amt and "X" not in amt
-                expected.append((m["num"] and m["num"].group(1), m["date"] and m["date"].group(1),
-                                 m["fou"] and m["fou"].group(1), m["siren"] and m["siren"].group(1),
-                                 None, None, amt if ok else None, "non_structure", f.path, f.recu_le))
-        got = [tuple(r) for r in Finance(Tables(spark, base)).scan_invoice_text.collect()]
-        assert normalized(got) == normalized(expected), scale
+def test_invoice_text(spark):
+    # Made-up scans: a full invoice, one with bare labels, one unreadable, a blank end.
+    text = (
+        "FACTURE N. F-1\nFournisseur: Dupont et Fils\nSIREN: 200524117\nDate: 03/02/2026\nMontant TTC: 120,50 EUR"
+        "\n\n---\n\nFACTURE N. F-2\nFournisseur:\nSIREN:\nDate: 2026-02-04\nMontant TTC: 9.00 EUR"
+        "\n\n---\n\nFACTURE N. F-3\nFournisseur: Ets Rey\nDate: hier\nMontant TTC: 1?4,X0 EUR\n\n---\n\n \n"
+    )
+    files = spark.createDataFrame([("in/a.txt", None, bytearray(text.encode()))], "path string, recu_le timestamp, contenu binary")
+    got = scan_invoice_text(files).select("numero_facture", "fournisseur_nom", "fournisseur_siren", "date_facture", "montant_ttc").collect()
+    assert sorted(map(tuple, got)) == [
+        ("F-1", "Dupont et Fils", "200524117", "03/02/2026", "120,50"),
+        ("F-2", None, None, "2026-02-04", "9.00"),
+        ("F-3", "Ets Rey", None, "hier", None),
+    ]
 
 
 def test_vendor_pages(spark, data_dir):

@@ -41,6 +41,22 @@ def test_web_event_stream_equals_batch_across_restart(spark, data_dir, scratch):
     assert fact.count() + late.count() == Marketing(t).stg_web_events.count()
 
 
+def test_web_event_batch_replayed_after_a_crash(spark, data_dir, scratch):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    os.makedirs(landing)
+    _land_in_parts(spark, t.landed("evenements_web"), ["recu_le", "path"], landing, 3)
+    run = lambda: [normalized(map(tuple, x.collect())) for x in ingest_web_events(spark, landing, "part-*.parquet", t["marketing_contacts"], store, max_files=1)]
+    before = run()
+    # Without its commit, the last batch counts as cut off after its writes.
+    commits = f"{store}/_checkpoint/commits"
+    last = max(int(x) for x in os.listdir(commits) if x.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    assert run() == before
+    assert before[0]
+
+
 def test_invoice_stream_equals_batch(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     landing = f"{scratch}/landing"
