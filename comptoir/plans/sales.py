@@ -505,6 +505,34 @@ def customer_history(spark: SparkSession, base: str) -> DataFrame:
     return table.read()
 
 
+def customer_history_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """Customer history stored export by export, the latest one loaded twice.
+
+    The second load comes a day later and meets the stored history, so it
+    must leave every version as it is.
+    """
+    from comptoir.operators.loads import StoredTable
+    from comptoir.session import new_store
+
+    exports = Tables(spark, base)["ventes_clients"]
+    table = StoredTable(spark, new_store(spark, "customer_history"))
+    names = [r[0] for r in exports.select("_source_file").distinct().orderBy("_source_file").toLocalIterator()]
+    for name in names:
+        load_customer_history(table, exports.where(F.col("_source_file") == name))
+    if not names:
+        return customer_versions(exports)
+    again = exports.where(F.col("_source_file") == names[-1])
+    return load_customer_history(table, again.withColumn("_ingested_at", F.col("_ingested_at") + F.expr("INTERVAL 1 DAY")))
+
+
+def discount_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows of the landed discount workbooks, formula cells as text."""
+    from comptoir.sources.workbooks import scan_workbooks, workbook_columns
+
+    rows = scan_workbooks(Tables(spark, base)["classeurs_remises"], "Remises", header_row=2)
+    return workbook_columns(rows, ["Client", "Remise (%)", "Commentaire", "Valable jusqu'au"])
+
+
 def land_order_files(spark: SparkSession, files: DataFrame, raw_path: str, manifest_path: str) -> tuple[DataFrame, DataFrame]:
     """Land new fixed-width order files once each; returns (landed, rejected)."""
     from comptoir.operators.loads import Manifest, append_once

@@ -84,3 +84,12 @@ def test_order_files_cut_like_python(spark, data_dir):
         rows, rejected = scan_fixed_width(files, ORDER_LINE_SPEC, "cp1252", r"\r\n")
         assert normalized(map(tuple, rows.collect())) == normalized(expected), scale
         assert {r.path for r in rejected.collect()} == bad
+
+
+def test_customer_history_is_unchanged_by_a_second_load(spark, data_dir):
+    from comptoir.plans.sales import customer_history, customer_history_rerun
+
+    for scale in ("sf0.001", "odd"):
+        base = f"{data_dir}/{scale}"
+        rows = lambda df: sorted(map(repr, df.collect()))
+        assert rows(customer_history_rerun(spark, base)) == rows(customer_history(spark, base)), scale

@@ -56,3 +56,14 @@ def test_named_sheet_header_row_and_formulas(spark):
     # The active sheet is Remises: the title row is the header, then rows 2, 3
     # and 5 (row 4 is empty).
     assert sorted(r.ligne for r in active) == [2, 3, 5]
+
+
+def test_landed_discount_workbooks(spark, data_dir):
+    from comptoir.plans.sales import discount_workbooks
+
+    base = f"{data_dir}/sf0.01"
+    rows = discount_workbooks(spark, base).collect()
+    files = spark.read.parquet(f"{base}/classeurs_remises.parquet").count()
+    assert len({r["_source_file"] for r in rows}) == files
+    assert 8 * files <= len(rows) <= 60 * files
+    assert any((r[1] or "").startswith("=") for r in rows)
