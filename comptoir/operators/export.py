@@ -53,6 +53,18 @@ def send_batches(batches: DataFrame, send: Callable[[str], int]) -> DataFrame:
     return batches.select("lot", "taille", "corps").mapInPandas(run, "lot string, taille int, acquitte int")
 
 
+def drop_batches(batches: DataFrame, outbox: str) -> DataFrame:
+    """Leave the bodies as JSON lines in ``outbox``, where the mail tool reads.
+
+    The acknowledged size of a batch is the number of contacts found in the
+    body as it arrived there.
+    """
+    batches.write.json(outbox)
+    arrived = batches.sparkSession.read.schema(batches.schema).json(outbox)
+    contacts = F.from_json("corps", "nom string, contacts array<bigint>")["contacts"]
+    return arrived.select("lot", "taille", F.size(contacts).alias("acquitte"))
+
+
 def check_acknowledged(acks: DataFrame, expected: int) -> bool:
     """True when every batch was acknowledged whole and the sizes add up."""
     r = acks.agg(F.sum("acquitte").alias("a"), F.count_if(F.col("acquitte") != F.col("taille")).alias("bad")).first()

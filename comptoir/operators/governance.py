@@ -96,11 +96,23 @@ def publish_extracts(mart: str, df: DataFrame, path: str, policies: Mapping[str,
     out = {}
     for role in policies[mart].grants:
         target = f"{path.rstrip('/')}/{mart}/role={role}"
-        policies[mart].view(df, role).write.mode("overwrite").parquet(target)
+        policies[mart].view(df, role).write.parquet(target)
         out[role] = target
     return out
 
 
+def published_extract(mart: str, df: DataFrame, role: str, store: str) -> DataFrame:
+    """Publish the extracts of ``mart`` in ``store`` and open that of ``role``.
+
+    The mart is computed once, and every granted role's extract is cut from
+    the stored rows.  A role without a grant is refused before any work.
+    """
+    role_view(mart, df, role)
+    df.write.parquet(f"{store}/rows")
+    extracts = publish_extracts(mart, df.sparkSession.read.parquet(f"{store}/rows"), f"{store}/extracts")
+    return df.sparkSession.read.parquet(extracts[role])
+
+
 def access_audit(frames: Mapping[str, DataFrame], policies: Mapping[str, Policy] = POLICIES, roles: Sequence[str] = ROLES) -> DataFrame:
     """Visible row counts per (role, mart), or a denial.
 

@@ -37,12 +37,6 @@ def flag_known(
     return joined.withColumn(flag, hit).drop("__ref", "__hit")
 
 
-# Largest candidate trigram index (rows) that is broadcast to every task.
-FUZZY_BROADCAST_ROWS = 500_000
-# Ways a hot trigram's candidates are spread when the index is not broadcast.
-FUZZY_SALT_WAYS = 16
-
-
 def fuzzy_best_match(
     left: DataFrame,
     left_name: str,
@@ -51,8 +45,6 @@ def fuzzy_best_match(
     candidate_tiebreak: Sequence[str],
     payload: Sequence[str],
     score: str = "score",
-    broadcast_rows: int = FUZZY_BROADCAST_ROWS,
-    salt_ways: int = FUZZY_SALT_WAYS,
 ) -> DataFrame:
     """For each distinct ``left_name``, its most trigram-similar candidate.
 
@@ -62,14 +54,12 @@ def fuzzy_best_match(
     candidate.  Ties go to the lowest candidate name, then the lowest
     ``candidate_tiebreak`` values.
 
-    Only distinct names are compared, and only pairs that share a trigram
-    are formed (an inverted index as a join).  The candidate index is
-    counted first: when it holds at most ``broadcast_rows`` rows it is
-    broadcast, and the left names stay hash-partitioned by name, so pair
-    counts and each name's best candidate are computed without shuffling a
-    single pair.  A larger index is joined by trigram with the left side
-    salted ``salt_ways`` ways, so a very common trigram is spread over that
-    many tasks.
+    Only distinct names are compared, and few of their pairs.  A name first
+    meets the candidates that share its rarest trigram, which gives a score
+    to beat.  A candidate that reaches this score shares at least that part of
+    the name's trigrams, so it also shows up among the rarest ones that remain
+    when that part less one is left out.  Only these are looked up, and the
+    trigrams of common endings hardly ever are; the result is exact.
     """
     cand = candidates.where(F.col(candidate_name).isNotNull())
     best_row = F.min_by(
@@ -77,37 +67,24 @@ def fuzzy_best_match(
         F.struct(*[F.col(c) for c in candidate_tiebreak]),
     )
     cand = cand.groupBy(F.col(candidate_name).alias("__r")).agg(best_row.alias("__p"))
-
-    # The names are few bytes but fan out into many pairs, so their exchange
-    # gets an explicit partition count that adaptive execution keeps.
-    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = (
-        left.select(F.col(left_name).alias("__l"))
-        .where(F.col("__l").isNotNull())
-        .repartition(parts, "__l")
-        .distinct()
-    )
-    lt = names.select("__l", trigrams(F.col("__l")).alias("__t"))
-    lt = lt.select("__l", F.size("__t").alias("__nl"), F.explode("__t").alias("__g"))
-    rt = cand.select("__r", trigrams(F.col("__r")).alias("__t"))
-    rt = rt.select("__r", F.size("__t").alias("__nr"), F.explode("__t").alias("__g"))
-
-    if rt.count() <= broadcast_rows:
-        joined = lt.join(F.broadcast(rt), "__g")
-    else:
-        salted_l = lt.withColumn("__salt", F.pmod(F.xxhash64("__l"), F.lit(salt_ways)))
-        salted_r = rt.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_ways - 1))))
-        joined = salted_l.join(salted_r, ["__g", "__salt"])
-    pairs = (
-        joined.groupBy("__l", "__r", "__nl", "__nr")
-        .agg(F.count(F.lit(1)).alias("__s"))
-        .select(
-            "__l",
-            "__r",
-            (F.col("__s") / (F.col("__nl") + F.col("__nr") - F.col("__s"))).alias("__score"),
-        )
-    )
-    best = pairs.groupBy("__l").agg(
+    index = cand.select("__r", trigrams(F.col("__r")).alias("__rt")).select("__r", "__rt", F.explode("__rt").alias("__g"))
+    held = index.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"))
+
+    names = left.select(F.col(left_name).alias("__l")).where(F.col("__l").isNotNull()).distinct()
+    grams = names.select("__l", F.explode(trigrams(F.col("__l"))).alias("__g")).join(held, "__g", "left")
+    # Rarest first; trigrams that no candidate has come before all others.
+    ranked = grams.groupBy("__l").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("__n", F.lit(0)).alias("n"), F.col("__g").alias("g")))).alias("__s"))
+    ranked = ranked.select("__l", F.col("__s.g").alias("__lt"), F.expr("size(filter(__s, x -> x.n = 0))").alias("__none"))
+
+    shared = F.size(F.array_intersect("__lt", "__rt"))
+    pair_score = shared / (F.size("__lt") + F.size("__rt") - shared)
+    first = ranked.withColumn("__g", F.get("__lt", F.col("__none"))).join(index, "__g")
+    to_beat = first.groupBy("__l").agg(F.max(pair_score).alias("__floor"))
+    # The small term keeps rounding from cutting one trigram too many.
+    looked_up = F.size("__lt") - F.ceil(F.col("__floor") * F.size("__lt") - 1e-9) + 1
+    probes = ranked.join(to_beat, "__l").select("__l", "__lt", F.explode(F.slice("__lt", F.lit(1), looked_up.cast("int"))).alias("__g"))
+    scored = probes.join(index, "__g").select("__l", "__r", pair_score.alias("__score"))
+    best = scored.groupBy("__l").agg(
         F.min_by(F.struct("__score", "__r"), F.struct(-F.col("__score"), F.col("__r"))).alias("__b")
     )
 

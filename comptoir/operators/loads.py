@@ -1,10 +1,11 @@
 """Loads into stored tables: replace, append once, change feeds, cursors.
 
 Parquet has no in-place update, so a stored table is a folder of versions:
-every write goes to a new ``v<n>`` sub-folder and is committed by Spark's
-``_SUCCESS`` marker.  Readers take the newest committed version, so a reader
-never sees a half-written table and a failed write leaves the previous
-version in force.  Old versions are left in place for time travel.
+a whole table goes to a new ``v<n>`` sub-folder, rows added to it go to a new
+``a<n>`` one, and each is committed by Spark's ``_SUCCESS`` marker.  Readers
+take the newest whole version with what was added since, so a reader never
+sees a half-written table and a failed write leaves the previous state in
+force.  Old versions are left in place for time travel.
 """
 
 from __future__ import annotations
@@ -32,42 +33,47 @@ class StoredTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
+    def folders(self) -> list[str]:
+        """Committed folders in the order they were written."""
         p, fs = self._fs()
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if st.isDirectory() and name[0] in "va" and name[1:].isdigit():
                 if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name[1:]))
-        return sorted(out)
+                    out.append(name)
+        return sorted(out, key=lambda name: int(name[1:]))
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return bool(self.folders())
 
     def read(self) -> DataFrame | None:
-        """The newest committed version, or None for a table never written."""
-        v = self.versions()
-        if not v:
+        """The newest state of the table, or None for a table never written."""
+        names = self.folders()
+        if not names:
             return None
-        return self.spark.read.parquet(f"{self.path}/v{v[-1]}")
+        whole = max((i for i, name in enumerate(names) if name[0] == "v"), default=0)
+        return self.spark.read.parquet(*[f"{self.path}/{name}" for name in names[whole:]])
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         df = self.read()
         return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as a new version and return its folder."""
-        v = self.versions()
-        n = max(v[-1] + 1 if v else 1, time.time_ns() // 1000)
-        target = f"{self.path}/v{n}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+    def write(self, df: DataFrame) -> str:
+        """Write ``df`` as the whole table and return its folder."""
+        return self._put(df, "v")
+
+    def append(self, df: DataFrame) -> str:
+        """Add the rows of ``df``; files written before stay as they are."""
+        return self._put(df, "a")
+
+    def _put(self, df: DataFrame, kind: str) -> str:
+        names = self.folders()
+        n = max(int(names[-1][1:]) + 1 if names else 1, time.time_ns() // 1000)
+        target = f"{self.path}/{kind}{n}"
+        df.write.mode("errorifexists").parquet(target)
         return target
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.parsing import MONEY
 from comptoir.operators.governance import access_audit as audit_access
-from comptoir.operators.governance import role_view
+from comptoir.operators.governance import published_extract
 from comptoir.operators.loads import contract_differences
 from comptoir.operators.quality import duplicate_values, freshness, null_counts, ratio_pct, unaccepted_values
 from comptoir.plans.finance import LEDGER_FACT_CONTRACT, Finance
@@ -17,6 +17,7 @@ from comptoir.plans.marketing import SEND_FACT_CONTRACT, Marketing
 from comptoir.plans.sales import SALES_FACT_CONTRACT, Sales, month_of
 from comptoir.plans.stock import Stock
 from comptoir.plans.support import Support
+from comptoir.session import new_store
 from comptoir.sources.calendar import calendar_dimension
 from comptoir.tables import Tables
 
@@ -414,13 +415,13 @@ def access_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def role_filtered_sales(spark: SparkSession, base: str, role: str = "commercial") -> DataFrame:
-    """Sales fact rows as one role may see them."""
-    return role_view("sales_fact", _wh(spark, base).sales.sales_fact, role)
+    """Sales fact rows of the extract published for one role."""
+    return published_extract("sales_fact", _wh(spark, base).sales.sales_fact, role, new_store(spark, "sales_extracts"))
 
 
 def supplier_management_view(spark: SparkSession, base: str, role: str = "direction") -> DataFrame:
-    """Suppliers as management may see them, without the IBAN column."""
-    return role_view("stg_suppliers", _wh(spark, base).finance.stg_suppliers, role)
+    """Suppliers of the extract published for management, without the IBAN."""
+    return published_extract("stg_suppliers", _wh(spark, base).finance.stg_suppliers, role, new_store(spark, "supplier_extracts"))
 
 
 def sales_by_calendar(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,18 +71,19 @@ def normalized_changes(feed: DataFrame) -> DataFrame:
     )
 
 
-def apply_supplier_changes(changes: DataFrame) -> DataFrame:
+def apply_supplier_changes(changes: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
     """Last change per supplier by (position, sequence), delete markers kept.
 
     The result is the state table of a change feed: one row per key with
     its winning change.  Applying it again with replayed or older changes
-    does not alter it, because only the greatest position wins.
+    does not alter it, because only the greatest position wins.  ``lineage``
+    names further columns to keep of the winning change.
     """
     return last_change_per_key(
         changes,
         "FournisseurID",
         ["cdc_lsn", "cdc_seqval"],
-        ["cdc_lsn", "cdc_seqval", "cdc_operation", *SUPPLIER_VALUES],
+        ["cdc_lsn", "cdc_seqval", "cdc_operation", *SUPPLIER_VALUES, *lineage],
     )
 
 
@@ -135,6 +138,14 @@ def supplier_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def load_supplier_history(table: StoredTable, feed: DataFrame) -> DataFrame:
+    """Bring the stored supplier history up to date; a rerun writes nothing."""
+    found, stored = supplier_versions(feed), table.read()
+    if stored is None or not found.exceptAll(stored).isEmpty():
+        table.write(found)
+    return table.read()
+
+
 def stage_suppliers(current: DataFrame) -> DataFrame:
     siren = normalize_company_id(F.col("SIREN"))
     return current.select(
@@ -346,9 +357,9 @@ class Finance:
 
 
 def load_ledger_fact(spark: SparkSession, table: StoredTable, staged: DataFrame) -> DataFrame:
-    """Append staged entries with ids above the stored maximum; write a version.
+    """Append staged entries with ids above the stored maximum.
 
-    Existing rows are never revised.  The frame is checked against the
+    Existing rows are never revised and their files stay as they are.  The frame is checked against the
     declared contract before the write.
     """
     from comptoir.operators.loads import refuse_schema_change
@@ -358,9 +369,8 @@ def load_ledger_fact(spark: SparkSession, table: StoredTable, staged: DataFrame)
         refuse_schema_change(current, "ledger_fact", LEDGER_FACT_CONTRACT)
     cursor = cursor_value(current, "ecriture_id", 0)
     new = staged.where(F.col("ecriture_id") > cursor)
-    out = new if current is None else current.unionByName(new)
-    enforce_contract(out, "ledger_fact", LEDGER_FACT_CONTRACT)
-    table.write(out)
+    enforce_contract(new, "ledger_fact", LEDGER_FACT_CONTRACT)
+    table.append(new)
     return table.read()
 
 
@@ -369,8 +379,9 @@ def _finance(spark: SparkSession, base: str) -> Finance:
 
 
 def supplier_cdc_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Current supplier table from the snapshot and change feed."""
-    return _finance(spark, base).supplier_cdc_apply
+    """Current supplier table, stored with its cursor and loaded from the feed."""
+    current, _ = load_supplier_feed(spark, new_store(spark, "suppliers"), Tables(spark, base)["fournisseurs_cdc"])
+    return current
 
 
 def supplier_changes_since(spark: SparkSession, base: str, cursor: str = ZERO_LSN) -> DataFrame:
@@ -384,8 +395,9 @@ def stg_suppliers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def supplier_history(spark: SparkSession, base: str) -> DataFrame:
-    """Type-2 supplier history over the change feed."""
-    return _finance(spark, base).supplier_history()
+    """Type-2 supplier history over the change feed, stored and read back."""
+    table = StoredTable(spark, new_store(spark, "supplier_history"))
+    return load_supplier_history(table, Tables(spark, base)["fournisseurs_cdc"])
 
 
 def stg_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -533,21 +545,21 @@ def load_supplier_feed(spark: SparkSession, store: str, feed: DataFrame) -> tupl
     first.  Then the changes strictly after the cursor are applied: the
     last change per supplier wins and delete markers are kept, so a replay
     cannot undo a newer change.  The highest position applied is stored as
-    the new cursor.  Returns the current suppliers and the cursor.
+    the new cursor.  ``_ingested_at`` tells when a supplier's winning change
+    was loaded.  Returns the current suppliers and the cursor.
     """
+    loaded_at = F.lit(datetime.now(timezone.utc))
     state_t = StoredTable(spark, f"{store}/state")
     cursor_t = StoredTable(spark, f"{store}/cursor")
     stored = cursor_t.read()
     cursor = stored.first()["cdc_lsn"] if stored is not None else None
     state = state_t.read()
     if cursor is None:
-        snapshot = normalized_changes(feed).where(F.col("cdc_lsn") == ZERO_LSN)
-        state = apply_supplier_changes(snapshot)
+        state = normalized_changes(feed).where(F.col("cdc_lsn") == ZERO_LSN).withColumn("_ingested_at", loaded_at)
         cursor = ZERO_LSN
-    changes = normalized_changes(feed).where(F.col("cdc_lsn") > F.lit(cursor))
+    changes = normalized_changes(feed).where(F.col("cdc_lsn") > F.lit(cursor)).withColumn("_ingested_at", loaded_at)
     merged = changes if state is None else state.unionByName(changes)
-    new_state = apply_supplier_changes(merged)
-    state_t.write(new_state)
+    state_t.write(apply_supplier_changes(merged, lineage=["_ingested_at"]))
     new_state = state_t.read()
     top = new_state.select(F.max("cdc_lsn")).first()[0]
     new_cursor = max(cursor, top or cursor)

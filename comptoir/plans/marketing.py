@@ -11,9 +11,10 @@ from comptoir.functions.parsing import RATE
 from comptoir.functions.rules import SEND_STATUS_RULES, prefix_rules
 from comptoir.functions.text import normalize_email
 from comptoir.operators.dedup import flag_shared_key
+from comptoir.operators.export import check_acknowledged, drop_batches, segment_batches
 from comptoir.operators.history import scd2_merge
 from comptoir.operators.joins import flag_known
-from comptoir.operators.loads import StoredTable
+from comptoir.operators.loads import StoredTable, load_replace
 from comptoir.session import new_store
 from comptoir.sources.api_pages import assemble_fetches
 from comptoir.sources.json_files import scan_json_array
@@ -25,6 +26,8 @@ WEB_EVENT_SCHEMA = (
     "contexte:struct<utm_source:string,utm_medium:string,utm_campaign:string,page:string>>"
 )
 SEGMENT_NAME = "contacts_engages_non_desabonnes"
+# Most contacts in one body sent to the mail tool.
+SEGMENT_BATCH = 1_000
 CONTACT_SNAPSHOT_TIME = "2026-09-01 00:00:00"
 CONTACT_CHECKS = ["email", "prenom", "nom"]
 
@@ -301,10 +304,18 @@ class Marketing:
         )
 
 
-def load_contact_history(table: StoredTable, contacts: DataFrame, run_time: str) -> DataFrame:
-    """Apply one contact snapshot to the stored history; rerun adds nothing."""
+def load_contact_history(table: StoredTable, contacts: DataFrame, run_time: str, suppression: DataFrame | None = None) -> DataFrame:
+    """Apply one contact snapshot to the stored history; rerun adds nothing.
+
+    People on the ``suppression`` list (column ``email``) are erased from the
+    snapshot and from every stored version.
+    """
+    stored = table.read()
+    if suppression is not None:
+        contacts = apply_suppression(contacts, suppression)
+        stored = stored and erase_history(stored, suppression)
     snap = contacts.select(F.col("id").cast("bigint").alias("id"), *CONTACT_CHECKS)
-    new = scd2_merge(table.read(), snap, "id", CONTACT_CHECKS, F.lit(run_time).cast("timestamp"))
+    new = scd2_merge(stored, snap, "id", CONTACT_CHECKS, F.lit(run_time).cast("timestamp"))
     table.write(new)
     return table.read()
 
@@ -337,8 +348,22 @@ def web_events_fact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vendor_campaign_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Vendor statistics of complete fetches."""
-    return _mk(spark, base).vendor_campaign_stats
+    """Vendor statistics of complete fetches, stored and read back."""
+    return load_vendor_stats(_mk(spark, base), new_store(spark, "vendor_stats"))
+
+
+def load_vendor_stats(marketing: Marketing, store: str) -> DataFrame:
+    """Replace the stored vendor statistics by those of complete fetches.
+
+    Fetches that lack pages are listed with them in ``store``/incomplete and
+    change nothing; without any complete fetch the stored rows stay.
+    """
+    spark = marketing.t.spark
+    _, fetches = marketing.vendor_fetches
+    StoredTable(spark, f"{store}/incomplete").write(fetches.where("not complet").select("lot", "pages_manquantes"))
+    stats = StoredTable(spark, f"{store}/stats")
+    load_replace(stats, marketing.vendor_campaign_stats)
+    return stats.read_or_empty(marketing.vendor_campaign_stats.schema)
 
 
 def campaign_performance(spark: SparkSession, base: str) -> DataFrame:
@@ -352,8 +377,19 @@ def campaign_engagement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def engaged_segment_export(spark: SparkSession, base: str) -> DataFrame:
-    """Contacts who clicked and never unsubscribed."""
-    return _mk(spark, base).engaged_segment()
+    """Contacts who clicked and never unsubscribed, as sent to the mail tool."""
+    return export_segment(_mk(spark, base).engaged_segment(), new_store(spark, "segment"))
+
+
+def export_segment(segment: DataFrame, store: str, batch_size: int = SEGMENT_BATCH) -> DataFrame:
+    """Send a segment in bounded batches; fails unless all of it arrived."""
+    table = StoredTable(segment.sparkSession, f"{store}/segment")
+    table.write(segment)
+    stored = table.read()
+    sent = drop_batches(segment_batches(stored, SEGMENT_NAME, "contact_id", batch_size), f"{store}/outbox")
+    if not check_acknowledged(sent, stored.count()):
+        raise ValueError(f"segment {SEGMENT_NAME}: not every contact was acknowledged")
+    return stored
 
 
 def campaign_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -375,13 +411,24 @@ def contact_history(spark: SparkSession, base: str, run_time: str = CONTACT_SNAP
 def erase_subject(spark: SparkSession, contacts: DataFrame, requests: DataFrame, store: str | None = None) -> DataFrame:
     """Erase the contacts named in ``requests`` (column ``email``).
 
-    The requests are appended to a suppression list kept under ``store``
-    (a fresh folder when not given), and the whole list is applied, so a
-    reload of the source cannot bring an erased person back.
+    The requests are added to the suppression list in ``store`` (a fresh
+    folder when not given), and the whole list is applied, so a reload of the
+    source cannot bring an erased person back.  A contact history in
+    ``store``/history is erased too.  ``store``/report tells how many rows
+    each request of this run erased and marks those that matched nothing;
+    requests that match nobody at all are an error.
     """
     store = store or new_store(spark, "erasure")
-    requests.select("email").write.mode("append").parquet(f"{store}/suppression")
+    requests = requests.select("email").where("email is not null")
+    requests.write.mode("append").parquet(f"{store}/suppression")
     suppression = spark.read.parquet(f"{store}/suppression")
+    history = StoredTable(spark, f"{store}/history")
+    if history.exists():
+        history.write(erase_history(history.read(), suppression))
+    report = StoredTable(spark, f"{store}/report")
+    report.write(erasure_counts(contacts, requests))
+    if report.read().agg(F.bool_and("echec")).first()[0]:
+        raise ValueError("erasure: no contact matches any of the requests")
     return erase_contacts(contacts, suppression)
 
 
@@ -448,13 +495,13 @@ def append_later_events(table: StoredTable, late_table: StoredTable, events: Dat
     """Append events strictly later than the stored maximum time.
 
     Files of ``events`` apply in (arrival, path) order.  Events at or
-    before the maximum are not appended; they are written to ``late_table``
-    so they are reported rather than silently lost.  Returns the fact.
+    before the maximum are not appended; they are added to ``late_table``
+    so they are reported rather than silently lost.  Files of earlier loads
+    stay as they are.  Returns the fact.
     """
     current = table.read()
     floor = None if current is None else current.select(F.max("horodatage")).scalar()
     kept, late = split_late_events(events, floor)
-    kept = kept.select(*WEB_FACT_COLUMNS)
-    table.write(kept if current is None else current.unionByName(kept))
-    late_table.write(late.select(*WEB_FACT_COLUMNS, "_source_file"))
+    table.append(kept.select(*WEB_FACT_COLUMNS))
+    late_table.append(late.select(*WEB_FACT_COLUMNS, "_source_file"))
     return table.read()

@@ -428,29 +428,22 @@ def load_sales_fact(table, staged_orders: DataFrame, dimension: DataFrame) -> Da
     """Bring the stored sales fact up to date from staged order lines.
 
     Only rows loaded strictly after the stored maximum ``_ingested_at``
-    (1900-01-01 for an empty table) are taken; their order numbers are
-    deleted from the fact and their latest versions inserted.  The result is
-    checked against the declared contract, then written as a new version
-    partitioned by order month.
+    (1900-01-01 for an empty table) are taken, checked against the declared
+    contract and added to the table; files of earlier loads stay as they are.
+    Returns the fact: per order number the rows of its newest load.
     """
     from comptoir.operators.loads import cursor_value, enforce_contract, refuse_schema_change
 
     current = table.read()
     if current is not None:
-        current = current.drop("mois_commande")
         refuse_schema_change(current, "sales_fact", SALES_FACT_CONTRACT)
     cursor = cursor_value(current, "_ingested_at", "1900-01-01 00:00:00")
     new = staged_orders.where(F.col("_ingested_at") > cursor.cast("timestamp"))
     new_fact = sales_fact_from(latest_order_versions(new.drop("date_format_derive")), dimension)
-    if current is None:
-        out = new_fact
-    else:
-        touched = new_fact.select(F.col("cmdnum").alias("__n")).distinct()
-        kept = current.join(touched, current["cmdnum"] == touched["__n"], "left_anti")
-        out = kept.unionByName(new_fact)
-    enforce_contract(out, "sales_fact", SALES_FACT_CONTRACT)
-    table.write(out.withColumn("mois_commande", month_of(F.col("date_commande"))), partition_by=["mois_commande"])
-    return table.read().drop("mois_commande")
+    enforce_contract(new_fact, "sales_fact", SALES_FACT_CONTRACT)
+    # In date order within each file, so readers skip the parts of other dates.
+    table.append(new_fact.sortWithinPartitions("date_commande"))
+    return latest_order_versions(table.read())
 
 
 def customer_observations(raw: DataFrame) -> DataFrame:
@@ -533,36 +526,40 @@ def discount_workbooks(spark: SparkSession, base: str) -> DataFrame:
     return workbook_columns(rows, ["Client", "Remise (%)", "Commentaire", "Valable jusqu'au"])
 
 
-def land_order_files(spark: SparkSession, files: DataFrame, raw_path: str, manifest_path: str) -> tuple[DataFrame, DataFrame]:
-    """Land new fixed-width order files once each; returns (landed, rejected)."""
-    from comptoir.operators.loads import Manifest, append_once
+def land_order_files(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:
+    """Land new fixed-width order files once each; returns the rows landed.
+
+    ``store`` holds the raw rows, the manifest of landed files, and in
+    ``rejected`` the files of the last run with a line of the wrong width.
+    """
+    from comptoir.operators.loads import Manifest, StoredTable, append_once
 
     rows, rejected = scan_fixed_width(files, ORDER_LINE_SPEC, "cp1252", r"\r\n")
-    landed = append_once(spark, raw_path, Manifest(spark, manifest_path), "ventes_commandes", rows)
-    return landed, rejected
+    StoredTable(spark, f"{store}/rejected").write(rejected)
+    return append_once(spark, f"{store}/raw", Manifest(spark, f"{store}/manifest"), "ventes_commandes", rows)
 
 
 def ingest_order_files(spark: SparkSession, base: str) -> DataFrame:
     """Order files of the landing area, landed once into a fresh raw table."""
     from comptoir.session import new_store
 
-    store = new_store(spark, "order_files")
-    landed, _ = land_order_files(spark, Tables(spark, base).landed("commandes_as400"), f"{store}/raw", f"{store}/manifest")
+    landed = land_order_files(spark, Tables(spark, base).landed("commandes_as400"), new_store(spark, "order_files"))
     return landed.select(*[n for n, _ in ORDER_LINE_SPEC], "_source_file", "_ingested_at")
 
 
 def run_daily_order_load(spark: SparkSession, base: str, store: str) -> tuple[DataFrame, bool]:
     """Daily sales load: land new order files, then update the sales fact.
 
-    Returns the updated fact and whether the readiness gate lets the rest
-    of the transformation start.  Fails when the raw order table is empty.
+    Returns the updated fact and whether every domain was loaded; only then
+    is the budget variance mart in ``store`` refreshed from the new fact.
+    Fails when the raw order table is empty.
     """
     from comptoir.operators.loads import StoredTable, require_rows
 
     t = Tables(spark, base)
     s = Sales(t)
-    land_order_files(spark, t.landed("commandes_as400"), f"{store}/raw_orders", f"{store}/manifest")
-    landed = spark.read.parquet(f"{store}/raw_orders") if _exists(spark, f"{store}/raw_orders") else None
+    land_order_files(spark, t.landed("commandes_as400"), store)
+    landed = spark.read.parquet(f"{store}/raw") if _exists(spark, f"{store}/raw") else None
     raw = t["ventes_commandes"]
     if landed is not None:
         raw = raw.unionByName(landed.select(*raw.columns))
@@ -572,7 +569,11 @@ def run_daily_order_load(spark: SparkSession, base: str, store: str) -> tuple[Da
     from comptoir.plans.analysis import Warehouse
 
     gate = Warehouse(t).readiness_gate().where(F.col("domaine") == "tous").first()
-    return fact, bool(gate and gate["pret"])
+    ready = bool(gate and gate["pret"])
+    if ready:
+        s.sales_fact = fact
+        StoredTable(spark, f"{store}/budget_variance").write(s.budget_variance())
+    return fact, ready
 
 
 def daily_order_load(spark: SparkSession, base: str) -> DataFrame:

@@ -117,13 +117,14 @@ def test_sales_fact_one_file_per_run_equals_all_at_once(spark, data_dir, scratch
     files = sorted(r[0] for r in orders.select("_ingested_at").distinct().collect())
     table = StoredTable(spark, f"{scratch}/fact")
     for cut in files[:: max(1, len(files) // 6)] + [files[-1]]:
-        load_sales_fact(table, orders.where(F.col("_ingested_at") <= F.lit(cut)), s.customer_dimension)
-    incremental = sorted(map(tuple, table.read().drop("mois_commande").collect()), key=repr)
+        before = table.folders()
+        fact = load_sales_fact(table, orders.where(F.col("_ingested_at") <= F.lit(cut)), s.customer_dimension)
+        assert table.folders()[:-1] == before
+    incremental = sorted(map(tuple, fact.collect()), key=repr)
     full = sorted(map(tuple, s.sales_fact.collect()), key=repr)
     assert incremental == full
-    before = table.read().count()
-    load_sales_fact(table, orders, s.customer_dimension)
-    assert table.read().count() == before
+    again = load_sales_fact(table, orders, s.customer_dimension)
+    assert sorted(map(tuple, again.collect()), key=repr) == full
 
 
 def test_supplier_feed_load_resumes_from_cursor(spark, data_dir, scratch):

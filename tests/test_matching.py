@@ -28,9 +28,9 @@ def _sim(a, b):
     return len(ta & tb) / len(ta | tb)
 
 
-@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
-def test_fuzzy_best_match_equals_brute_force(spark, broadcast_rows):
-    rnd = random.Random(7)
+@pytest.mark.parametrize("seed", [7, 8])
+def test_fuzzy_best_match_equals_brute_force(spark, seed):
+    rnd = random.Random(seed)
     syll = ["LE", "GEN", "DRE", "SA", "RL", "FE", "VRE", "MAR", "TIN", "DU", "PONT", "AB"]
     names = sorted({"".join(rnd.choice(syll) for _ in range(rnd.randint(1, 4))) for _ in range(60)})
     cands = sorted({"".join(rnd.choice(syll) for _ in range(rnd.randint(1, 4))) for _ in range(25)})
@@ -40,9 +40,7 @@ def test_fuzzy_best_match_equals_brute_force(spark, broadcast_rows):
     right = spark.createDataFrame(rows, "key string, typed string, pct decimal(9,4)")
     got = {
         r["name"]: (r["score"], r["typed"])
-        for r in fuzzy_best_match(
-            left, "name", right, "key", ["typed"], ["typed", "pct"], broadcast_rows=broadcast_rows, salt_ways=4
-        ).collect()
+        for r in fuzzy_best_match(left, "name", right, "key", ["typed"], ["typed", "pct"]).collect()
     }
     for n in names + ["", "ZZZZ"]:
         best = max(rows, key=lambda r: (_sim(n, r[0]), [-ord(ch) for ch in r[0]] + [0] * 40, [-ord(ch) for ch in r[1]]))
