@@ -141,7 +141,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, side: in
     a ``doc_id`` are one document.  An empty table gives an empty result.
 
     With the default keys a pair at similarity 0.85 is missed as a candidate
-    about once in 4,000 times, and rarer above.
+    about once in 4,000 times, and rarer above.  A group too large for one
+    comparison block can also lose a document whose only links lead to edited
+    copies in other blocks.
     """
     signed = keep(signatures(docs, width, side, rows), "signatures")
     classes = keep(
