@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 
 from collections.abc import Callable, Iterable
@@ -38,6 +39,11 @@ def segment_batches(segment: DataFrame, name: str, id_col: str, batch_size: int)
     )
 
 
+def count_contacts(body: str) -> int:
+    """Answer of a local receiver: the number of contacts in ``body``."""
+    return len(json.loads(body)["contacts"])
+
+
 def send_batches(batches: DataFrame, send: Callable[[str], int]) -> DataFrame:
     """Send each body with ``send`` (which returns the acknowledged size).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from comptoir.functions.parsing import MONEY
 from comptoir.operators.governance import access_audit as audit_access
 from comptoir.operators.governance import published_extract
-from comptoir.operators.loads import contract_differences
+from comptoir.operators.loads import StoredTable, contract_differences
 from comptoir.operators.quality import duplicate_values, freshness, null_counts, ratio_pct, unaccepted_values
-from comptoir.plans.finance import LEDGER_FACT_CONTRACT, Finance
-from comptoir.plans.marketing import SEND_FACT_CONTRACT, Marketing
-from comptoir.plans.sales import SALES_FACT_CONTRACT, Sales, month_of
+from comptoir.plans.finance import LEDGER_FACT_CONTRACT, Finance, load_ledger_fact, load_supplier_history
+from comptoir.plans.marketing import CONTACT_SNAPSHOT_TIME, SEND_FACT_CONTRACT, Marketing, load_contact_history
+from comptoir.plans.sales import SALES_FACT_CONTRACT, Sales, customer_versions, load_sales_fact, month_of
 from comptoir.plans.stock import Stock
 from comptoir.plans.support import Support
 from comptoir.session import new_store
@@ -47,6 +47,26 @@ ACCEPTED_VALUES = {
 }
 
 
+# Marts in the order they are stored, and the model that builds each.
+MARTS = {
+    "customer_dimension": "sales.customer_dimension",
+    "sales_fact": "sales.sales_fact",
+    "stg_suppliers": "finance.stg_suppliers",
+    "ledger_fact": "finance.stg_ledger",
+    "invoice_reconciliation": "finance.invoice_reconciliation",
+    "stg_contacts": "marketing.stg_contacts",
+    "send_fact": "marketing.send_fact",
+    "web_events_fact": "marketing.web_events_fact",
+    "campaign_performance": "marketing.campaign_performance",
+    "ticket_fact": "support.ticket_fact",
+    "stock_article_dimension": "stock.stock_article_dimension",
+    "stock_movement_fact": "stock.stock_movement_fact",
+    "calendar_dimension": "calendar",
+    "budget_variance": "sales.budget_variance",
+    "monthly_cross_domain_summary": "monthly_cross_domain_summary",
+    "quality_scorecard": "quality_scorecard",
+}
+
 # Tracked quality flags: domain, flag, severity and description.
 SCORECARD_FLAGS = [
     ("Ventes", "est_doublon_probable", "informatif",
@@ -311,25 +331,61 @@ class Warehouse:
 
     # ---- governance ----------------------------------------------------
 
+    def _place(self, mart: str) -> tuple[object, str]:
+        owner, _, attribute = MARTS[mart].rpartition(".")
+        return (getattr(self, owner) if owner else self), attribute
+
+    def mart(self, name: str) -> DataFrame:
+        found = getattr(*self._place(name))
+        return found() if callable(found) else found
+
     def governed_marts(self) -> dict[str, DataFrame]:
-        return {
-            "customer_dimension": self.sales.customer_dimension,
-            "sales_fact": self.sales.sales_fact,
-            "stg_suppliers": self.finance.stg_suppliers,
-            "ledger_fact": self.finance.stg_ledger,
-            "invoice_reconciliation": self.finance.invoice_reconciliation,
-            "stg_contacts": self.marketing.stg_contacts,
-            "send_fact": self.marketing.send_fact,
-            "web_events_fact": self.marketing.web_events_fact(),
-            "campaign_performance": self.marketing.campaign_performance,
-            "ticket_fact": self.support.ticket_fact,
-            "stock_article_dimension": self.stock.stock_article_dimension,
-            "stock_movement_fact": self.stock.stock_movement_fact,
-            "calendar_dimension": self.calendar,
-            "budget_variance": self.sales.budget_variance(),
-            "monthly_cross_domain_summary": self.monthly_cross_domain_summary,
-            "quality_scorecard": self.quality_scorecard,
-        }
+        return {name: self.mart(name) for name in MARTS}
+
+    def store_marts(self, store: str) -> dict[str, DataFrame]:
+        """Store every mart under ``store``; later marts read the stored ones.
+
+        The sales and ledger facts only take what is new since the last run.
+        """
+        stored = {}
+        for name in MARTS:
+            table = StoredTable(self.t.spark, f"{store}/{name}")
+            if name == "sales_fact":
+                stored[name] = load_sales_fact(table, self.sales.stg_orders, self.sales.customer_dimension)
+            elif name == "ledger_fact":
+                stored[name] = load_ledger_fact(self.t.spark, table, self.finance.stg_ledger)
+            else:
+                table.write(self.mart(name))
+                stored[name] = table.read()
+                owner, attribute = self._place(name)
+                if not callable(getattr(owner, attribute)):
+                    setattr(owner, attribute, stored[name])
+        self.sales.sales_fact, self.finance.stg_ledger = stored["sales_fact"], stored["ledger_fact"]
+        return stored
+
+    def failed_checks(self) -> DataFrame:
+        """Not-null, unique and accepted-value checks that fail, one row each."""
+        nulls = self.not_null_checks().where("not passe").selectExpr(
+            "'not_null' AS controle", "table_name", "column_name", "cast(null AS string) AS valeur", "nulls AS lignes"
+        )
+        repeated = self.unique_checks().selectExpr("'unique' AS controle", "table_name", "column_name", "valeur", "occurrences AS lignes")
+        other = self.accepted_values_checks().selectExpr("'accepted_values' AS controle", "table_name", "column_name", "valeur", "lignes")
+        return nulls.unionByName(repeated).unionByName(other)
+
+    def ticket_order_link(self) -> DataFrame:
+        orders = self.sales.sales_fact.where("cmdnum is not null").groupBy("cmdnum").agg(
+            F.count(F.lit(1)).alias("nb_lignes"),
+            F.sum("montant_net_eur").cast(MONEY).alias("montant_net_eur"),
+            F.min("date_commande").alias("__first"),
+        )
+        tickets = self.support.ticket_fact.where("numero_commande is not null")
+        return tickets.join(orders, tickets["numero_commande"] == orders["cmdnum"], "left").select(
+            "ticket_id", "numero_commande", "categorie", "statut",
+            F.col("cmdnum").isNotNull().alias("commande_trouvee"),
+            F.coalesce("nb_lignes", F.lit(0)).alias("nb_lignes"),
+            "montant_net_eur",
+            F.date_diff(F.col("date_creation").cast("date"), "__first").alias("jours_depuis_commande"),
+        )
 
     def access_audit(self) -> DataFrame:
         return audit_access(self.governed_marts())
@@ -414,6 +470,34 @@ def access_audit(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).access_audit()
 
 
+def ticket_order_link(spark: SparkSession, base: str) -> DataFrame:
+    """Support tickets with the orders they cite."""
+    return _wh(spark, base).ticket_order_link()
+
+
+def refresh_warehouse(warehouse: Warehouse, store: str, run_time: str = CONTACT_SNAPSHOT_TIME) -> DataFrame:
+    """Bring the stored warehouse under ``store`` up to date.
+
+    Histories come first, then every mart, then the data tests on what was
+    stored; ``store``/failed_tests lists the tests that failed.  Returns the
+    size of each mart.
+    """
+    tables = warehouse.t
+    spark = tables.spark
+    StoredTable(spark, f"{store}/customer_history").write(customer_versions(tables["ventes_clients"]))
+    load_supplier_history(StoredTable(spark, f"{store}/supplier_history"), tables["fournisseurs_cdc"])
+    load_contact_history(StoredTable(spark, f"{store}/contact_history"), tables["marketing_contacts"], run_time)
+    marts = warehouse.store_marts(store)
+    StoredTable(spark, f"{store}/failed_tests").write(warehouse.failed_checks())
+    sizes = [df.agg(F.count(F.lit(1)).alias("lignes")).select(F.lit(name).alias("mart"), "lignes") for name, df in marts.items()]
+    return reduce(DataFrame.union, sizes)
+
+
+def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Size of every mart after a refresh into a fresh store."""
+    return refresh_warehouse(_wh(spark, base), new_store(spark, "warehouse"))
+
+
 def role_filtered_sales(spark: SparkSession, base: str, role: str = "commercial") -> DataFrame:
     """Sales fact rows of the extract published for one role."""
     return published_extract("sales_fact", _wh(spark, base).sales.sales_fact, role, new_store(spark, "sales_extracts"))

@@ -16,7 +16,7 @@ from comptoir.functions.parsing import (
     parse_locale_amount,
     parse_rate,
 )
-from comptoir.functions.text import normalize_bank_label, nullif_empty, strip_whitespace
+from comptoir.functions.text import match_key, normalize_bank_label, nullif_empty, strip_whitespace
 from comptoir.operators.dedup import keep_first
 from comptoir.operators.joins import flag_known, nearest_match
 from comptoir.operators.loads import (
@@ -196,6 +196,29 @@ def stage_bank_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def match_bank_lines(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Name the supplier behind each bank line, whose label is cut short.
+
+    A supplier fits when its match key begins with the line's label.  Every
+    beginning of a supplier's key is looked up by equality, so no pairs of
+    lines and suppliers are formed.  A label that several suppliers fit names
+    none of them; an empty key fits nothing.
+    """
+    keyed = suppliers.select("fournisseur_id", "raison_sociale", match_key(F.col("raison_sociale")).alias("__key"))
+    begins = F.transform(F.sequence(F.lit(1), F.length("__key")), lambda n: F.left("__key", n))
+    fits = keyed.where("__key <> ''").withColumn("__begin", F.explode(begins)).groupBy("__begin").agg(
+        F.count(F.lit(1)).alias("__n"), F.min(F.struct("fournisseur_id", "raison_sociale")).alias("__one")
+    )
+    found = lines.join(fits, lines["libelle_normalise"] == fits["__begin"], "left")
+    only = F.when(F.col("__n") == 1, F.col("__one"))
+    return found.select(
+        "date_operation", "libelle", "montant_eur", "devise",
+        F.coalesce("__n", F.lit(0)).alias("nb_fournisseurs"),
+        only["fournisseur_id"].alias("fournisseur_id"),
+        only["raison_sociale"].alias("raison_sociale"),
+    )
+
+
 def stage_invoices(xml_rows: DataFrame, text_rows: DataFrame) -> DataFrame:
     """Both invoice channels stacked and typed."""
     both = xml_rows.unionByName(text_rows)
@@ -417,6 +440,20 @@ def stg_bank_lines(spark: SparkSession, base: str) -> DataFrame:
     return _finance(spark, base).stg_bank_lines
 
 
+def bank_supplier_match(spark: SparkSession, base: str) -> DataFrame:
+    """Supplier behind each bank statement line."""
+    finance = _finance(spark, base)
+    return match_bank_lines(finance.stg_bank_lines, finance.stg_suppliers)
+
+
+def supplier_feed_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Log of three loads: the snapshot, the whole feed, and the feed again."""
+    feed, store = Tables(spark, base)["fournisseurs_cdc"], new_store(spark, "suppliers")
+    for seen in (feed.where(F.col("cdc_lsn") == ZERO_LSN), feed, feed):
+        load_supplier_feed(spark, store, seen)
+    return StoredTable(spark, f"{store}/loads").read()
+
+
 def scan_invoice_xml_job(spark: SparkSession, base: str) -> DataFrame:
     """Invoices read from landed XML files."""
     return _finance(spark, base).scan_invoice_xml
@@ -541,27 +578,28 @@ ZERO_CURSOR = ZERO_LSN
 def load_supplier_feed(spark: SparkSession, store: str, feed: DataFrame) -> tuple[DataFrame, str]:
     """Bring the stored supplier state up to date from a change feed.
 
-    Without a stored cursor the snapshot rows (position zero) are loaded
-    first.  Then the changes strictly after the cursor are applied: the
-    last change per supplier wins and delete markers are kept, so a replay
-    cannot undo a newer change.  The highest position applied is stored as
-    the new cursor.  ``_ingested_at`` tells when a supplier's winning change
-    was loaded.  Returns the current suppliers and the cursor.
+    The first load reads the whole feed, later ones the changes strictly
+    after the stored cursor.  The last change per supplier wins and delete
+    markers are kept, so a replay cannot undo a newer change.  ``_chargement``
+    and ``_ingested_at`` tell which load wrote a supplier's winning change.
+    ``store``/loads logs every load; its last row holds the cursor.  Returns
+    the current suppliers and the cursor.
     """
-    loaded_at = F.lit(datetime.now(timezone.utc))
-    state_t = StoredTable(spark, f"{store}/state")
-    cursor_t = StoredTable(spark, f"{store}/cursor")
-    stored = cursor_t.read()
-    cursor = stored.first()["cdc_lsn"] if stored is not None else None
-    state = state_t.read()
-    if cursor is None:
-        state = normalized_changes(feed).where(F.col("cdc_lsn") == ZERO_LSN).withColumn("_ingested_at", loaded_at)
-        cursor = ZERO_LSN
-    changes = normalized_changes(feed).where(F.col("cdc_lsn") > F.lit(cursor)).withColumn("_ingested_at", loaded_at)
-    merged = changes if state is None else state.unionByName(changes)
-    state_t.write(apply_supplier_changes(merged, lineage=["_ingested_at"]))
-    new_state = state_t.read()
-    top = new_state.select(F.max("cdc_lsn")).first()[0]
-    new_cursor = max(cursor, top or cursor)
-    cursor_t.write(spark.createDataFrame([(new_cursor,)], "cdc_lsn string"))
-    return current_suppliers(new_state), new_cursor
+    state_t, loads_t = StoredTable(spark, f"{store}/state"), StoredTable(spark, f"{store}/loads")
+    loads, state = loads_t.read(), state_t.read()
+    last = loads.orderBy(F.desc("chargement")).first() if loads is not None else None
+    number, cursor = (last["chargement"] + 1, last["curseur_apres"]) if last else (1, None)
+    changes = normalized_changes(feed)
+    if cursor is not None:
+        changes = changes.where(F.col("cdc_lsn") > F.lit(cursor))
+    read, top = changes.agg(F.count(F.lit(1)), F.max("cdc_lsn")).first()
+    if read or state is None:
+        changes = changes.withColumns({"_chargement": F.lit(number), "_ingested_at": F.lit(datetime.now(timezone.utc))})
+        merged = changes if state is None else state.unionByName(changes)
+        state_t.write(apply_supplier_changes(merged, lineage=["_chargement", "_ingested_at"]))
+    current, new_cursor = current_suppliers(state_t.read()), top or cursor or ZERO_LSN
+    loads_t.append(spark.createDataFrame(
+        [(number, cursor, read, new_cursor, current.count())],
+        "chargement int, curseur_avant string, changements_lus bigint, curseur_apres string, fournisseurs bigint",
+    ))
+    return current, new_cursor

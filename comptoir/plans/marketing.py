@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from comptoir.functions.parsing import RATE
 from comptoir.functions.rules import SEND_STATUS_RULES, prefix_rules
 from comptoir.functions.text import normalize_email
 from comptoir.operators.dedup import flag_shared_key
-from comptoir.operators.export import check_acknowledged, drop_batches, segment_batches
+from comptoir.operators.export import check_acknowledged, count_contacts, drop_batches, segment_batches, send_batches
 from comptoir.operators.history import scd2_merge
 from comptoir.operators.joins import flag_known
 from comptoir.operators.loads import StoredTable, load_replace
@@ -253,6 +254,27 @@ class Marketing:
             rate("clics").alias("taux_clic"),
         )
 
+    def campaign_web_traffic(self) -> DataFrame:
+        # An event that was sent again is equal in all but its file.
+        events = self.stg_web_events.where("utm_campaign is not null").select(*WEB_FACT_COLUMNS).distinct()
+        campaigns = self.t["marketing_campagnes"].select(F.col("id").cast("bigint").alias("campagne_id"), "nom", "utm_campaign")
+        traffic = events.groupBy("utm_campaign").agg(
+            F.count(F.lit(1)).alias("evenements"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.count_distinct("contact_id").alias("contacts"),
+            F.count_if(F.col("type_evenement") == "form_submit").alias("formulaires"),
+        )
+        visitors = events.where("contact_id is not null").select("utm_campaign", "contact_id").distinct()
+        received = (
+            visitors.join(campaigns.select("campagne_id", "utm_campaign"), "utm_campaign")
+            .join(self.send_fact.select("campagne_id", "contact_id").distinct(), ["campagne_id", "contact_id"], "left_semi")
+            .groupBy("campagne_id").agg(F.count(F.lit(1)).alias("contacts_destinataires"))
+        )
+        counts = ["evenements", "sessions", "contacts", "formulaires", "contacts_destinataires"]
+        return campaigns.join(traffic, "utm_campaign", "left").join(received, "campagne_id", "left").select(
+            "campagne_id", "nom", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]
+        )
+
     def engaged_segment(self) -> DataFrame:
         s = self.send_fact.where(F.col("contact_id").isNotNull())
         per = s.groupBy("contact_id").agg(
@@ -392,6 +414,39 @@ def export_segment(segment: DataFrame, store: str, batch_size: int = SEGMENT_BAT
     return stored
 
 
+def deliver_segment(segment: DataFrame, store: str, send: Callable[[str], int] = count_contacts, batch_size: int = SEGMENT_BATCH) -> DataFrame:
+    """Send a segment body by body with ``send`` and report the delivery.
+
+    ``send`` takes a JSON body and answers the size it acknowledges; it runs
+    in the tasks.  The answers are stored once, so a body that a retried task
+    sends again counts once.  Fails when the sizes do not add up.
+    """
+    spark = segment.sparkSession
+    contacts, answers = StoredTable(spark, f"{store}/segment"), StoredTable(spark, f"{store}/answers")
+    contacts.write(segment)
+    answers.write(send_batches(segment_batches(contacts.read(), SEGMENT_NAME, "contact_id", batch_size), send))
+    size = contacts.read().count()
+    report = answers.read().agg(F.coalesce(F.sum("acquitte"), F.lit(0)).alias("taille_acquittee")).select(
+        F.lit(SEGMENT_NAME).alias("segment"),
+        F.lit(size).cast("bigint").alias("taille_segment"),
+        "taille_acquittee",
+        (F.col("taille_acquittee") == size).alias("conforme"),
+    )
+    if not report.first()["conforme"]:
+        raise ValueError(f"segment {SEGMENT_NAME}: not every contact was acknowledged")
+    return report
+
+
+def segment_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery report of the engaged contacts."""
+    return deliver_segment(_mk(spark, base).engaged_segment(), new_store(spark, "segment"))
+
+
+def campaign_web_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Web traffic that each e-mail campaign brought."""
+    return _mk(spark, base).campaign_web_traffic()
+
+
 def campaign_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Marketing funnel measures."""
     return _mk(spark, base).campaign_funnel()
@@ -432,6 +487,32 @@ def erase_subject(spark: SparkSession, contacts: DataFrame, requests: DataFrame,
     return erase_contacts(contacts, suppression)
 
 
+def run_erasures(spark: SparkSession, contacts: DataFrame, requests: DataFrame, store: str | None = None) -> DataFrame:
+    """Serve a batch of erasure requests, then load the contacts once more.
+
+    ``requests`` has a column ``email``.  Returns one row per request: the
+    contacts it erased, whether it failed by matching nobody, and how many of
+    its contacts the reload restored.  The served requests, the contacts and
+    their history stay in ``store``.
+    """
+    store = store or new_store(spark, "erasure")
+    table, history = StoredTable(spark, f"{store}/contacts"), StoredTable(spark, f"{store}/history")
+    load_contact_history(history, contacts, CONTACT_SNAPSHOT_TIME)
+    table.write(erase_subject(spark, contacts, requests, store).drop("anonymise"))
+    served = spark.read.parquet(f"{store}/suppression")
+    table.write(apply_suppression(contacts, served))
+    load_contact_history(history, contacts, CONTACT_SNAPSHOT_TIME, served)
+    named = table.read().where("email is distinct from concat('anonymise-', id, '@rgpd.local')").select("id")
+    restored = contacts.join(named, "id", "left_semi").groupBy(F.lower("email").alias("__e")).agg(F.count(F.lit(1)).alias("n"))
+    report = StoredTable(spark, f"{store}/report").read()
+    return report.join(restored, F.lower("demande") == F.col("__e"), "left").select(
+        "demande",
+        F.col("lignes_effacees").alias("contacts_effaces"),
+        F.when(F.col("echec"), "echec").otherwise("ok").alias("statut"),
+        F.coalesce("n", F.lit(0)).alias("contacts_restaures"),
+    )
+
+
 def erase_history(history: DataFrame, suppression: DataFrame) -> DataFrame:
     """Apply erasure requests to every version of the contact history."""
     keys = suppression.select(F.lower("email").alias("__req")).distinct()

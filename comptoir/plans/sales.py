@@ -16,6 +16,7 @@ from comptoir.functions.parsing import (
 )
 from comptoir.functions.rules import ORDER_STATUS_RULES, prefix_rules
 from comptoir.functions.text import match_key, nullif_empty
+from comptoir.operators.components import connected_components
 from comptoir.operators.dedup import flag_shared_key, keep_first
 from comptoir.operators.joins import flag_known, fuzzy_best_match
 from comptoir.sources.csv_files import scan_delimited
@@ -148,6 +149,26 @@ def customer_dimension_from(customers: DataFrame, discounts: DataFrame, threshol
     )
 
 
+def firms_of_codes(customers: DataFrame) -> DataFrame:
+    """The firm of every customer code: ``clicod`` and ``firme``.
+
+    Codes that share a match key and a city are one firm, and so are codes
+    tied by any chain of such pairs.  A firm is named by its smallest code.
+    Each code is tied to the smallest code of its pair, so a name that very
+    many codes share costs one link per code.
+    """
+    codes = customers.select("clicod", "clinom_normalise", "clivil").distinct()
+    least = codes.groupBy("clinom_normalise", "clivil").agg(F.min("clicod").alias("b"))
+    tied = codes.alias("c").join(
+        least.alias("l"),
+        F.col("c.clinom_normalise").eqNullSafe(F.col("l.clinom_normalise")) & F.col("c.clivil").eqNullSafe(F.col("l.clivil")),
+    )
+    roots = connected_components(tied.select(F.col("clicod").alias("a"), "b"))
+    return codes.select("clicod").distinct().join(roots, F.col("clicod") == F.col("a"), "left").select(
+        "clicod", F.coalesce("b", "clicod").alias("firme")
+    )
+
+
 def latest_order_versions(orders: DataFrame) -> DataFrame:
     """Per order number, every row carrying its greatest load time.
 
@@ -287,6 +308,18 @@ class Sales:
             F.col("rang").cast("int"), "clinom", "ca_ht", "commandes_actives"
         )
 
+    def merged_customer_sales(self) -> DataFrame:
+        firms = firms_of_codes(self.stg_customers)
+        per_code = self.sales_fact.where("statut is distinct from 'ANNULEE'").groupBy("clicod").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("montant_ht_eur").alias("ht"), F.sum("montant_net_eur").alias("net")
+        )
+        return firms.join(per_code, "clicod", "left").groupBy("firme").agg(
+            F.count(F.lit(1)).alias("nb_codes"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("nb_lignes"),
+            F.coalesce(F.sum("ht"), F.lit(0)).cast(MONEY).alias("ca_ht"),
+            F.coalesce(F.sum("net"), F.lit(0)).cast(MONEY).alias("ca_net"),
+        )
+
     def sales_kpis(self) -> DataFrame:
         f = self.sales_fact
         n = F.count(F.lit(1))
@@ -399,6 +432,11 @@ def top_customers(spark: SparkSession, base: str) -> DataFrame:
     return _sales(spark, base).top_customers()
 
 
+def merged_customer_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales of each firm over all its customer codes."""
+    return _sales(spark, base).merged_customer_sales()
+
+
 def sales_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Headline sales measures."""
     return _sales(spark, base).sales_kpis()
