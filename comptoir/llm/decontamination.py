@@ -1,42 +1,77 @@
 """Find test-set passages in training texts, also edited or paraphrased ones.
 
-Rare word runs of the test items lead to the documents that may hold them;
-a Smith-Waterman alignment of item and document then gives the score.
+A Smith-Waterman alignment of item and document gives the score.  An upper
+bound on it, from the words and word pairs that both hold, tells which of the
+alignments can be left out without losing a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.words import WordHashes, ngrams
 from comptoir.operators.loads import keep
 
-# Items that go to every task at once, and word runs of these at most.
+# Items that go to every task at once, and words of these at most.
 BLOCK_ITEMS, BLOCK_WORDS = 5_000, 1_000_000
-SIEVE_BITS = 24
-
-
-class Seeds:
-    """Word runs of test items, looked up for all runs of a text at once."""
-
-    def __init__(self, runs: np.ndarray):
-        self.runs = np.unique(runs)
-        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
-        self.sieve[self.runs >> np.uint64(64 - SIEVE_BITS)] = True
-
-    def within(self, runs: np.ndarray) -> np.ndarray:
-        """Which seeds occur among ``runs``, as places in ``self.runs``."""
-        maybe = np.unique(runs[self.sieve[runs >> np.uint64(64 - SIEVE_BITS)]])
-        if not len(maybe) or not len(self.runs):
-            return np.empty(0, np.int64)
-        place = np.minimum(np.searchsorted(self.runs, maybe), len(self.runs) - 1)
-        return place[self.runs[place] == maybe]
+LEAK = "doc_id long, item_id long, score double, last_word long"
+
+
+class Passages:
+    """Test items as word numbers; 0 stands for every word of no item."""
+
+    def __init__(self, texts: list[bytes], whole: int, threshold: float):
+        split = [x.lower().split() for x in texts]
+        self.number = {w: n for n, w in enumerate(dict.fromkeys(w for x in split for w in x), 1)}
+        self.items = [np.array([self.number[w] for w in x], np.int64) for x in split]
+        sizes = np.array([len(x) for x in split])
+        share = np.where(sizes <= whole, 1.0, threshold)
+        self.least = share * 2 * sizes
+        # Words of a text that an alignment with the least score can span.
+        self.span = int(np.ceil(sizes * (3 - 2 * share)).max())
+        self.words, self.starts = np.concatenate(self.items), np.cumsum(sizes) - sizes
+        pairs = np.r_[0, self.words[:-1]] * (len(self.number) + 1) + self.words
+        pairs[self.starts] = 0
+        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
+
+    def read(self, text: bytes) -> np.ndarray:
+        words = text.lower().split()
+        return np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
+
+    def possible(self, text: np.ndarray) -> set[int]:
+        """Items that may reach their least score somewhere in ``text``.
+
+        Of an item's words, those that the text holds earn 2 and the others
+        lose 1; two neighbours that are no pair in the text lose 1 for the gap
+        between them.  No alignment beats the best stretch by more than the
+        gap before its first word.
+        """
+        found: set[int] = set()
+        pairs = text[:-1] * (len(self.number) + 1) + text[1:]
+        place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        place[self.pairs[place] != pairs] = 0
+        for start in range(0, max(len(text) - self.span, 1), self.span):
+            end = start + 2 * self.span
+            word, pair = np.zeros(len(self.number) + 1, np.int8), np.zeros(len(self.pairs), np.int8)
+            word[text[start:end]], pair[place[start : end - 1]] = 1, 1
+            word[0] = pair[0] = 0
+            held, joined = word[self.words], pair[self.pair]
+            most = np.add.reduceat(held + joined, self.starts, dtype=np.int64) + 1
+            for i in np.flatnonzero(most >= self.least).tolist():
+                if i not in found:
+                    own = slice(self.starts[i], self.starts[i] + len(self.items[i]))
+                    gain = 3 * held[own].astype(np.int64) - 1
+                    gain[1:] -= held[own][1:] & held[own][:-1] & (1 - joined[own][1:])
+                    total = np.r_[0, np.cumsum(gain)]
+                    if (total - np.minimum.accumulate(total)).max() + 1 >= self.least[i]:
+                        found.add(i)
+        return found
 
 
 def align(item: np.ndarray, text: np.ndarray, match: int = 2, other: int = -1, gap: int = -1) -> tuple[int, int]:
@@ -57,55 +92,25 @@ def align(item: np.ndarray, text: np.ndarray, match: int = 2, other: int = -1, g
     return best, end
 
 
-def _leaks_of(texts: DataFrame, items: list[tuple[int, bytes]], width: int, threshold: float) -> DataFrame:
+def _leaks_of(texts: DataFrame, items: list[tuple[int, bytes]], whole: int, threshold: float) -> DataFrame:
     """Leaks of one block of test items, over all texts."""
-    memo = WordHashes()
-    words = [memo.of(x.lower().split()) for _, x in items]
-    runs = [np.unique(ngrams(x, min(width, max(len(x), 1)))) for x in words]
-    widths = sorted({min(width, len(x)) for x in words if len(x)})
-    seeds = Seeds(np.concatenate(runs) if runs else np.empty(0, np.uint64))
-    spark = texts.sparkSession
-    sent = spark.sparkContext.broadcast(seeds.runs)
-    found_in = lambda hashes, seeds: seeds.within(np.concatenate([ngrams(hashes, w) for w in widths]))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, seeds = WordHashes(), Seeds(sent.value)
-        total = np.zeros(len(seeds.runs), np.int64)
-        for batch in batches:
-            for text in batch.column(1):
-                total[found_in(memo.of(text.as_py().lower().split()), seeds)] += 1
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["seed", "n"])
-
-    if not widths:
-        return spark.createDataFrame([], "doc_id long, item_id long, score double, last_word long")
-    often = texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-    times = np.zeros(len(seeds.runs), np.int64)
-    times[often["seed"].to_numpy(np.int64)] = often["n"].to_numpy(np.int64)
-    # The rarer half of each item's runs leads to it, however often it leaked.
-    of_seed: dict[int, list[int]] = {}
-    for i, own in enumerate(runs):
-        place = np.searchsorted(seeds.runs, own)
-        for seed in place[times[place] <= np.median(times[place])] if len(own) else []:
-            of_seed.setdefault(int(seed), []).append(i)
-    rare = spark.sparkContext.broadcast((seeds.runs[sorted(of_seed)], [of_seed[x] for x in sorted(of_seed)], words, [i for i, _ in items]))
+    sent = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, (runs, leads_to, words, ids) = WordHashes(), rare.value
-        seeds = Seeds(runs)
+        ids, passages = [i for i, _ in sent.value], Passages([x for _, x in sent.value], whole, threshold)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                hashes = memo.of(text.as_py().lower().split())
-                for item in {i for seed in found_in(hashes, seeds) for i in leads_to[seed]}:
-                    score, end = align(words[item], hashes)
-                    if score >= threshold * 2 * len(words[item]):
-                        rows.append((doc, ids[item], score / 2 / len(words[item]), end - 1))
+                words = passages.read(text.as_py())
+                for i in passages.possible(words):
+                    score, end = align(passages.items[i], words)
+                    if score >= passages.least[i]:
+                        rows.append((doc, ids[i], score / 2 / len(passages.items[i]), end - 1))
             cols = list(zip(*rows, strict=True)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], names=["doc_id", "item_id", "score", "last_word"])
 
-    return texts.mapInArrow(search, "doc_id long, item_id long, score double, last_word long")
+    return texts.mapInArrow(search, LEAK)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 4, threshold: float = 0.5) -> DataFrame:
@@ -116,8 +121,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 4, threshold:
     ``score`` (1 for a whole copy) and ``last_word``, where in the document
     the passage ends.  An alignment earns 2 for an equal word and loses 1 for
     a changed, added or missing one; ``score`` is its share of the most that
-    the item can earn.  Items shorter than ``width`` words are looked for as a
-    whole.  Test items go to the tasks in blocks of bounded size and each
+    the item can earn, and all that reach ``threshold`` are found.  Items of up
+    to ``width`` words are looked for as a whole.  Test items go to the tasks in blocks of bounded size and each
     block meets all documents.  NULL or blank texts on either side match
     nothing; repeated rows give repeated results.
     """
@@ -125,10 +130,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 4, threshold:
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     found, block, size = [], [], 0
     for row in items.toLocalIterator():
+        if not (words := len(row["text"].split())):
+            continue
         block.append((row["item_id"], bytes(row["text"])))
-        size += len(block[-1][1].split())
+        size += words
         if len(block) == BLOCK_ITEMS or size >= BLOCK_WORDS:
             found.append(_leaks_of(texts, block, width, threshold))
             block, size = [], 0
-    found.append(_leaks_of(texts, block, width, threshold))
-    return keep(reduce(DataFrame.union, found), "leaks")
+    if block:
+        found.append(_leaks_of(texts, block, width, threshold))
+    return keep(reduce(DataFrame.union, found, texts.sparkSession.createDataFrame([], LEAK)), "leaks")

@@ -162,6 +162,22 @@ def test_leaks_whole_edited_and_none(spark):
     assert {r.doc_id: r.score for r in got}[1] == 1.0
 
 
+def test_leaks_with_dense_edits_equal_all_alignments(spark):
+    # Made-up edits: every n-th word changed, only a part kept, words put between.
+    items = [(k, " ".join(_prose(600 + k, 40))) for k in range(4)] + [(7, "ka lo mi")]
+    words = items[0][1].split()
+    texts = [[("changed" if k % n == n - 1 else w) for k, w in enumerate(words)] for n in (7, 6, 5, 4, 3, 2)]
+    texts += [words, words[:21], words[:19], [x for w in words for x in (w, "between")], ["ka", "lo", "so"], ["ka", "lo", "mi"]]
+    rows = [(k, " ".join([*_prose(k, 300 * (k % 3)), *t, *_prose(50 + k, 90)])) for k, t in enumerate(texts)]
+    number = {w: n for n, w in enumerate({w for _, t in items + rows for w in t.split()})}
+    coded = lambda t: np.array([number[w] for w in t.split()])
+    want = {(d, i): align(coded(x), coded(t))[0] / 2 / len(x.split()) for d, t in rows for i, x in items}
+    want = {k: s for k, s in want.items() if s >= (0.5 if k[1] < 7 else 1)}
+    assert {d for d, i in want if i == 0} == {0, 1, 2, 3, 4, 6, 7, 9}
+    got = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in got} == want
+
+
 def test_url_rules_and_model(spark):
     # Made-up addresses: the bad ones are long, with digits and hyphens.
     rows = [(f"https://shop{k}.org/a/{k}", 0) for k in range(60)] + [(f"http://win-4{k}-now-77.biz/{k}/{k}?a={k}&b=1", 1) for k in range(60)]
