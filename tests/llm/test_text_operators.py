@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.decontamination import align, find_leaks
 from comptoir.llm.language_model import CLASSES, score_texts, train
-from comptoir.llm.license_scan import scan_licences
+from comptoir.llm.license_scan import NOTICES, scan_licences
 from comptoir.llm.line_dedup import drop_shared_lines
 from comptoir.llm.near_dedup import near_duplicates
 from comptoir.llm.quality_classifier import grade_texts, train_grades
@@ -141,6 +141,18 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.line, r.n_lines, r.licence, r.dice) for r in got] == [(1, 1, 1, "MIT", 1.0), (1, 3, 2, "GPL-3.0", 1.0)]
 
 
+def test_licence_texts_and_notices_inside_passages(spark):
+    full = {name: text for name, text in NOTICES if len(text) > 400}
+    texts = ["Some words here. Released under the MIT License. And some more words follow in the same line."]
+    texts += ["Copyright (c) 2020 Somebody\n\n" + full[x] for x in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0", "CC-BY-4.0")]
+    texts += ["/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+              " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n */\nint main() {}"]
+    texts += ["# SPDX-License-Identifier: Apache-2.0\nimport os", "released under the rules of the house and the general public"]
+    got = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.licence) for r in sorted(got)] == list(enumerate(["MIT", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0", "CC-BY-4.0", "GPL-2.0", "Apache-2.0"]))
+    assert {r.doc_id: (r.line, r.n_lines) for r in got}[7] == (1, 4)
+
+
 def test_alignment_equals_the_plain_table():
     draw = random.Random(4)
     for _ in range(30):
