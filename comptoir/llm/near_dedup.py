@@ -55,12 +55,12 @@ def signatures(docs: DataFrame, width: int, side: int, rows: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, SIGNATURE)
 
 
-def _blocks(distinct: DataFrame, side: int) -> DataFrame:
-    """Comparison blocks ``(centre, block, doc_id)`` from shared table keys.
+def _around(distinct: DataFrame, side: int) -> DataFrame:
+    """Documents around each centre, from shared table keys.
 
     A table key's centre is the member that shares the most keys overall,
-    which for edited copies is the text they stem from.  The documents around
-    one centre form blocks of bounded size, each with the centre in it.
+    which for edited copies is the text they stem from.  Documents that share
+    a table key are so around the same centre.
     """
     tables = distinct.select(
         "doc_id", "n_shingles",
@@ -71,12 +71,49 @@ def _blocks(distinct: DataFrame, side: int) -> DataFrame:
     weight = members.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     members = members.join(weight, "doc_id")
     centres = members.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("top")).select("key", (-F.col("top.minus")).alias("centre"))
-    around = keep(members.join(centres, "key").where("doc_id <> centre").select("centre", "doc_id", "n_shingles").distinct(), "around")
-    sizes = around.groupBy("centre").agg(
+    return keep(members.join(centres, "key").where("doc_id <> centre").select("centre", "doc_id", "n_shingles").distinct(), "around")
+
+
+def _sizes(around: DataFrame) -> DataFrame:
+    """Number of comparison blocks for the documents around each centre."""
+    return around.groupBy("centre").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / F.greatest(F.lit(BLOCK_RUNS), 4 * F.max("n_shingles")))).alias("blocks")
     )
-    spread = around.join(sizes, "centre").select("centre", F.expr("pmod(xxhash64(doc_id, centre), blocks)").alias("block"), "doc_id")
-    return spread.union(sizes.select("centre", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.col("centre").alias("doc_id")))
+
+
+def _spread(around: DataFrame, sizes: DataFrame) -> DataFrame:
+    return around.join(sizes, "centre").select("centre", F.expr("pmod(xxhash64(doc_id, centre), blocks)").alias("block"), "doc_id")
+
+
+def _each(sizes: DataFrame, name: str) -> DataFrame:
+    return sizes.select("centre", F.explode(F.expr("sequence(0L, blocks - 1)")).alias(name))
+
+
+def _blocks(around: DataFrame) -> DataFrame:
+    """Blocks ``(centre, block, doc_id)`` of bounded size, each with its centre."""
+    sizes = _sizes(around)
+    return _spread(around, sizes).union(_each(sizes, "block").select("centre", "block", F.col("centre").alias("doc_id")))
+
+
+def _unmet(around: DataFrame, roots: DataFrame) -> DataFrame | None:
+    """Further blocks for pairs that were in different blocks of one centre.
+
+    Documents that are linked already need not meet.  So the largest linked
+    set around a centre is left as it is, and every other document there
+    meets all blocks.
+    """
+    sizes = keep(_sizes(around).where("blocks > 1"), "large-centres")
+    if sizes.isEmpty():
+        return None
+    linked = around.join(sizes.select("centre"), "centre").join(roots.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+    linked = keep(linked.select("centre", "doc_id", "n_shingles", F.coalesce("b", "doc_id").alias("root")), "linked")
+    largest = linked.groupBy("centre", "root").agg(F.count("*").alias("n")).groupBy("centre").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+    apart = keep(linked.join(largest, "centre").where("root <> largest").select("centre", "doc_id", "n_shingles"), "apart")
+    parts = _sizes(apart)
+    both = F.expr("shiftleft(block, 32) + part").alias("block")
+    met = _spread(linked, sizes).join(_each(parts, "part"), "centre").select("centre", both, "doc_id")
+    meeting = _spread(apart, parts).withColumnRenamed("block", "part").join(_each(sizes, "block"), "centre").select("centre", both, "doc_id")
+    return met.union(meeting).distinct()
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -141,19 +178,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, side: in
     a ``doc_id`` are one document.  An empty table gives an empty result.
 
     With the default keys a pair at similarity 0.85 is missed as a candidate
-    about once in 4,000 times, and rarer above.  A group too large for one
-    comparison block can also lose a document whose only links lead to edited
-    copies in other blocks.
+    about once in 4,000 times, and rarer above.  All candidates are compared
+    but those that other links tie together already.
     """
     signed = keep(signatures(docs, width, side, rows), "signatures")
     classes = keep(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")),
         "classes",
     )
-    blocks = _blocks(classes, side)
+    around = _around(classes, side)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).where("text is not null")
     # Blocks grow with the documents, so the texts are merged in at any size.
-    roots = connected_components(_confirm(texts.join(blocks.hint("merge"), "doc_id"), width, percent))
+    links = lambda blocks: _confirm(texts.join(blocks.hint("merge"), "doc_id"), width, percent)
+    roots = connected_components(links(_blocks(around)))
+    if (unmet := _unmet(around, roots)) is not None:
+        roots = connected_components(roots.select("a", "b").union(links(unmet)))
     found = classes.join(roots, classes["doc_id"] == roots["a"], "left").select("n_shingles", "set_a", "set_b", F.coalesce("b", "doc_id").alias("component_id"))
     return signed.join(found, ["n_shingles", "set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

@@ -64,6 +64,18 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_near_copies_in_a_large_group_find_each_other(spark):
+    # Made-up edits: 500 pairs around one text, at 0.84 to it and 0.86 to each other.
+    base = _prose(77, 600)
+    rows = [(0, " ".join(base))]
+    for k in range(500):
+        places = random.Random(k).sample(range(5, 595, 5), 25)
+        for d, changed in ((2 * k + 1, places[:17]), (2 * k + 2, places[:10] + places[17:])):
+            rows.append((d, " ".join(f"pair{k}" if i in changed else w for i, w in enumerate(base))))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - 1 if d and d % 2 == 0 else d for d, _ in rows}
+
+
 def test_shared_lines(docs):
     key = lambda line: line.strip(" \t\x0b\f\r").lower()
     texts = [(r[0], r[1] or "") for r in _rows()]
