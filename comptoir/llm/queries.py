@@ -17,8 +17,10 @@ from comptoir.llm.near_dedup import near_duplicates
 from comptoir.llm.quality_classifier import grade_texts, train_grades
 from comptoir.llm.quality_rules import judge_quality
 from comptoir.llm.sharding import shard_rows
+from comptoir.llm.source_audit import audit_sources
 from comptoir.llm.source_mixing import mix_sources
 from comptoir.llm.url_filter import judge_urls
+from comptoir.llm.whitening import whitened_rows
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -103,3 +105,15 @@ def licence_notices(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited."""
     return find_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return audit_sources(_table(spark, base, "documents"), min_docs=3, top=200)
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """First eight whitened components of every embedding."""
+    out = whitened_rows(_table(spark, base, "embeddings"), "embedding", top=8)
+    # A deviation that 64 bits cannot hold is NULL.
+    return out.select("vec_id", "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", "explained", "identity_error")
