@@ -16,6 +16,7 @@ from comptoir.llm.line_dedup import drop_shared_lines
 from comptoir.llm.near_dedup import near_duplicates
 from comptoir.llm.quality_classifier import grade_texts, train_grades
 from comptoir.llm.quality_rules import judge_quality
+from comptoir.llm.repeated_text import drop_repeated_text
 from comptoir.llm.sharding import shard_rows
 from comptoir.llm.source_audit import audit_sources
 from comptoir.llm.source_mixing import mix_sources
@@ -117,3 +118,10 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     out = whitened_rows(_table(spark, base, "embeddings"), "embedding", top=8)
     # A deviation that 64 bits cannot hold is NULL.
     return out.select("vec_id", "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def repeated_text_removal(spark: SparkSession, base: str) -> DataFrame:
+    """Byte counts and a digest of each text without strings seen earlier."""
+    out = drop_repeated_text(_table(spark, base, "documents"), length=100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
