@@ -188,7 +188,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, side: in
     )
     around = _around(classes, side)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).where("text is not null")
-    # Blocks grow with the documents, so the texts are merged in at any size.
+    # Only texts that have a candidate are compared.  They are cut out once for
+    # both rounds, and merged in at any size since they grow with the documents.
+    compared = around.select("doc_id").union(around.select("centre")).distinct()
+    texts = keep(texts.join(compared.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
     links = lambda blocks: _confirm(texts.join(blocks.hint("merge"), "doc_id"), width, percent)
     roots = connected_components(links(_blocks(around)))
     if (unmet := _unmet(around, roots)) is not None:
