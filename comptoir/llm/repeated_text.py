@@ -99,7 +99,16 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
             nth -= np.maximum.accumulate(np.where(other_gram, nth, 0))
             known = np.where(~other_piece, COPY, np.where(nth >= 2, EDGE, NEW))
             # A repeated row is the same place again.
-            columns = [c[other_place] for c in (gram, piece, doc, tie, start, strings, lead, known)]
+            once = lambda which: [c[other_place & which] for c in (gram, piece, doc, tie, start, strings, lead, known)]
+            open_, sure = once(known != COPY), once(known == COPY)
+            # Of copies only the bytes they cover matter, so neighbours are joined.
+            order = np.lexsort((sure[4], sure[3], sure[2]))
+            doc, tie, start, strings = (c[order] for c in sure[2:6])
+            if len(order):
+                begins = np.flatnonzero(differs(doc, tie, start - np.cumsum(strings) + strings))
+                none = np.zeros(len(begins), np.int64)
+                sure = [none, none, doc[begins], tie[begins], start[begins], np.add.reduceat(strings, begins), none, none + COPY]
+            columns = [np.concatenate(pair) for pair in zip(open_, sure, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True)],
                 names=["gram", "piece", "id", "tie", "start", "strings", "lead", "known"],
@@ -165,25 +174,26 @@ def _sort_edges(edges: DataFrame, length: int) -> DataFrame:
                     size += len(row["bytes"])
         yield done()
 
-    blocks = edges.groupBy("gram").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
-    dealt = edges.join(blocks, "gram", "left").na.fill(1, ["blocks"]).withColumn("block", F.expr("pmod(xxhash64(id, tie, start), blocks)"))
-    dealt = dealt.repartition("gram", "block").sortWithinPartitions("gram", "block", "id", "tie", "start")
+    dealt = edges.repartition("gram", "block").sortWithinPartitions("gram", "block", "id", "tie", "start")
     return dealt.select("gram", "block", "blocks", "id", "tie", "start", "strings", "lead", "bytes").mapInArrow(run, "id long, tie int, start long, end long, a long, b long")
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Ranges of bytes ``(id, tie, start, end)`` that occur earlier as well."""
     # Rows that are decided in their batch are spread over all tasks.
-    pieces = _cut(texts, length).withColumn("deal", F.expr(f"if(known = {NEW}, gram, xxhash64(id, start, gram))"))
+    pieces = _cut(texts, length).withColumn("deal", F.expr(f"if(known = {NEW}, gram, id)"))
     same, around = Window.partitionBy("deal", "piece", "known").orderBy("id", "tie", "start"), Window.partitionBy("deal")
     judged = pieces.withColumn("nth", F.rank().over(same)).withColumn("several", F.min("piece").over(around) != F.max("piece").over(around))
     copy = (F.col("known") == COPY) | (F.col("nth") > 1)
     judged = judged.withColumn("copy", copy).where(F.col("copy") | (F.col("known") == EDGE) | F.col("several"))
     judged = keep(judged.select("gram", "id", "tie", "start", "strings", "lead", "copy"), "repeated-pieces")
     copies = judged.where("copy").select("id", "tie", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
+    edges = judged.where("not copy")
+    blocks = edges.groupBy("gram").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    edges = edges.join(blocks, "gram", "left").na.fill(1, ["blocks"]).withColumn("block", F.expr("pmod(xxhash64(id, tie, start), blocks)"))
     # Pieces grow with the documents, so they are merged with the texts at any size.
-    edges = texts.join(judged.where("not copy").hint("merge"), ["id", "tie"]).withColumn("bytes", F.expr(f"substring(text, int(start) + 1, strings + {length - 1})"))
-    sorted_ = keep(_sort_edges(edges.select("gram", "id", "tie", "start", "strings", "lead", "bytes"), length), "repeated-strings")
+    edges = texts.join(edges.hint("merge"), ["id", "tie"]).withColumn("bytes", F.expr(f"substring(text, int(start) + 1, strings + {length - 1})"))
+    sorted_ = keep(_sort_edges(edges, length), "repeated-strings")
     merged = Window.partitionBy("a", "b").orderBy("id", "tie", "start")
     late = sorted_.where("a is not null").withColumn("nth", F.rank().over(merged)).where("nth > 1")
     return copies.union(sorted_.where("a is null").select("id", "tie", "start", "end")).union(late.select("id", "tie", "start", "end"))
