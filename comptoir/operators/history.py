@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.operators.commits import TableSet
+from comptoir.operators.loads import keep
+
 
 def _same(checks: Sequence[str], prefix: str) -> Column:
     cond = None
@@ -79,6 +82,52 @@ def scd2_merge(
     return closed.unionByName(added)
 
 
+class StoredHistory:
+    """A type-2 history in two tables: closed versions and open ones.
+
+    Closed versions are only ever added to, so no load can lose what its
+    source no longer holds.  The open table has one row per key.  Both change
+    in one commit, together with the position up to which runs were applied.
+    """
+
+    def __init__(self, tables: TableSet, key: str, checks: Sequence[str], valid_from: str = "valid_from", valid_to: str = "valid_to"):
+        self.tables, self.key, self.checks = tables, key, list(checks)
+        self.valid_from, self.valid_to = valid_from, valid_to
+
+    @property
+    def position(self) -> str | None:
+        """The last run applied, or None."""
+        return self.tables.note("position")
+
+    def read(self) -> DataFrame | None:
+        """All versions, or None before the first load."""
+        closed, open_ = self.tables.read("closed"), self.tables.read("open")
+        return open_ if closed is None else closed.unionByName(open_)
+
+    def apply(self, observations: DataFrame, run: str, order: str, position: str | None) -> None:
+        """Apply runs that follow those applied before, any number at once.
+
+        ``observations`` has one row per key and run in which the key was
+        present: the checked values, the time or place ``run`` from which they
+        hold, and ``order``, by which runs follow each other.  Unchanged and
+        missing keys keep their open version.
+        """
+        later = observations.select(self.key, *self.checks, run, F.struct(F.lit(1).alias("later"), F.col(order).alias("run")).alias("__order"))
+        open_ = self.tables.read("open")
+        if open_ is not None:
+            first = F.struct(F.lit(0).alias("later"), F.lit(None).cast(observations.schema[order].dataType).alias("run"))
+            known = open_.join(later.select(self.key).distinct(), self.key, "left_semi")
+            later = later.unionByName(known.select(self.key, *self.checks, F.col(self.valid_from).alias(run), first.alias("__order")))
+        found = keep(versions_from_observations(later, self.key, run, self.checks, self.valid_from, self.valid_to, "__order"), "versions")
+        new = found if open_ is None else found.join(open_.select(self.key, self.valid_from), [self.key, self.valid_from], "left_anti")
+        with self.tables.load() as load:
+            load.note("position", position)
+            if open_ is None or not new.isEmpty():
+                current = found.where(F.col(self.valid_to).isNull())
+                load.add("closed", found.where(F.col(self.valid_to).isNotNull()))
+                load.replace("open", current if open_ is None else open_.join(current.select(self.key), self.key, "left_anti").unionByName(current))
+
+
 def run_time_type(df: DataFrame, run_time: Column) -> str:
     """The SQL type name of ``run_time`` evaluated against ``df``."""
     return df.select(run_time.alias("__t")).schema["__t"].dataType.simpleString()

@@ -1,24 +1,15 @@
-"""Loads into stored tables: replace, append once, change feeds, cursors.
-
-Parquet has no in-place update, so a stored table is a folder of versions:
-a whole table goes to a new ``v<n>`` sub-folder, rows added to it go to a new
-``a<n>`` one, and each is committed by Spark's ``_SUCCESS`` marker.  Readers
-take the newest whole version with what was added since, so a reader never
-sees a half-written table and a failed write leaves the previous state in
-force.  Old versions are left in place for time travel.
-"""
+"""Loads into stored tables: replace, append once, change feeds, cursors."""
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from comptoir.functions.text import file_name
+from comptoir.operators.commits import StoredTable
 from comptoir.session import new_store
 
 
@@ -33,62 +24,6 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class StoredTable:
-    """A versioned Parquet table under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def folders(self) -> list[str]:
-        """Committed folders in the order they were written."""
-        p, fs = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name[0] in "va" and name[1:].isdigit():
-                if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(name)
-        return sorted(out, key=lambda name: int(name[1:]))
-
-    def exists(self) -> bool:
-        return bool(self.folders())
-
-    def read(self) -> DataFrame | None:
-        """The newest state of the table, or None for a table never written."""
-        names = self.folders()
-        if not names:
-            return None
-        whole = max((i for i, name in enumerate(names) if name[0] == "v"), default=0)
-        return self.spark.read.parquet(*[f"{self.path}/{name}" for name in names[whole:]])
-
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
-        df = self.read()
-        return df if df is not None else self.spark.createDataFrame([], schema)
-
-    def write(self, df: DataFrame) -> str:
-        """Write ``df`` as the whole table and return its folder."""
-        return self._put(df, "v")
-
-    def append(self, df: DataFrame) -> str:
-        """Add the rows of ``df``; files written before stay as they are."""
-        return self._put(df, "a")
-
-    def _put(self, df: DataFrame, kind: str) -> str:
-        names = self.folders()
-        n = max(int(names[-1][1:]) + 1 if names else 1, time.time_ns() // 1000)
-        target = f"{self.path}/{kind}{n}"
-        df.write.mode("errorifexists").parquet(target)
-        return target
-
-
 def land_raw(df: DataFrame, source_file: Column | str, ingested_at: Column | str) -> DataFrame:
     """Raw landing shape: every column as text (NULL kept), plus lineage.
 
@@ -110,8 +45,8 @@ def load_replace(table: StoredTable, df: DataFrame) -> int:
     """
     if df.isEmpty():
         return 0
-    folder = table.write(df)
-    return table.spark.read.parquet(folder).count()
+    table.write(df)
+    return table.read().count()
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.parsing import MONEY
+from comptoir.operators.commits import TableSet
 from comptoir.operators.governance import access_audit as audit_access
 from comptoir.operators.governance import published_extract
 from comptoir.operators.loads import StoredTable, contract_differences
 from comptoir.operators.quality import duplicate_values, freshness, null_counts, ratio_pct, unaccepted_values
 from comptoir.plans.finance import LEDGER_FACT_CONTRACT, Finance, load_ledger_fact, load_supplier_history
-from comptoir.plans.marketing import CONTACT_SNAPSHOT_TIME, SEND_FACT_CONTRACT, Marketing, load_contact_history
-from comptoir.plans.sales import SALES_FACT_CONTRACT, Sales, customer_versions, load_sales_fact, month_of
+from comptoir.plans.marketing import CONTACT_SNAPSHOT_TIME, SEND_FACT_CONTRACT, Marketing, apply_suppression, load_contact_history, suppression_list
+from comptoir.plans.sales import SALES_FACT_CONTRACT, Sales, load_customer_history, load_sales_fact, month_of
 from comptoir.plans.stock import Stock
 from comptoir.plans.support import Support
 from comptoir.session import new_store
@@ -349,18 +350,18 @@ class Warehouse:
         """
         stored = {}
         for name in MARTS:
-            table = StoredTable(self.t.spark, f"{store}/{name}")
+            path = f"{store}/{name}"
             if name == "sales_fact":
-                stored[name] = load_sales_fact(table, self.sales.stg_orders, self.sales.customer_dimension)
+                stored[name] = load_sales_fact(TableSet(self.t.spark, path), self.sales.stg_orders, self.sales.customer_dimension)
             elif name == "ledger_fact":
-                stored[name] = load_ledger_fact(self.t.spark, table, self.finance.stg_ledger)
+                stored[name] = load_ledger_fact(self.t.spark, StoredTable(self.t.spark, path), self.finance.stg_ledger)
             else:
+                table = StoredTable(self.t.spark, path)
                 table.write(self.mart(name))
                 stored[name] = table.read()
-                owner, attribute = self._place(name)
-                if not callable(getattr(owner, attribute)):
-                    setattr(owner, attribute, stored[name])
-        self.sales.sales_fact, self.finance.stg_ledger = stored["sales_fact"], stored["ledger_fact"]
+            owner, attribute = self._place(name)
+            if not callable(getattr(type(owner), attribute, None)):
+                setattr(owner, attribute, stored[name])
         return stored
 
     def failed_checks(self) -> DataFrame:
@@ -478,15 +479,20 @@ def ticket_order_link(spark: SparkSession, base: str) -> DataFrame:
 def refresh_warehouse(warehouse: Warehouse, store: str, run_time: str = CONTACT_SNAPSHOT_TIME) -> DataFrame:
     """Bring the stored warehouse under ``store`` up to date.
 
-    Histories come first, then every mart, then the data tests on what was
+    People erased by ``erase_subject`` with this store are erased from the
+    contacts first, for every model that reads them.
+    Histories come next, then every mart, then the data tests on what was
     stored; ``store``/failed_tests lists the tests that failed.  Returns the
     size of each mart.
     """
     tables = warehouse.t
     spark = tables.spark
-    StoredTable(spark, f"{store}/customer_history").write(customer_versions(tables["ventes_clients"]))
-    load_supplier_history(StoredTable(spark, f"{store}/supplier_history"), tables["fournisseurs_cdc"])
-    load_contact_history(StoredTable(spark, f"{store}/contact_history"), tables["marketing_contacts"], run_time)
+    load_customer_history(TableSet(spark, f"{store}/customer_history"), tables["ventes_clients"])
+    load_supplier_history(TableSet(spark, f"{store}/supplier_history"), tables["fournisseurs_cdc"])
+    erased = suppression_list(spark, store)
+    if erased is not None:
+        tables.put("marketing_contacts", apply_suppression(tables["marketing_contacts"], erased))
+    load_contact_history(StoredTable(spark, f"{store}/contact_history"), tables["marketing_contacts"], run_time, erased)
     marts = warehouse.store_marts(store)
     StoredTable(spark, f"{store}/failed_tests").write(warehouse.failed_checks())
     sizes = [df.agg(F.count(F.lit(1)).alias("lignes")).select(F.lit(name).alias("mart"), "lignes") for name, df in marts.items()]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.parsing import (
@@ -17,7 +17,9 @@ from comptoir.functions.parsing import (
     parse_rate,
 )
 from comptoir.functions.text import match_key, normalize_bank_label, nullif_empty, strip_whitespace
+from comptoir.operators.commits import TableSet
 from comptoir.operators.dedup import keep_first
+from comptoir.operators.history import StoredHistory, versions_from_observations
 from comptoir.operators.joins import flag_known, nearest_match
 from comptoir.operators.loads import (
     StoredTable,
@@ -111,39 +113,38 @@ def changes_since(feed: DataFrame, cursor: str = ZERO_LSN) -> DataFrame:
     )
 
 
-def supplier_versions(feed: DataFrame) -> DataFrame:
-    """Type-2 history over a change feed, versioned on the supplier values.
+def supplier_observations(changes: DataFrame) -> DataFrame:
+    """Per supplier and position, the values of its winning change there.
 
-    The state after each position is observed per key: the key's winning
-    change at that position (a deleted key is not observed and stays open).
-    A version starts when a key first appears or a checked value changes,
-    and ends where the next version starts.
+    A deleted supplier is not observed, so its last version stays open.
     """
-    ch = normalized_changes(feed)
-    per_pos = ch.groupBy("FournisseurID", "cdc_lsn").agg(
+    per_pos = changes.groupBy("FournisseurID", "cdc_lsn").agg(
         F.max_by(F.struct("cdc_operation", *SUPPLIER_VALUES), F.col("cdc_seqval")).alias("w")
-    ).where(F.col("w.cdc_operation").isin(2, 4)).select("FournisseurID", "cdc_lsn", "w.*")
-    w = Window.partitionBy("FournisseurID").orderBy("cdc_lsn")
-    prev = F.lag(F.struct(*SUPPLIER_VALUES)).over(w)
-    same = None
-    for c in SUPPLIER_VALUES:
-        part = F.col(c).eqNullSafe(F.col(f"__prev.{c}"))
-        same = part if same is None else same & part
-    starts = per_pos.withColumn("__prev", prev).where(F.col("__prev").isNull() | ~same)
-    return starts.select(
-        "FournisseurID",
-        *SUPPLIER_VALUES,
-        F.col("cdc_lsn").alias("valid_from_lsn"),
-        F.lead("cdc_lsn").over(w).alias("valid_to_lsn"),
-    )
+    ).where(F.col("w.cdc_operation").isin(2, 4))
+    return per_pos.select("FournisseurID", "cdc_lsn", *[f"w.{c}" for c in SUPPLIER_VALUES])
 
 
-def load_supplier_history(table: StoredTable, feed: DataFrame) -> DataFrame:
-    """Bring the stored supplier history up to date; a rerun writes nothing."""
-    found, stored = supplier_versions(feed), table.read()
-    if stored is None or not found.exceptAll(stored).isEmpty():
-        table.write(found)
-    return table.read()
+def supplier_versions(feed: DataFrame) -> DataFrame:
+    """Type-2 history over a whole change feed, versioned on the supplier values."""
+    seen = supplier_observations(normalized_changes(feed))
+    return versions_from_observations(seen, "FournisseurID", "cdc_lsn", SUPPLIER_VALUES, "valid_from_lsn", "valid_to_lsn")
+
+
+def load_supplier_history(tables: TableSet, feed: DataFrame) -> DataFrame:
+    """Add the versions of changes after the stored position to the history.
+
+    The feed may hold everything or only what is new: stored versions stay,
+    and a rerun writes nothing.
+    """
+    history = StoredHistory(tables, "FournisseurID", SUPPLIER_VALUES, "valid_from_lsn", "valid_to_lsn")
+    position = history.position
+    changes = normalized_changes(feed)
+    if position is not None:
+        changes = changes.where(F.col("cdc_lsn") > position)
+    last = changes.agg(F.max("cdc_lsn")).first()[0]
+    if last is not None or position is None:
+        history.apply(supplier_observations(changes), "cdc_lsn", "cdc_lsn", last or position)
+    return history.read()
 
 
 def stage_suppliers(current: DataFrame) -> DataFrame:
@@ -419,8 +420,8 @@ def stg_suppliers(spark: SparkSession, base: str) -> DataFrame:
 
 def supplier_history(spark: SparkSession, base: str) -> DataFrame:
     """Type-2 supplier history over the change feed, stored and read back."""
-    table = StoredTable(spark, new_store(spark, "supplier_history"))
-    return load_supplier_history(table, Tables(spark, base)["fournisseurs_cdc"])
+    tables = TableSet(spark, new_store(spark, "supplier_history"))
+    return load_supplier_history(tables, Tables(spark, base)["fournisseurs_cdc"])
 
 
 def stg_ledger(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.parsing import RATE
 from comptoir.functions.rules import SEND_STATUS_RULES, prefix_rules
 from comptoir.functions.text import normalize_email
+from comptoir.operators.commits import TableSet
 from comptoir.operators.dedup import flag_shared_key
 from comptoir.operators.export import check_acknowledged, count_contacts, drop_batches, segment_batches, send_batches
 from comptoir.operators.history import scd2_merge
@@ -179,6 +180,11 @@ def erasure_counts(contacts: DataFrame, requests: DataFrame, request_col: str =
     )
 
 
+def suppression_list(spark: SparkSession, store: str) -> DataFrame | None:
+    """Erasure requests served so far from ``store``, or None."""
+    return TableSet(spark, f"{store}/suppression").read("requests")
+
+
 def apply_suppression(contacts: DataFrame, suppression: DataFrame) -> DataFrame:
     """Re-apply stored erasure requests to a fresh load of contacts."""
     return erase_contacts(contacts, suppression).drop("anonymise")
@@ -342,6 +348,23 @@ def load_contact_history(table: StoredTable, contacts: DataFrame, run_time: str,
     return table.read()
 
 
+def append_later_events(tables: TableSet, events: DataFrame) -> DataFrame:
+    """Append events strictly later than the stored maximum time.
+
+    Files of ``events`` apply in (arrival, path) order.  Events at or before
+    the maximum go to the table ``late``, so they are reported rather than
+    silently lost.  Both tables change together: a load that stops half-way
+    leaves both as they were.  Returns the fact.
+    """
+    current = tables.read("fact")
+    floor = None if current is None else current.select(F.max("horodatage")).scalar()
+    kept, late = split_late_events(events, floor)
+    with tables.load() as load:
+        load.add("fact", kept.select(*WEB_FACT_COLUMNS))
+        load.add("late", late.select(*WEB_FACT_COLUMNS, "_source_file"))
+    return tables.read("fact")
+
+
 def _mk(spark: SparkSession, base: str) -> Marketing:
     return Marketing(Tables(spark, base))
 
@@ -363,10 +386,7 @@ def stg_web_events(spark: SparkSession, base: str) -> DataFrame:
 
 def web_events_fact(spark: SparkSession, base: str) -> DataFrame:
     """Append-only web events fact with the late-event rule, stored and read back."""
-    store = new_store(spark, "web_events_fact")
-    return append_later_events(
-        StoredTable(spark, f"{store}/fact"), StoredTable(spark, f"{store}/late"), _mk(spark, base).stg_web_events
-    )
+    return append_later_events(TableSet(spark, new_store(spark, "web_events_fact")), _mk(spark, base).stg_web_events)
 
 
 def vendor_campaign_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -469,15 +489,16 @@ def erase_subject(spark: SparkSession, contacts: DataFrame, requests: DataFrame,
     The requests are added to the suppression list in ``store`` (a fresh
     folder when not given), and the whole list is applied, so a reload of the
     source cannot bring an erased person back.  A contact history in
-    ``store``/history is erased too.  ``store``/report tells how many rows
+    ``store``/contact_history is erased too.  ``store``/report tells how many rows
     each request of this run erased and marks those that matched nothing;
     requests that match nobody at all are an error.
     """
     store = store or new_store(spark, "erasure")
     requests = requests.select("email").where("email is not null")
-    requests.write.mode("append").parquet(f"{store}/suppression")
-    suppression = spark.read.parquet(f"{store}/suppression")
-    history = StoredTable(spark, f"{store}/history")
+    with TableSet(spark, f"{store}/suppression").load() as load:
+        load.add("requests", requests)
+    suppression = suppression_list(spark, store)
+    history = StoredTable(spark, f"{store}/contact_history")
     if history.exists():
         history.write(erase_history(history.read(), suppression))
     report = StoredTable(spark, f"{store}/report")
@@ -496,10 +517,10 @@ def run_erasures(spark: SparkSession, contacts: DataFrame, requests: DataFrame,
     their history stay in ``store``.
     """
     store = store or new_store(spark, "erasure")
-    table, history = StoredTable(spark, f"{store}/contacts"), StoredTable(spark, f"{store}/history")
+    table, history = StoredTable(spark, f"{store}/contacts"), StoredTable(spark, f"{store}/contact_history")
     load_contact_history(history, contacts, CONTACT_SNAPSHOT_TIME)
     table.write(erase_subject(spark, contacts, requests, store).drop("anonymise"))
-    served = spark.read.parquet(f"{store}/suppression")
+    served = suppression_list(spark, store)
     table.write(apply_suppression(contacts, served))
     load_contact_history(history, contacts, CONTACT_SNAPSHOT_TIME, served)
     named = table.read().where("email is distinct from concat('anonymise-', id, '@rgpd.local')").select("id")
@@ -570,19 +591,3 @@ SELECT 'contacts_engages_non_desabonnes' AS segment, contact_id FROM send_fact
 WHERE contact_id IS NOT NULL
 GROUP BY contact_id
 HAVING bool_or(statut = 'CLIQUE') AND NOT bool_or(statut = 'DESABONNE')"""
-
-
-def append_later_events(table: StoredTable, late_table: StoredTable, events: DataFrame) -> DataFrame:
-    """Append events strictly later than the stored maximum time.
-
-    Files of ``events`` apply in (arrival, path) order.  Events at or
-    before the maximum are not appended; they are added to ``late_table``
-    so they are reported rather than silently lost.  Files of earlier loads
-    stay as they are.  Returns the fact.
-    """
-    current = table.read()
-    floor = None if current is None else current.select(F.max("horodatage")).scalar()
-    kept, late = split_late_events(events, floor)
-    table.append(kept.select(*WEB_FACT_COLUMNS))
-    late_table.append(late.select(*WEB_FACT_COLUMNS, "_source_file"))
-    return table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.parsing import (
@@ -16,9 +16,13 @@ from comptoir.functions.parsing import (
 )
 from comptoir.functions.rules import ORDER_STATUS_RULES, prefix_rules
 from comptoir.functions.text import match_key, nullif_empty
+from comptoir.operators.commits import TableSet
 from comptoir.operators.components import connected_components
 from comptoir.operators.dedup import flag_shared_key, keep_first
+from comptoir.operators.history import StoredHistory
 from comptoir.operators.joins import flag_known, fuzzy_best_match
+from comptoir.operators.loads import cursor_value, enforce_contract, keep, refuse_schema_change
+from comptoir.session import new_store
 from comptoir.sources.csv_files import scan_delimited
 from comptoir.sources.fixed_width import ORDER_LINE_SPEC, scan_fixed_width
 from comptoir.sources.landed import keep_latest_file
@@ -462,26 +466,39 @@ def revenue_year_to_date(spark: SparkSession, base: str) -> DataFrame:
 CUSTOMER_CHECKS = ["clinom", "clivil", "clicp"]
 
 
-def load_sales_fact(table, staged_orders: DataFrame, dimension: DataFrame) -> DataFrame:
+def order_month(date: Column) -> Column:
+    """Part of the stored sales fact that holds an order of this date."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+
+
+def load_sales_fact(tables: TableSet, staged_orders: DataFrame, dimension: DataFrame) -> DataFrame:
     """Bring the stored sales fact up to date from staged order lines.
 
     Only rows loaded strictly after the stored maximum ``_ingested_at``
-    (1900-01-01 for an empty table) are taken, checked against the declared
-    contract and added to the table; files of earlier loads stay as they are.
-    Returns the fact: per order number the rows of its newest load.
+    (1900-01-01 for an empty table) are taken and checked against the declared
+    contract.  They replace the stored rows of their order numbers.  The fact
+    is stored by order month; only months that lose or gain rows are written.
     """
-    from comptoir.operators.loads import cursor_value, enforce_contract, refuse_schema_change
-
-    current = table.read()
+    current = tables.read("sales_fact")
     if current is not None:
         refuse_schema_change(current, "sales_fact", SALES_FACT_CONTRACT)
     cursor = cursor_value(current, "_ingested_at", "1900-01-01 00:00:00")
     new = staged_orders.where(F.col("_ingested_at") > cursor.cast("timestamp"))
-    new_fact = sales_fact_from(latest_order_versions(new.drop("date_format_derive")), dimension)
-    enforce_contract(new_fact, "sales_fact", SALES_FACT_CONTRACT)
-    # In date order within each file, so readers skip the parts of other dates.
-    table.append(new_fact.sortWithinPartitions("date_commande"))
-    return latest_order_versions(table.read())
+    new = sales_fact_from(latest_order_versions(new.drop("date_format_derive")), dimension)
+    enforce_contract(new, "sales_fact", SALES_FACT_CONTRACT)
+    new, month = keep(new, "new-sales"), order_month(F.col("date_commande"))
+    with tables.load() as load:
+        if current is None:
+            load.replace("sales_fact", new, month)
+        elif not new.isEmpty():
+            numbers = new.select(F.col("cmdnum").alias("__n")).distinct()
+            again = F.col("cmdnum").eqNullSafe(F.col("__n"))
+            # One value a month, however large the fact is.
+            touched = new.select(month.alias("m")).union(current.join(numbers, again, "left_semi").select(month.alias("m"))).distinct()
+            months = [r["m"] for r in touched.collect()]
+            others = tables.read("sales_fact", parts=months).join(numbers, again, "left_anti")
+            load.replace("sales_fact", others.unionByName(new), month, months)
+    return tables.read("sales_fact")
 
 
 def customer_observations(raw: DataFrame) -> DataFrame:
@@ -505,55 +522,44 @@ def customer_versions(raw: DataFrame) -> DataFrame:
     return versions_from_observations(obs, "clicod", "run_time", CUSTOMER_CHECKS, order="_source_file")
 
 
-def load_customer_history(table, export_rows: DataFrame) -> DataFrame:
-    """Apply one more full export to the stored customer history."""
-    from comptoir.operators.history import scd2_merge
+def load_customer_history(tables: TableSet, exports: DataFrame) -> DataFrame:
+    """Add the versions of further full exports to the stored customer history.
 
-    obs = customer_observations(export_rows)
-    run_time = export_rows.select(F.min("_ingested_at")).scalar()
-    new = scd2_merge(table.read(), obs.drop("_source_file", "run_time"), "clicod", CUSTOMER_CHECKS, run_time)
-    table.write(new)
-    return table.read()
+    Exports before the last one applied are left out, so the source may still
+    hold them or not; the last one may come again.  Stored versions stay.
+    """
+    history = StoredHistory(tables, "clicod", CUSTOMER_CHECKS)
+    position = history.position
+    if position is not None:
+        exports = exports.where(F.col("_source_file") >= position)
+    last = exports.agg(F.max("_source_file")).first()[0]
+    if last is not None or position is None:
+        history.apply(customer_observations(exports), "run_time", "_source_file", last)
+    return history.read()
 
 
 def sales_fact(spark: SparkSession, base: str) -> DataFrame:
     """Incremental sales fact loaded once into a fresh store."""
-    from comptoir.operators.loads import StoredTable
-    from comptoir.session import new_store
-
     s = _sales(spark, base)
-    table = StoredTable(spark, new_store(spark, "sales_fact"))
-    return load_sales_fact(table, s.stg_orders, s.customer_dimension)
+    return load_sales_fact(TableSet(spark, new_store(spark, "sales_fact")), s.stg_orders, s.customer_dimension)
 
 
 def customer_history(spark: SparkSession, base: str) -> DataFrame:
     """Type-2 customer history over the exports, stored and read back."""
-    from comptoir.operators.loads import StoredTable
-    from comptoir.session import new_store
-
-    table = StoredTable(spark, new_store(spark, "customer_history"))
-    table.write(customer_versions(Tables(spark, base)["ventes_clients"]))
-    return table.read()
+    return load_customer_history(TableSet(spark, new_store(spark, "customer_history")), Tables(spark, base)["ventes_clients"])
 
 
 def customer_history_rerun(spark: SparkSession, base: str) -> DataFrame:
-    """Customer history stored export by export, the latest one loaded twice.
+    """Customer history after the latest export was loaded a second time.
 
     The second load comes a day later and meets the stored history, so it
     must leave every version as it is.
     """
-    from comptoir.operators.loads import StoredTable
-    from comptoir.session import new_store
-
     exports = Tables(spark, base)["ventes_clients"]
-    table = StoredTable(spark, new_store(spark, "customer_history"))
-    names = [r[0] for r in exports.select("_source_file").distinct().orderBy("_source_file").toLocalIterator()]
-    for name in names:
-        load_customer_history(table, exports.where(F.col("_source_file") == name))
-    if not names:
-        return customer_versions(exports)
-    again = exports.where(F.col("_source_file") == names[-1])
-    return load_customer_history(table, again.withColumn("_ingested_at", F.col("_ingested_at") + F.expr("INTERVAL 1 DAY")))
+    tables = TableSet(spark, new_store(spark, "customer_history"))
+    load_customer_history(tables, exports)
+    latest = keep_latest_file(exports)
+    return load_customer_history(tables, latest.withColumn("_ingested_at", F.col("_ingested_at") + F.expr("INTERVAL 1 DAY")))
 
 
 def discount_workbooks(spark: SparkSession, base: str) -> DataFrame:
@@ -603,7 +609,7 @@ def run_daily_order_load(spark: SparkSession, base: str, store: str) -> tuple[Da
         raw = raw.unionByName(landed.select(*raw.columns))
     require_rows(raw, "raw order table")
     orders = stage_orders(raw, s.stg_customers)
-    fact = load_sales_fact(StoredTable(spark, f"{store}/sales_fact"), orders, s.customer_dimension)
+    fact = load_sales_fact(TableSet(spark, f"{store}/sales_fact"), orders, s.customer_dimension)
     from comptoir.plans.analysis import Warehouse
 
     gate = Warehouse(t).readiness_gate().where(F.col("domaine") == "tous").first()

@@ -52,13 +52,18 @@ def fetch_status(pages: DataFrame) -> DataFrame:
 
 
 def assemble_fetches(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of complete fetches, and the status of every fetch, from files."""
+    return assemble_pages(parse_pages(files))
+
+
+def assemble_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of complete fetches, and the status of every fetch.
 
     Returns ``(rows, status)``; ``rows`` holds one row per result of the
     pages up to the stop page of each complete fetch, with ``lot``,
     ``page`` and the fetch's arrival ``recu_le``.
     """
-    status, uniq = fetch_status(parse_pages(files))
+    status, uniq = fetch_status(pages)
     ok = status.where("complet").select("lot", "derniere_page", F.col("recu_le").alias("__fetch_at"))
     kept = uniq.join(ok, "lot").where(F.col("page") <= F.col("derniere_page"))
     rows = kept.select("lot", "page", F.col("__fetch_at").alias("recu_le"), F.explode("resultats").alias("r")).select(

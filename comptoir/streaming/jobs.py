@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.operators.loads import StoredTable
+from comptoir.functions.parsing import RATE
+from comptoir.operators.commits import TableSet
+from comptoir.operators.loads import keep
 from comptoir.plans.finance import (
     apply_supplier_changes,
     current_suppliers,
@@ -14,7 +16,7 @@ from comptoir.plans.finance import (
 )
 from comptoir.plans.marketing import WEB_FACT_COLUMNS, split_late_events, stage_web_events
 from comptoir.session import new_store
-from comptoir.sources.api_pages import STATS_PAGE_SCHEMA
+from comptoir.sources.api_pages import assemble_pages, parse_pages
 from comptoir.sources.invoices import scan_invoice_text, scan_invoice_xml
 from comptoir.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
 
@@ -30,18 +32,29 @@ def ingest_invoices(spark: SparkSession, landing: str, glob: str, store: str, ma
     """Land invoice files of both channels as they arrive; returns the table.
 
     Each micro-batch parses its XML and text files and appends the typed
-    invoices; the checkpoint records the processed input files.
+    invoices.  The files landed are listed in the same commit, so a file that
+    is delivered again, in whatever input file, adds no row.
     """
-    out = f"{store}/invoices"
+    tables = TableSet(spark, store)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        xml = scan_invoice_xml(batch.where(F.col("flux") == "facturx"))
-        txt = scan_invoice_text(batch.where(F.col("flux") == "factures_scan"))
-        write_batch(stage_invoices(xml, txt), out, batch_id)
+        if batch_id <= tables.note("batch", -1):
+            return
+        new = batch.dropDuplicates(["path"])
+        if (landed := tables.read("files")) is not None:
+            new = new.join(landed.select("path"), "path", "left_anti")
+        new = keep(new, "invoice-files")
+        xml = scan_invoice_xml(new.where(F.col("flux") == "facturx"))
+        txt = scan_invoice_text(new.where(F.col("flux") == "factures_scan"))
+        with tables.load() as load:
+            load.note("batch", batch_id)
+            if not new.isEmpty():
+                load.add("invoices", stage_invoices(xml, txt))
+                load.add("files", new.select("path", "recu_le"))
 
     stream = table_stream(spark, landing, glob, max_files).where(F.col("flux").isin("facturx", "factures_scan"))
     run_until_caught_up(stream, process, f"{store}/_checkpoint")
-    return read_batches(spark, out, _invoice_schema(spark))
+    return tables.read("invoices", _invoice_schema(spark))
 
 
 def _invoice_schema(spark: SparkSession):
@@ -51,28 +64,33 @@ def _invoice_schema(spark: SparkSession):
 
 # ---- change feed --------------------------------------------------------------
 
-def apply_change_stream(spark: SparkSession, landing: str, glob: str, store: str, max_files: int | None = None) -> DataFrame:
+def apply_change_stream(spark: SparkSession, landing: str, glob: str, store: str, max_files: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep the current supplier table up to date from the change feed.
 
     The state table holds the winning change per supplier, delete markers
     and positions included, so replayed or re-delivered older changes never
-    overwrite newer ones.  After each batch the highest position applied is
-    stored as the cursor.
+    overwrite newer ones.  It is stored in ``buckets`` of suppliers, and a
+    batch writes only those it has changes for, together with its position.
     """
-    state = StoredTable(spark, f"{store}/state")
-    cursor = StoredTable(spark, f"{store}/cursor")
+    tables = TableSet(spark, store)
+    bucket = F.expr(f"cast(pmod(xxhash64(FournisseurID), {buckets}) as string)")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.note("batch", -1):
+            return
         changes = normalized_changes(batch)
-        old = state.read()
-        merged = changes if old is None else old.unionByName(changes)
-        new_state = apply_supplier_changes(merged)
-        state.write(new_state)
-        stored = state.read()
-        cursor.write(stored.agg(F.max("cdc_lsn").alias("cdc_lsn"), F.lit(batch_id).alias("batch_id")))
+        touched = [r["b"] for r in changes.select(bucket.alias("b")).distinct().collect()]
+        old = tables.read("state", parts=touched)
+        top = changes.agg(F.max("cdc_lsn")).first()[0]
+        with tables.load() as load:
+            load.note("batch", batch_id)
+            load.note("cdc_lsn", max(filter(None, (top, tables.note("cdc_lsn"))), default=None))
+            if touched:
+                load.replace("state", apply_supplier_changes(changes if old is None else old.unionByName(changes)), bucket, touched)
 
     run_until_caught_up(table_stream(spark, landing, glob, max_files), process, f"{store}/_checkpoint")
-    return current_suppliers(state.read())
+    empty = apply_supplier_changes(normalized_changes(spark.read.option("pathGlobFilter", glob).parquet(landing))).schema
+    return current_suppliers(tables.read("state", empty))
 
 
 # ---- web events ----------------------------------------------------------------
@@ -121,59 +139,49 @@ def _web_schema(spark: SparkSession, contacts: DataFrame):
 STATS_COLUMNS = ["campagne_id", "nom", "envoyes", "ouverts", "clics", "desabonnements", "taux_ouverture", "taux_clic"]
 
 
-def latest_stats_per_campaign(pages: DataFrame) -> DataFrame:
+def latest_stats_per_campaign(rows: DataFrame) -> DataFrame:
     """Per campaign, its row in the complete fetch of latest arrival."""
-    from comptoir.functions.parsing import RATE
-    from comptoir.sources.api_pages import assemble_fetches
-
-    rows, _ = assemble_fetches(pages)
-    typed = rows.select(
-        "lot",
-        "recu_le",
-        "campagne_id",
-        "nom",
-        "envoyes",
-        "ouverts",
-        "clics",
-        "desabonnements",
-        F.col("taux_ouverture").try_cast(RATE).alias("taux_ouverture"),
-        F.col("taux_clic").try_cast(RATE).alias("taux_clic"),
-    )
-    best = typed.groupBy("campagne_id").agg(
-        F.max_by(F.struct(*STATS_COLUMNS), F.struct("recu_le", "lot")).alias("w")
-    )
-    return best.select("w.*")
+    best = F.max_by(F.struct("lot", "recu_le", *STATS_COLUMNS), F.struct("recu_le", "lot"))
+    return rows.groupBy("campagne_id").agg(best.alias("w")).select("w.*")
 
 
 def refresh_stats(spark: SparkSession, landing: str, glob: str, store: str, max_files: int | None = None) -> DataFrame:
     """Replace stored campaign statistics whenever a fetch completes.
 
-    Landed pages accumulate; after each batch the statistics are recomputed
-    from complete fetches only and written as a new version, so an
-    incomplete fetch changes nothing and an empty fetch never empties them.
+    A page is parsed once, on arrival.  Pages of fetches that still lack some
+    wait in the table ``waiting``; a complete fetch is listed in ``complete``
+    and changes the statistics of its campaigns, unless newer ones are stored.
+    So an incomplete or empty fetch changes nothing.
     """
-    pages_path = f"{store}/pages"
-    stats = StoredTable(spark, f"{store}/stats")
-    page_schema = "path string, flux string, recu_le timestamp, taille bigint, contenu binary"
+    tables = TableSet(spark, store)
+
+    def typed(rows: DataFrame) -> DataFrame:
+        rates = {c: F.col(c).try_cast(RATE) for c in ("taux_ouverture", "taux_clic")}
+        return rows.withColumns(rates).select("lot", "recu_le", *STATS_COLUMNS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("flux") == "stats_saas").select("path", "flux", "recu_le", "taille", "contenu"), pages_path, batch_id)
-        pages = read_batches(spark, pages_path, page_schema)
-        fresh = latest_stats_per_campaign(pages)
-        current = stats.read()
-        if current is not None:
-            keep = current.join(fresh.select("campagne_id"), "campagne_id", "left_anti")
-            fresh = keep.unionByName(fresh)
-        if not fresh.isEmpty():
-            stats.write(fresh)
+        if batch_id <= tables.note("batch", -1):
+            return
+        pages = parse_pages(batch)
+        if (waiting := tables.read("waiting")) is not None:
+            pages = pages.unionByName(waiting)
+        if (complete := tables.read("complete")) is not None:
+            pages = pages.join(complete, "lot", "left_anti")
+        pages = keep(pages, "stats-pages")
+        rows, status = assemble_pages(pages)
+        done = status.where("complet").select("lot")
+        fresh, stored = typed(rows), tables.read("stats")
+        with tables.load() as load:
+            load.note("batch", batch_id)
+            load.replace("waiting", pages.join(done, "lot", "left_anti"))
+            if not done.isEmpty():
+                load.add("complete", done)
+                load.replace("stats", latest_stats_per_campaign(fresh if stored is None else fresh.unionByName(stored)))
 
     stream = table_stream(spark, landing, glob, max_files).where(F.col("flux") == "stats_saas")
     run_until_caught_up(stream, process, f"{store}/_checkpoint")
-    out = stats.read()
-    if out is None:
-        empty = spark.createDataFrame([], page_schema)
-        return latest_stats_per_campaign(empty)
-    return out
+    files = spark.createDataFrame([], "path string, flux string, recu_le timestamp, taille bigint, contenu binary")
+    return tables.read("stats", typed(assemble_pages(parse_pages(files))[0]).schema).select(*STATS_COLUMNS)
 
 
 # ---- registered queries ---------------------------------------------------------------

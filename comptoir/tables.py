@@ -28,6 +28,10 @@ class Tables:
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
+    def put(self, name: str, rows: DataFrame) -> None:
+        """Let every model read ``rows`` in place of a raw table."""
+        self._frames[name] = rows
+
     def landed(self, flux: str) -> DataFrame:
         """Landed files of one feed; the filter reaches the Parquet scan."""
         from pyspark.sql import functions as F

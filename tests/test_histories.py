@@ -1,7 +1,12 @@
 """Histories and order-file landing on real data against plain-Python replays."""
 
-from comptoir.plans.finance import supplier_versions
-from comptoir.plans.sales import customer_versions, scan_fixed_width, ORDER_LINE_SPEC
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from comptoir.operators.commits import TableSet
+from comptoir.plans.finance import load_supplier_history, supplier_versions
+from comptoir.plans.sales import customer_versions, load_customer_history, scan_fixed_width, ORDER_LINE_SPEC
 from comptoir.tables import Tables
 from tests.compare import normalized
 
@@ -93,3 +98,27 @@ def test_customer_history_is_unchanged_by_a_second_load(spark, data_dir):
         base = f"{data_dir}/{scale}"
         rows = lambda df: sorted(map(repr, df.collect()))
         assert rows(customer_history_rerun(spark, base)) == rows(customer_history(spark, base)), scale
+
+
+def test_supplier_history_keeps_what_the_feed_no_longer_holds(spark, data_dir, scratch):
+    for scale in ("sf0.001", "odd"):
+        feed = Tables(spark, f"{data_dir}/{scale}")["fournisseurs_cdc"]
+        places = sorted(r[0] for r in feed.select(F.lower("cdc_lsn")).distinct().collect())
+        tables = TableSet(spark, f"{scratch}/{scale}")
+        # Every load sees only the changes since the one before.
+        for low, high in zip([""] + places[: -1 : len(places) // 3], places[: -1 : len(places) // 3] + places[-1:], strict=True):
+            got = load_supplier_history(tables, feed.where((F.lower("cdc_lsn") > low) & (F.lower("cdc_lsn") <= high)))
+        assert normalized(map(tuple, got.collect())) == normalized(map(tuple, supplier_versions(feed).collect())), scale
+        assert tables.read("open").groupBy("FournisseurID").count().where("count > 1").isEmpty()
+
+
+def test_customer_history_keeps_exports_that_are_gone(spark, scratch):
+    # Customers made up for the test; the second export lacks customer B.
+    export = lambda name, day, *rows: spark.createDataFrame([(*r, name, dt.datetime(2026, 3, day)) for r in rows], "CLICOD string, CLINOM string, CLIVIL string, CLICP string, _source_file string, _ingested_at timestamp")
+    tables = TableSet(spark, scratch)
+    load_customer_history(tables, export("E1", 1, ("a", "Ann", "Lyon", "1"), ("b", "Bob", None, "2")))
+    load_customer_history(tables, export("E2", 2, ("a", "Ann", "Nice", "1"), ("c", "Cy", "Lille", "3")))
+    got = load_customer_history(tables, export("E2", 3, ("a", "Ann", "Nice", "1"), ("c", "Cy", "Lille", "3")))
+    day = lambda n: dt.datetime(2026, 3, n)
+    assert {(r.clicod, r.clivil, r.valid_from, r.valid_to) for r in got.collect()} == {
+        ("A", "Lyon", day(1), day(2)), ("A", "Nice", day(2), None), ("B", None, day(1), None), ("C", "Lille", day(2), None)}

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from comptoir.operators.commits import TableSet
 from comptoir.operators.history import scd2_merge
 from comptoir.operators.loads import Manifest, StoredTable, append_once, load_replace
 from comptoir.plans.finance import apply_supplier_changes, current_suppliers, normalized_changes
@@ -115,16 +117,51 @@ def test_sales_fact_one_file_per_run_equals_all_at_once(spark, data_dir, scratch
     s = Sales(Tables(spark, f"{data_dir}/sf0.001"))
     orders = s.stg_orders.cache()
     files = sorted(r[0] for r in orders.select("_ingested_at").distinct().collect())
-    table = StoredTable(spark, f"{scratch}/fact")
+    table = TableSet(spark, f"{scratch}/fact")
     for cut in files[:: max(1, len(files) // 6)] + [files[-1]]:
-        before = table.folders()
         fact = load_sales_fact(table, orders.where(F.col("_ingested_at") <= F.lit(cut)), s.customer_dimension)
-        assert table.folders()[:-1] == before
     incremental = sorted(map(tuple, fact.collect()), key=repr)
     full = sorted(map(tuple, s.sales_fact.collect()), key=repr)
     assert incremental == full
+    before = table.commits()
     again = load_sales_fact(table, orders, s.customer_dimension)
     assert sorted(map(tuple, again.collect()), key=repr) == full
+    assert table.commits() == before
+
+
+def test_sales_fact_replaces_orders_in_their_months_only(spark, scratch):
+    # Order lines made up for the test: order 2 moves from January to March.
+    line = lambda number, day, load: ("C1", number, dt.date(2026, *day), "A1", 1, None, None, "VALIDEE", f"f{load}", dt.datetime(2026, 6, load), True, True)
+    schema = "clicod string, cmdnum string, date_commande date, artcod string, qte_commandee int, prix_unitaire_eur decimal(18,2), montant_ht_eur decimal(18,2), statut string, _source_file string, _ingested_at timestamp, client_connu boolean, date_format_derive boolean"
+    dimension = spark.createDataFrame([("C1", None)], "clicod string, remise_pct decimal(9,4)")
+    table = TableSet(spark, f"{scratch}/fact")
+    load = lambda *lines: load_sales_fact(table, spark.createDataFrame(list(lines), schema), dimension)
+    load(line("1", (1, 5), 1), line("2", (1, 6), 1), line("3", (2, 7), 1), line(None, (2, 8), 1))
+    before = table.record()["tables"]["sales_fact"]["parts"]
+    got = load(line("2", (3, 6), 2), line("4", (3, 6), 2))
+    after = table.record()["tables"]["sales_fact"]["parts"]
+    assert {(r.cmdnum, r.date_commande.month) for r in got.collect()} == {("1", 1), ("2", 3), ("3", 2), (None, 2), ("4", 3)}
+    assert after["2026-02"] == before["2026-02"] and after["2026-01"] != before["2026-01"]
+    assert [r.cmdnum for r in table.read("sales_fact", parts=["2026-01"]).collect()] == ["1"]
+
+
+def test_a_load_that_stops_half_way_changes_no_table(spark, scratch):
+    tables = TableSet(spark, scratch)
+    with tables.load() as load:
+        load.add("a", spark.range(3))
+        load.replace("b", spark.range(5))
+    with pytest.raises(ZeroDivisionError), tables.load() as load:
+        load.add("a", spark.range(4))
+        load.replace("b", spark.range(1 // 0))
+    assert (tables.read("a").count(), tables.read("b").count(), tables.commits()) == (3, 5, [0])
+
+
+def test_many_small_loads_leave_few_folders(spark, scratch):
+    table = StoredTable(spark, scratch)
+    for k in range(70):
+        table.append(spark.range(k, k + 1))
+    assert sorted(r[0] for r in table.read().collect()) == list(range(70))
+    assert len(table.folders()) <= 14
 
 
 def test_supplier_feed_load_resumes_from_cursor(spark, data_dir, scratch):
@@ -151,16 +188,16 @@ def test_web_events_two_loads_equal_one(spark, data_dir, scratch):
     events = m.stg_web_events.cache()
     times = sorted(r[0] for r in events.select("recu_le").distinct().collect())
     cut = times[len(times) // 2]
-    fact = StoredTable(spark, f"{scratch}/fact")
-    late = StoredTable(spark, f"{scratch}/late")
-    append_later_events(fact, late, events.where(F.col("recu_le") <= cut))
-    got = append_later_events(fact, late, events.where(F.col("recu_le") > cut))
+    tables = TableSet(spark, scratch)
+    append_later_events(tables, events.where(F.col("recu_le") <= cut))
+    got = append_later_events(tables, events.where(F.col("recu_le") > cut))
+    assert got.count() + tables.read("late").count() == events.count()
     once = m.web_events_fact().select(*WEB_FACT_COLUMNS)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
 
 
 def test_erasure_counts_suppression_and_history(spark, scratch):
-    from comptoir.plans.marketing import apply_suppression, erase_history, erase_subject, erasure_counts
+    from comptoir.plans.marketing import apply_suppression, erase_history, erase_subject, erasure_counts, suppression_list
 
     # Contacts and requests made up for the test.
     contacts = spark.createDataFrame(
@@ -171,7 +208,7 @@ def test_erasure_counts_suppression_and_history(spark, scratch):
     counts = {r.demande: (r.lignes_effacees, r.echec) for r in erasure_counts(contacts, requests).collect()}
     assert counts == {"ann@x.test": (1, False), "nobody@x.test": (0, True)}
     erase_subject(spark, contacts, requests, store=scratch)
-    reloaded = apply_suppression(contacts, spark.read.parquet(f"{scratch}/suppression"))
+    reloaded = apply_suppression(contacts, suppression_list(spark, scratch))
     assert {r.id: r.nom for r in reloaded.collect()} == {1: "ANONYMISE", 2: "Ray"}
     history = spark.createDataFrame(
         [(1, "ann@x.test", "Ann", "Lee", dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)),

@@ -9,11 +9,12 @@ from decimal import Decimal as D
 
 import pytest
 
+from comptoir.operators.commits import TableSet
 from comptoir.operators.loads import StoredTable, enforce_contract, land_raw, refuse_schema_change, require_rows
 from comptoir.operators.quality import duplicate_values, freshness
 from comptoir.plans.analysis import Warehouse
-from comptoir.plans.finance import LEDGER_FACT_CONTRACT, Finance, land_bank_rows, load_ledger_fact, load_supplier_history
-from comptoir.plans.marketing import Marketing, erase_subject, export_segment, load_contact_history, load_vendor_stats
+from comptoir.plans.finance import LEDGER_FACT_CONTRACT, Finance, land_bank_rows, load_ledger_fact, load_supplier_history, supplier_versions
+from comptoir.plans.marketing import Marketing, erase_subject, export_segment, load_contact_history, load_vendor_stats, suppression_list
 from comptoir.plans.sales import Sales, land_order_files, run_daily_order_load
 from comptoir.sources.calendar import calendar_dimension
 from comptoir.sources.csv_files import scan_delimited
@@ -237,7 +238,7 @@ def test_segment_is_sent_whole(spark, scratch):
 
 def test_erased_people_stay_erased(spark, scratch):
     contacts = table(spark, "id bigint, email string, prenom string, nom string, date_creation date", "(1, 'Ann@x.test', 'Ann', 'Lee', NULL)", "(2, 'bo@x.test', 'Bo', 'Ray', NULL)")
-    history = StoredTable(spark, f"{scratch}/history")
+    history = StoredTable(spark, f"{scratch}/contact_history")
     load_contact_history(history, contacts, "2026-01-01 00:00:00")
     request = lambda *mails: spark.createDataFrame([(m,) for m in mails], "email string")
     erase_subject(spark, contacts, request("ann@x.test", "no@x.test"), store=scratch)
@@ -246,7 +247,7 @@ def test_erased_people_stay_erased(spark, scratch):
     names = lambda df: {(r.id, r.nom) for r in df.collect()}
     assert names(history.read()) == {(1, "ANONYMISE"), (2, "Ray")}
     # The source still holds the person and is loaded again.
-    again = load_contact_history(history, contacts, "2026-02-01 00:00:00", spark.read.parquet(f"{scratch}/suppression"))
+    again = load_contact_history(history, contacts, "2026-02-01 00:00:00", suppression_list(spark, scratch))
     assert names(again) == {(1, "ANONYMISE"), (2, "Ray")} and again.count() == 2
     with pytest.raises(ValueError, match="no contact matches"):
         erase_subject(spark, contacts, request("no@x.test"), store=scratch)
@@ -254,9 +255,10 @@ def test_erased_people_stay_erased(spark, scratch):
 
 def test_supplier_history_rerun_writes_nothing(spark, data_dir, scratch):
     feed = Tables(spark, f"{data_dir}/sf0.001")["fournisseurs_cdc"]
-    stored = StoredTable(spark, f"{scratch}/history")
+    stored = TableSet(spark, f"{scratch}/history")
     snapshot = load_supplier_history(stored, feed.where("cdc_lsn = '00000000000000000000'")).count()
     whole = found(load_supplier_history(stored, feed))
-    folders = stored.folders()
-    assert found(load_supplier_history(stored, feed)) == whole and stored.folders() == folders
+    commits = stored.commits()
+    assert found(load_supplier_history(stored, feed)) == whole and stored.commits() == commits
+    assert whole == found(supplier_versions(feed))
     assert 0 < snapshot < len(whole)

@@ -69,6 +69,17 @@ def test_invoice_stream_equals_batch(spark, data_dir, scratch):
     assert normalized(map(tuple, got.collect())) == normalized(map(tuple, expected.collect()))
 
 
+def test_invoice_files_delivered_again_add_no_row(spark, data_dir, scratch):
+    files = Tables(spark, f"{data_dir}/sf0.001")["fichiers_entrants"].where("flux in ('facturx', 'factures_scan')")
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    files.coalesce(1).write.parquet(landing)
+    run = lambda: normalized(map(tuple, ingest_invoices(spark, landing, "part-*.parquet", store).collect()))
+    once = run()
+    # The same files come in two further parts, with one file twice in a part.
+    files.union(files.limit(1)).repartition(2).write.mode("append").parquet(landing)
+    assert run() == once and once
+
+
 def test_change_stream_equals_batch_with_replay(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     feed = t["fournisseurs_cdc"]

@@ -68,7 +68,7 @@ def test_erasures_hold_after_a_reload(spark, scratch):
     requests = spark.createDataFrame([("ann@x.test",), ("bob@x.test",)], "email string")
     report = {tuple(r) for r in run_erasures(spark, contacts, requests, scratch).collect()}
     assert report == {("ann@x.test", 2, "ok", 0), ("bob@x.test", 0, "echec", 0)}
-    history = StoredTable(spark, f"{scratch}/history").read()
+    history = StoredTable(spark, f"{scratch}/contact_history").read()
     assert history.count() == 4
     assert {r.id for r in history.where("nom = 'ANONYMISE'").collect()} == {1, 2}
 
@@ -133,3 +133,14 @@ def test_refreshing_again_changes_nothing(spark, small, scratch):
     direct = {name: df.count() for name, df in Warehouse(small).governed_marts().items()}
     assert sizes[0] == sizes[1] == direct
     assert StoredTable(spark, f"{scratch}/failed_tests").exists()
+
+
+def test_erased_people_stay_erased_after_a_refresh(spark, small, scratch):
+    refresh_warehouse(Warehouse(small), scratch)
+    someone = small["marketing_contacts"].where("email is not null").orderBy("id").first()
+    erase_subject(spark, small["marketing_contacts"], spark.createDataFrame([(someone.email.upper(),)], "email string"), store=scratch)
+    again = Warehouse(Tables(spark, small.base))
+    refresh_warehouse(again, scratch, "2026-10-01 00:00:00")
+    same = F.lower(F.trim("email")) == someone.email.strip().lower()
+    assert StoredTable(spark, f"{scratch}/contact_history").read().where(same).isEmpty()
+    assert StoredTable(spark, f"{scratch}/stg_contacts").read().where(F.col("email_normalise") == someone.email.strip().lower()).isEmpty()
