@@ -24,6 +24,12 @@ def trigrams(c: Column) -> Column:
     return F.coalesce(F.array_distinct(F.flatten(windows)), F.array().cast("array<string>"))
 
 
+def trigram_codes(c: Column) -> Column:
+    """The trigrams of a string as numbers, 21 bits a character."""
+    code = lambda g: sum((F.ascii(F.substring(g, k, 1)).cast("long") * (1 << 21 * (3 - k)) for k in (2, 3)), F.ascii(g).cast("long") * (1 << 42))
+    return F.transform(trigrams(c), code)
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Shared trigrams over trigrams in the union; 0 when either set is empty.
 

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.similarity import trigrams
+from comptoir.functions.similarity import trigram_codes
+
+# Rarest trigrams of a name that are looked up for a first score.
+FIRST = 4
 
 
 def flag_known(
@@ -54,12 +57,12 @@ def fuzzy_best_match(
     candidate.  Ties go to the lowest candidate name, then the lowest
     ``candidate_tiebreak`` values.
 
-    Only distinct names are compared, and few of their pairs.  A name first
-    meets the candidates that share its rarest trigram, which gives a score
-    to beat.  A candidate that reaches this score shares at least that part of
-    the name's trigrams, so it also shows up among the rarest ones that remain
-    when that part less one is left out.  Only these are looked up, and the
-    trigrams of common endings hardly ever are; the result is exact.
+    Only distinct names are compared.  Trigrams are put in one order, rarest
+    first.  The candidates that share one of a name's ``FIRST`` rarest
+    trigrams give a score to beat.  To reach it, a pair must have sizes that
+    are close enough, and its first common trigram must come so early in both
+    names that enough of them can follow.  A pair is scored at that trigram
+    only, so once at most; the result is exact.
     """
     cand = candidates.where(F.col(candidate_name).isNotNull())
     best_row = F.min_by(
@@ -67,36 +70,42 @@ def fuzzy_best_match(
         F.struct(*[F.col(c) for c in candidate_tiebreak]),
     )
     cand = cand.groupBy(F.col(candidate_name).alias("__r")).agg(best_row.alias("__p"))
-    index = cand.select("__r", trigrams(F.col("__r")).alias("__rt")).select("__r", "__rt", F.explode("__rt").alias("__g"))
-    held = index.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"))
-
+    grams = cand.select("__r", F.explode(trigram_codes(F.col("__r"))).alias("__g"))
+    held = grams.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"))
     names = left.select(F.col(left_name).alias("__l")).where(F.col("__l").isNotNull()).distinct()
-    grams = names.select("__l", F.explode(trigrams(F.col("__l"))).alias("__g")).join(held, "__g", "left")
-    # Rarest first; trigrams that no candidate has come before all others.
-    ranked = grams.groupBy("__l").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("__n", F.lit(0)).alias("n"), F.col("__g").alias("g")))).alias("__s"))
-    ranked = ranked.select("__l", F.col("__s.g").alias("__lt"), F.expr("size(filter(__s, x -> x.n = 0))").alias("__none"))
-
-    shared = F.size(F.array_intersect("__lt", "__rt"))
-    pair_score = shared / (F.size("__lt") + F.size("__rt") - shared)
-    first = ranked.withColumn("__g", F.get("__lt", F.col("__none"))).join(index, "__g")
+
+    def in_order(rows: DataFrame, name: str, codes: str) -> DataFrame:
+        # Trigrams that no candidate has come first of all.
+        rare = F.sort_array(F.collect_list(F.struct(F.coalesce("__n", F.lit(0)).alias("n"), F.col("__g").alias("g"))))
+        return rows.join(held, "__g", "left").groupBy(name).agg(rare.alias("__s")).select(name, F.col("__s.g").alias(codes), F.expr("size(filter(__s, x -> x.n = 0))").alias("__none"))
+
+    ranked = in_order(names.select("__l", F.explode(trigram_codes(F.col("__l"))).alias("__g")), "__l", "__lt")
+    index = in_order(grams, "__r", "__rt").select("__r", "__rt", F.posexplode("__rt").alias("__rp", "__g"))
+    a, b, shared = F.size("__lt"), F.size("__rt"), F.size(F.array_intersect("__lt", "__rt"))
+    pair_score = shared / (a + b - shared)
+    first = ranked.select("__l", "__lt", F.explode(F.slice("__lt", F.col("__none") + 1, F.lit(FIRST))).alias("__g")).join(index, "__g")
     to_beat = first.groupBy("__l").agg(F.max(pair_score).alias("__floor"))
-    # The small term keeps rounding from cutting one trigram too many.
-    looked_up = F.size("__lt") - F.ceil(F.col("__floor") * F.size("__lt") - 1e-9) + 1
-    probes = ranked.join(to_beat, "__l").select("__l", "__lt", F.explode(F.slice("__lt", F.lit(1), looked_up.cast("int"))).alias("__g"))
-    scored = probes.join(index, "__g").select("__l", "__r", pair_score.alias("__score"))
+    # A score s needs s / (1 + s) of both sizes in common; the small term
+    # keeps rounding from asking for one trigram too many.
+    needed = F.ceil(F.col("__floor") / (1 + F.col("__floor")) * (a + b) - 1e-9)
+    probes = ranked.join(to_beat, "__l").select("__l", "__lt", "__floor", F.posexplode("__lt").alias("__lp", "__g"))
+    probes = probes.where(F.col("__lp") <= a - F.ceil(F.col("__floor") * a - 1e-9))
+    can_reach = F.least(a - F.col("__lp"), b - F.col("__rp")) >= needed
+    earlier = F.arrays_overlap(F.slice("__lt", F.lit(1), F.col("__lp")), F.slice("__rt", F.lit(1), F.col("__rp")))
+    scored = probes.join(index, "__g").where(can_reach).where(~earlier).select("__l", "__r", pair_score.alias("__score"))
     best = scored.groupBy("__l").agg(
         F.min_by(F.struct("__score", "__r"), F.struct(-F.col("__score"), F.col("__r"))).alias("__b")
     )
 
     # Names sharing no trigram with any candidate score 0 against all of
     # them; the tie-break then picks the lowest candidate name.
-    n_cand = cand.select(F.count(F.lit(1))).scalar()
     lowest = cand.select(F.min("__r")).scalar()
     result = names.join(best, "__l", "left").select(
         F.col("__l").alias(left_name),
-        F.when(n_cand > 0, F.coalesce(F.col("__b.__score"), F.lit(0.0))).alias(score),
-        F.when(n_cand > 0, F.coalesce(F.col("__b.__r"), lowest)).alias("__r"),
+        F.coalesce("__b.__r", lowest).alias("__r"),
+        F.coalesce("__b.__score", F.lit(0.0)).alias("__score"),
     )
+    result = result.withColumn(score, F.when(F.col("__r").isNotNull(), F.col("__score")))
     return result.join(cand, "__r", "left").select(
         left_name, score, *[F.col(f"__p.{c}").alias(c) for c in payload]
     )
