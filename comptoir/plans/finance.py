@@ -376,6 +376,31 @@ class Finance:
             "nb_ecritures",
         )
 
+    def invoice_completeness(self) -> DataFrame:
+        """Per supplier, invoices missing from the ledger and entries without invoice.
+
+        Invoices and entries of one amount settle each other, so only their
+        numbers per supplier and amount are compared.
+        """
+        versions = self.supplier_history()
+        siren = normalize_company_id(F.col("SIREN"))
+        owner = versions.where(company_id_valid(siren)).groupBy(siren.alias("siren_normalise")).agg(F.min("FournisseurID").alias("fournisseur_id"))
+        one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        items = self.stg_invoices.join(owner, "siren_normalise").select("fournisseur_id", "montant_ttc_eur", one.alias("f"), none.alias("e"))
+        items = items.union(self.stg_ledger.select("fournisseur_id", "montant_ttc_eur", none, one))
+        per = items.groupBy("fournisseur_id", "montant_ttc_eur").agg(F.sum("f").alias("f"), F.sum("e").alias("e"))
+        readable = F.col("montant_ttc_eur").isNotNull()
+        open_f, open_e = (F.when(readable, F.greatest(F.col(a) - F.col(b), none)) for a, b in (("f", "e"), ("e", "f")))
+        found = per.groupBy("fournisseur_id").agg(
+            F.sum("f").alias("factures"), F.sum("e").alias("ecritures"),
+            F.sum(open_f).alias("factures_ouvertes"), F.sum(open_f * F.col("montant_ttc_eur")).alias("montant_factures_ouvertes"),
+            F.sum(open_e).alias("ecritures_ouvertes"), F.sum(open_e * F.col("montant_ttc_eur")).alias("montant_ecritures_ouvertes"),
+            F.sum(F.when(~readable, F.col("f"))).alias("factures_illisibles"),
+        )
+        listed = versions.select(F.col("FournisseurID").alias("fournisseur_id")).distinct().join(found, "fournisseur_id", "left")
+        number = lambda c: F.coalesce(c, F.lit(0)).cast(MONEY if c.startswith("montant") else "bigint").alias(c)
+        return listed.select("fournisseur_id", *[number(c) for c in found.columns[1:]])
+
     def supplier_history(self) -> DataFrame:
         return supplier_versions(self.t["fournisseurs_cdc"])
 
@@ -424,6 +449,11 @@ def supplier_history(spark: SparkSession, base: str) -> DataFrame:
     return load_supplier_history(tables, Tables(spark, base)["fournisseurs_cdc"])
 
 
+def invoice_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Open invoices and open ledger entries per supplier at closing."""
+    return _finance(spark, base).invoice_completeness()
+
+
 def stg_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Typed, de-duplicated ledger entries."""
     return _finance(spark, base).stg_ledger

@@ -14,6 +14,9 @@ ORACLE_SQL: dict[str, str] = {
     "lowest_stock": stock.LOWEST_STOCK_SQL,
     "stock_kpis": stock.STOCK_KPIS_SQL,
     "stock_flows": stock.STOCK_FLOWS_SQL,
+    "stockout_periods": stock.STOCKOUT_PERIODS_SQL,
+    "sales_mix_variance": sales.SALES_MIX_VARIANCE_SQL,
+    "closed_month_restatement": sales.CLOSED_MONTH_RESTATEMENT_SQL,
     "movement_article_check": stock.MOVEMENT_ARTICLE_CHECK_SQL,
     "supplier_cdc_apply": finance.SUPPLIER_CDC_APPLY_SQL,
     "stg_suppliers": finance.STG_SUPPLIERS_SQL,

@@ -299,6 +299,50 @@ class Sales:
             (vol + price).cast(MONEY).alias("ecart_total"),
         ).orderBy("mois")
 
+    def sales_mix_variance(self) -> DataFrame:
+        """Each month's change in revenue as volume, article mix and price effects."""
+        rows = latest_order_versions(self.stg_orders).where("date_commande is not null and statut <> 'ANNULEE'")
+        sold = rows.groupBy(month_of(F.col("date_commande")).alias("mois"), "artcod").agg(
+            F.coalesce(F.sum("qte_commandee"), F.lit(0)).alias("q"), F.coalesce(F.sum("montant_ht_eur"), F.lit(0)).alias("ca")
+        )
+        # One row a month, so a single ordered window is small.
+        order = Window.orderBy("mois")
+        months = sold.groupBy("mois").agg(F.sum("q").alias("q_tot"), F.sum("ca").alias("ca_tot")).select(
+            "mois", "q_tot", "ca_tot", *[F.lag(c).over(order).alias(p) for c, p in (("mois", "mois_precedent"), ("q_tot", "q_prec"), ("ca_tot", "ca_prec"))]
+        ).where("mois_precedent is not null")
+        before = sold.select(F.col("mois").alias("mois_precedent"), F.col("artcod").alias("__a"), F.col("q").alias("q0"), F.col("ca").alias("ca0")).where("q0 > 0")
+        now = sold.join(months.select("mois", "mois_precedent"), "mois")
+        effect = F.col("ca").cast("double") - F.col("q") * (F.col("ca0").cast("double") / F.col("q0"))
+        price = now.join(before, (now["mois_precedent"] == before["mois_precedent"]) & now["artcod"].eqNullSafe(before["__a"])).groupBy("mois").agg(F.sum(effect).alias("effet"))
+        total = F.col("ca_tot") - F.col("ca_prec")
+        usable = F.col("q_prec") > 0
+        return months.join(price, "mois", "left").select(
+            "mois", "mois_precedent", total.cast(MONEY).alias("ecart_total"),
+            F.when(usable, (F.col("q_tot") - F.col("q_prec")) * F.try_divide(F.col("ca_prec").cast("double"), F.col("q_prec"))).alias("ecart_volume"),
+            F.when(usable, F.coalesce("effet", F.lit(0.0))).alias("ecart_prix"),
+        ).select("mois", "mois_precedent", "ecart_total", "ecart_volume", (F.col("ecart_total").cast("double") - F.col("ecart_volume") - F.col("ecart_prix")).alias("ecart_mix"), "ecart_prix")
+
+    def closed_month_restatement(self) -> DataFrame:
+        """Revenue of each order month as known at every closing since.
+
+        A delivery of an order counts from the month it was loaded in until
+        a later month brings the order again, so every row enters and leaves
+        once and only monthly changes are added up.
+        """
+        rows = self.stg_orders.select("cmdnum", "_ingested_at", month_of(F.col("_ingested_at")).alias("arrete"), month_of(F.col("date_commande")).alias("mois"), "statut", "montant_ht_eur")
+        last = rows.groupBy(F.col("cmdnum").alias("__n"), F.col("arrete").alias("__a")).agg(F.max("_ingested_at").alias("__last"))
+        last = last.withColumn("fin", F.lead("__a").over(Window.partitionBy("__n").orderBy("__a")))
+        counted = rows.join(last, F.col("cmdnum").eqNullSafe(F.col("__n")) & (F.col("arrete") == F.col("__a")) & (F.col("_ingested_at") == F.col("__last")))
+        counted = counted.where("statut <> 'ANNULEE'").groupBy("arrete", "fin", "mois").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("montant_ht_eur"), F.lit(0)).alias("ca"))
+        change = counted.select("arrete", "mois", "n", "ca").union(counted.where("fin is not null").select("fin", "mois", -F.col("n"), -F.col("ca")))
+        change = change.groupBy("arrete", F.col("mois").alias("__m")).agg(F.sum("n").alias("n"), F.sum("ca").alias("ca"))
+        closings = rows.select(F.array_sort(F.collect_set("arrete"))).scalar()
+        known = rows.groupBy("mois").agg(F.min("arrete").alias("__first")).withColumn("__all", closings)
+        known = known.select("mois", F.explode(F.filter("__all", lambda x: x >= F.col("__first"))).alias("arrete"))
+        table = known.join(change, (known["arrete"] == change["arrete"]) & F.col("mois").eqNullSafe(F.col("__m")), "left").select(known["arrete"], "mois", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("ca", F.lit(0)).alias("ca"))
+        so_far = Window.partitionBy("mois").orderBy("arrete")
+        return table.select("arrete", "mois", F.sum("n").over(so_far).alias("nb_lignes"), F.sum("ca").over(so_far).cast(MONEY).alias("ca_ht"), F.col("ca").cast(MONEY).alias("ecart_ht"))
+
     def top_customers(self, n: int = 10) -> DataFrame:
         # A code with several names counts once, under the first of them.
         names = self.customer_dimension.groupBy(F.col("clicod").alias("__c")).agg(F.min("clinom").alias("clinom"))
@@ -431,6 +475,16 @@ def budget_variance(spark: SparkSession, base: str) -> DataFrame:
     return _sales(spark, base).budget_variance()
 
 
+def sales_mix_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's change in revenue as volume, article mix and price effects."""
+    return _sales(spark, base).sales_mix_variance()
+
+
+def closed_month_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """How the revenue of each order month changed after its close."""
+    return _sales(spark, base).closed_month_restatement()
+
+
 def top_customers(spark: SparkSession, base: str) -> DataFrame:
     """Ten customer names with the highest gross revenue."""
     return _sales(spark, base).top_customers()
@@ -734,3 +788,39 @@ agg AS (
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY ca_ht DESC, clinom) AS INTEGER) AS rang, clinom, ca_ht, commandes_actives
   FROM agg) WHERE rang <= 10"""
+
+
+SALES_MIX_VARIANCE_SQL = f"""WITH {ORDERS_CTE},
+fact AS (
+  SELECT * FROM (SELECT *, rank() OVER (PARTITION BY cmdnum ORDER BY _ingested_at DESC NULLS LAST) AS r FROM orders)
+  WHERE r = 1 AND date_commande IS NOT NULL AND statut <> 'ANNULEE'),
+sold AS (
+  SELECT strftime(date_commande, '%Y-%m') AS mois, artcod, coalesce(sum(qte_commandee), 0) AS q, coalesce(sum(montant_ht_eur), 0) AS ca
+  FROM fact GROUP BY ALL),
+months AS (
+  SELECT *, lag(mois) OVER (ORDER BY mois) AS mois_precedent, lag(q) OVER (ORDER BY mois) AS q0, lag(ca) OVER (ORDER BY mois) AS ca0
+  FROM (SELECT mois, sum(q) AS q, sum(ca) AS ca FROM sold GROUP BY mois)),
+effects AS (
+  SELECT m.mois, m.mois_precedent, m.ca - m.ca0 AS total, m.q0 > 0 AS usable, (m.q - m.q0) * (CAST(m.ca0 AS DOUBLE) / m.q0) AS volume,
+    (SELECT coalesce(sum(CASE WHEN p.q > 0 THEN CAST(s.ca AS DOUBLE) - s.q * (CAST(p.ca AS DOUBLE) / p.q) ELSE 0 END), 0)
+     FROM sold s LEFT JOIN sold p ON p.mois = m.mois_precedent AND p.artcod IS NOT DISTINCT FROM s.artcod WHERE s.mois = m.mois) AS prix
+  FROM months m WHERE m.mois_precedent IS NOT NULL)
+SELECT mois, mois_precedent, CAST(total AS DECIMAL(18,2)) AS ecart_total, CASE WHEN usable THEN volume END AS ecart_volume,
+       CASE WHEN usable THEN CAST(total AS DOUBLE) - volume - prix END AS ecart_mix, CASE WHEN usable THEN prix END AS ecart_prix
+FROM effects"""
+
+CLOSED_MONTH_RESTATEMENT_SQL = f"""WITH {ORDERS_CTE},
+rows AS (
+  SELECT *, strftime(_ingested_at, '%Y-%m') AS charge, strftime(date_commande, '%Y-%m') AS mois FROM orders),
+closings AS (SELECT DISTINCT charge AS arrete FROM rows),
+known AS (
+  SELECT c.arrete, r.mois, r.statut, r.montant_ht_eur,
+         r._ingested_at = max(r._ingested_at) OVER (PARTITION BY c.arrete, r.cmdnum) AS counted
+  FROM closings c JOIN rows r ON r.charge <= c.arrete),
+totals AS (
+  SELECT arrete, mois, count(*) FILTER (WHERE counted AND statut <> 'ANNULEE') AS nb_lignes,
+         coalesce(sum(montant_ht_eur) FILTER (WHERE counted AND statut <> 'ANNULEE'), 0) AS ca_ht
+  FROM known GROUP BY arrete, mois)
+SELECT arrete, mois, nb_lignes, CAST(ca_ht AS DECIMAL(18,2)) AS ca_ht,
+       CAST(ca_ht - coalesce(lag(ca_ht) OVER (PARTITION BY mois ORDER BY arrete), 0) AS DECIMAL(18,2)) AS ecart_ht
+FROM totals"""

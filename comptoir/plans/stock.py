@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.operators.dedup import keep_first
@@ -94,6 +94,38 @@ class Stock:
         d = self.stock_article_dimension.select(F.col("article_id").alias("__a"))
         return f.join(d, f["article_id"] == d["__a"], "left_anti").select("mouvement_id", "article_id")
 
+    def stockout_periods(self) -> DataFrame:
+        """Periods in which an article's recomputed stock was below zero.
+
+        Running figures are taken within each day and carried over from day
+        to day, so no task sorts all movements of an article.
+        """
+        q, kind = F.col("quantite").cast("bigint"), F.col("type_mouvement")
+        known = self.stock_movement_fact.where(kind.isin("ENTREE", "SORTIE", "INVENTAIRE")).dropna(subset=["article_id", "quantite", "date_mouvement"])
+        moves = known.groupBy("article_id", F.col("date_mouvement").alias("t")).agg(
+            F.sum(F.when(kind == "SORTIE", -q).otherwise(q)).alias("net"), F.sum(F.when(kind == "SORTIE", q).otherwise(0)).alias("sorti")
+        ).withColumn("jour", F.to_date("t"))
+        moves = _carried(moves, F.sum("net"), "stock")
+        before = F.col("stock") - F.col("net")
+        moves = _carried(moves.withColumn("chute", F.when((F.col("stock") < 0) & (before >= 0), F.col("t"))), F.max("chute"), "debut")
+        below = F.col("stock") < 0
+        return moves.where(below | (before < 0)).groupBy("article_id", "debut").agg(
+            F.min(F.when(~below, F.col("t"))).alias("fin"),
+            F.min("stock").alias("stock_minimum"),
+            F.sum(F.when(below, F.col("sorti"))).alias("quantite_sortie"),
+        )
+
+
+def _carried(moves: DataFrame, total: Column, name: str) -> DataFrame:
+    """Running ``total`` per article over time, from daily ones (sum or maximum)."""
+    days = moves.groupBy("article_id", "jour").agg(total.alias("own"))
+    earlier = Window.partitionBy("article_id").orderBy("jour").rowsBetween(Window.unboundedPreceding, -1)
+    combine = F.sum if name == "stock" else F.max
+    days = days.select("article_id", "jour", combine("own").over(earlier).alias("carried"))
+    today = total.over(Window.partitionBy("article_id", "jour").orderBy("t"))
+    both = F.coalesce("carried", F.lit(0)) + today if name == "stock" else F.greatest(today, "carried")
+    return moves.join(days, ["article_id", "jour"]).withColumn(name, both).drop("carried")
+
 
 def _st(spark: SparkSession, base: str) -> Stock:
     return Stock(Tables(spark, base))
@@ -136,6 +168,11 @@ def movement_article_check(spark: SparkSession, base: str) -> DataFrame:
     return _st(spark, base).movement_article_check()
 
 
+def stockout_periods(spark: SparkSession, base: str) -> DataFrame:
+    """When each article's recomputed stock was below zero, how deep, and what left meanwhile."""
+    return _st(spark, base).stockout_periods()
+
+
 # ---- the same models in plain SQL over the raw tables, for tests ----------
 
 STOCK_ARTICLES_CTE = """
@@ -187,3 +224,18 @@ FROM movements GROUP BY ALL"""
 MOVEMENT_ARTICLE_CHECK_SQL = f"""WITH {STOCK_ARTICLES_CTE}, {STOCK_MOVEMENTS_CTE}
 SELECT mouvement_id, article_id FROM movements m
 WHERE article_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM articles a WHERE a.article_id = m.article_id)"""
+
+
+STOCKOUT_PERIODS_SQL = f"""WITH {STOCK_MOVEMENTS_CTE},
+moves AS (
+  SELECT article_id, date_mouvement AS t, sum(CASE type_mouvement WHEN 'SORTIE' THEN -quantite ELSE quantite END) AS net,
+         coalesce(sum(quantite) FILTER (WHERE type_mouvement = 'SORTIE'), 0) AS sorti
+  FROM movements
+  WHERE type_mouvement IN ('ENTREE', 'SORTIE', 'INVENTAIRE') AND article_id IS NOT NULL AND quantite IS NOT NULL AND date_mouvement IS NOT NULL
+  GROUP BY ALL),
+levels AS (SELECT *, sum(net) OVER (PARTITION BY article_id ORDER BY t) AS stock FROM moves),
+periods AS (
+  SELECT *, count(*) FILTER (WHERE stock < 0 AND stock - net >= 0) OVER (PARTITION BY article_id ORDER BY t) AS period FROM levels)
+SELECT article_id, min(t) AS debut, min(t) FILTER (WHERE stock >= 0) AS fin, CAST(min(stock) AS BIGINT) AS stock_minimum,
+       CAST(sum(sorti) FILTER (WHERE stock < 0) AS BIGINT) AS quantite_sortie
+FROM periods WHERE stock < 0 OR stock - net < 0 GROUP BY article_id, period"""

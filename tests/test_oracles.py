@@ -13,6 +13,9 @@ JOBS = {
     "lowest_stock": stock.lowest_stock,
     "stock_kpis": stock.stock_kpis,
     "stock_flows": stock.stock_flows,
+    "stockout_periods": stock.stockout_periods,
+    "sales_mix_variance": sales.sales_mix_variance,
+    "closed_month_restatement": sales.closed_month_restatement,
     "movement_article_check": stock.movement_article_check,
     "supplier_cdc_apply": finance.supplier_cdc_apply,
     "stg_suppliers": finance.stg_suppliers,

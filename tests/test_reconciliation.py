@@ -37,3 +37,26 @@ def test_reconciliation_equals_lateral_join(spark, data_dir):
         got = [tuple(r) for r in fin.invoice_reconciliation.collect()]
         assert normalized(got) == normalized(expected), scale
         assert sum(1 for r in got if r[-1]) > 0
+
+
+def test_invoice_completeness_equals_a_plain_count(spark, data_dir):
+    from collections import Counter
+
+    from comptoir.plans.finance import Finance, invoice_completeness
+
+    for scale in ("sf0.01", "odd"):
+        fin = Finance(Tables(spark, f"{data_dir}/{scale}"))
+        owner, ids = {}, set()
+        for r in fin.supplier_history().selectExpr("FournisseurID", "replace(trim(SIREN), ' ', '') AS s").collect():
+            ids.add(r.FournisseurID)
+            if r.s and len(r.s) == 9 and r.s.isdigit():
+                owner[r.s] = min(r.FournisseurID, owner.get(r.s, r.FournisseurID))
+        invoices = Counter((owner[r.siren_normalise], r.montant_ttc_eur) for r in fin.stg_invoices.collect() if r.siren_normalise in owner)
+        entries = Counter((r.fournisseur_id, r.montant_ttc_eur) for r in fin.stg_ledger.collect())
+        expected = {}
+        for i in ids:
+            left = lambda a, b: [(v, n - b[k, v]) for (k, v), n in a.items() if k == i and v is not None and n > b[k, v]]
+            f, e = left(invoices, entries), left(entries, invoices)
+            count = lambda a: sum(n for (k, _), n in a.items() if k == i)
+            expected[i] = (count(invoices), count(entries), sum(n for _, n in f), sum(v * n for v, n in f), sum(n for _, n in e), sum(v * n for v, n in e), invoices[i, None])
+        assert {r[0]: tuple(r)[1:] for r in invoice_completeness(spark, f"{data_dir}/{scale}").collect()} == expected, scale
