@@ -12,21 +12,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from comptoir.llm.text import whole_row
 from comptoir.operators.loads import keep
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """The column as a number that keeps its order; text by its first 7 bytes."""
+def _cuts(df: DataFrame, name: str, ranges: int) -> list:
+    """Values that cut the column in ``ranges`` with about as many rows each."""
     value = F.col(f"`{name}`")
-    if df.schema[name].dataType.typeName() in ("string", "char", "varchar"):
-        head = F.substring(F.hex(value), 1, 14)
-        value = F.conv(F.rpad(head, 14, "0"), 16, 10)
-    return F.coalesce(value.cast("double"), F.lit(-1.0))
-
-
-def _range_of(value: Column, cuts: Sequence[float]) -> Column:
-    """Number of cut points below the value."""
-    return F.size(F.filter(F.array(*[F.lit(float(x)) for x in cuts]), lambda cut: cut < value)) if cuts else F.lit(0)
+    if df.schema[name].dataType.typeName() not in ("string", "char", "varchar"):
+        parts = [k / ranges for k in range(1, ranges)]
+        return sorted(set(df.agg(F.percentile_approx(value.cast("double"), parts)).first()[0] or []))
+    # Distinct texts are counted and put in order, whole; rows before each
+    # one are added up within its partition and over the partitions.
+    counts = df.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    counts = keep(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-counts")
+    parts = counts.groupBy("part").agg(F.sum("n").alias("rows")).withColumn("ahead", F.sum("rows").over(Window.orderBy("part")) - F.col("rows"))
+    parts = parts.select("part", "ahead", F.sum("rows").over(Window.partitionBy()).alias("total"))
+    before = F.col("ahead") + F.sum("n").over(Window.partitionBy("part").orderBy("value")) - F.col("n")
+    cell = counts.join(F.broadcast(parts), "part").select("value", (before * ranges / F.col("total")).cast("int").alias("cell"))
+    return [r["value"] for r in cell.groupBy("cell").agg(F.min("value").alias("value")).where("cell > 0").orderBy("value").collect()]
+
+
+def _range_of(df: DataFrame, name: str, cuts: Sequence) -> Column:
+    """Number of cut points passed by the value; 0 for NULL."""
+    if not cuts:
+        return F.lit(0)
+    value, points = F.col(f"`{name}`"), F.array(*[F.lit(x) for x in cuts])
+    passed = (lambda cut: cut <= value) if isinstance(cuts[0], str) else (lambda cut: cut < value.cast("double"))
+    return F.size(F.filter(points, passed))
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
@@ -69,12 +82,11 @@ def shard_rows(df: DataFrame, columns: Sequence[str], ties: Sequence[str], shard
     gives an empty result.
     """
     df = df.drop("curve", "shard", "slot")
-    parts = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(_as_number(df, c), parts).alias(f"c{i}") for i, c in enumerate(columns)]).first()
-    cells = [_range_of(_as_number(df, c), sorted(set(cuts[i] or []))) for i, c in enumerate(columns)]
-    order = ["curve", *ties]
+    cells = [_range_of(df, c, _cuts(df, c, 1 << bits)) for c in columns]
+    order = ["curve", *[F.col("row")[c] for c in ties]]
     spot = F.monotonically_increasing_id()
-    placed = keep(df.withColumn("curve", hilbert_index(cells, bits)).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("slot", spot), "shard-order")
+    given = df.select(whole_row(df).alias("row"), hilbert_index(cells, bits).alias("curve"))
+    placed = keep(given.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("slot", spot), "shard-order")
     # The id holds the partition above bit 33 and the row's place in it below.
     part = F.shiftright("slot", 33)
     counts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
@@ -85,4 +97,4 @@ def shard_rows(df: DataFrame, columns: Sequence[str], ties: Sequence[str], shard
     ranked = placed.join(F.broadcast(starts), part == F.col("part")).withColumn("slot", rank)
     shard = F.expr(f"slot * {shards} div total")
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard).withColumn("slot", F.col("slot") - first).withColumn("shard", F.col("shard").cast("int")).select(*df.columns, "curve", "shard", "slot")
+    return ranked.withColumn("shard", shard).withColumn("slot", F.col("slot") - first).select("row.*", "curve", F.col("shard").cast("int").alias("shard"), "slot")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from comptoir.llm.text import word_count
+from comptoir.llm.text import whole_row, word_count
 from comptoir.operators.loads import keep
 
 # Bits of the hash that each refinement looks at, and how often it refines.
@@ -79,7 +79,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     plan = keep(targets.withColumn("rounds", rounds).withColumn("left", F.col("target") - F.col("rounds") * F.col("source_size")), "mix-targets")
     below = _thresholds(sized, plan.select("source", "left")).withColumnRenamed("source", "of")
     plan = keep(plan.join(below, F.col("source").eqNullSafe(F.col("of")), "left").select(F.col("source").alias("of"), "source_size", "target", F.col("rounds").alias("whole"), "below"), "mix-plan")
-    once_more = F.coalesce(spot < F.col("below"), F.lit(False)).cast("long")
-    return docs.join(plan, docs["source"].eqNullSafe(F.col("of"))).select(
-        *[docs[c] for c in docs.columns], size.alias("size"), "source_size", "target", (F.col("whole") + once_more).alias("rounds")
-    )
+    once_more = F.coalesce(F.col("spot") < F.col("below"), F.lit(False)).cast("long")
+    given = docs.select(whole_row(docs).alias("row"), "source", size.alias("size"), spot.alias("spot"))
+    return given.join(plan, F.col("source").eqNullSafe(F.col("of"))).select("row.*", "size", "source_size", "target", (F.col("whole") + once_more).alias("rounds"))

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one, so that no name of theirs meets one of an operator's."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other letter as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.text import lower_ascii
+from comptoir.llm.text import lower_ascii, whole_row
 from comptoir.operators.loads import keep
 
 FEATURES = ["chars", "host_chars", "depth", "labels", "digits", "hyphens", "entropy", "params", "last", "last_two"]
@@ -78,7 +78,8 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | Non
     """
     host, path = split_url(F.col("url"))
     taken = ("host", "path", "rule", "verdict")
-    given = urls.drop(*taken).withColumn("host", host).withColumn("path", path)
+    urls = urls.drop(*taken)
+    given = urls.select(whole_row(urls).alias("row"), "url", host.alias("host"), path.alias("path"))
     judged = given.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     if labelled is None:
@@ -89,7 +90,7 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | Non
     classes = [row["label"] for row in examples.select("label").distinct().limit(2).collect()]
     if len(classes) < 2:
         verdict = F.lit("block" if classes == [1.0] else "allow")
-        return judged.withColumn("verdict", F.coalesce(by_rule, verdict))
+        return judged.select("row.*", "host", "path", "rule", F.coalesce(by_rule, verdict).alias("verdict"))
     last, last_two = (keep(_blocked_share(examples, c, n), "url-suffixes") for c, n in (("suffix", "last"), ("suffix_two", "last_two")))
     with_shares = lambda df: df.join(last, "suffix", "left").join(last_two, "suffix_two", "left").fillna(0.5, ["last", "last_two"])
     trees = Pipeline(stages=[
@@ -98,6 +99,5 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | Non
     ]).fit(with_shares(examples))
     distinct = keep(judged.where("rule is null").select(F.coalesce("url", F.lit("")).alias("url"), "host", "path").distinct(), "urls")
     scored = trees.transform(with_shares(_lexical(distinct))).select(F.col("url").alias("judged_url"), "blocked")
-    return judged.join(scored, F.coalesce("url", F.lit("")) == F.col("judged_url"), "left").withColumn(
-        "verdict", F.coalesce(by_rule, F.when(F.col("blocked") == 1, "block").otherwise("allow"))
-    ).drop("judged_url", "blocked")
+    verdict = F.coalesce(by_rule, F.when(F.col("blocked") == 1, "block").otherwise("allow"))
+    return judged.join(scored, F.coalesce("url", F.lit("")) == F.col("judged_url"), "left").select("row.*", "host", "path", "rule", verdict.alias("verdict"))
