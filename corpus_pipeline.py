@@ -1,7 +1,9 @@
 """Turn stored documents into a sharded training corpus, stage by stage.
 
 Each stage takes ``(spark, docs, base)`` and returns the documents that the
-next one reads; ``base`` holds the tables with ratings and test items.
+next one reads; ``base`` holds the tables with ratings and test items.  All
+columns of the documents are passed on, whatever their names.  A NULL text is
+an empty one, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -15,14 +17,15 @@ from comptoir.llm.quality_classifier import grade_texts, train_grades
 from comptoir.llm.queries import grade_of_labels
 from comptoir.llm.sharding import shard_rows
 from comptoir.llm.source_mixing import mix_sources
+from comptoir.llm.text import whole_row
 from comptoir.operators.loads import keep
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop toxic and poor documents."""
     ratings = grade_of_labels(spark.read.parquet(f"{base}/labels.parquet"))
-    graded = grade_texts(docs, train_grades(docs, ratings, levels=3))
-    return graded.where(F.get("tails", F.lit(1)) >= 0.5).select(*docs.columns)
+    graded = grade_texts(docs.select("doc_id", "text", whole_row(docs).alias("document")), train_grades(docs, ratings, levels=3))
+    return graded.where(F.get("tails", F.lit(1)) >= 0.5).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -40,8 +43,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or leave out documents until sources meet their weights."""
-    mixed = mix_sources(docs, weights=(1, 2, 3), share=1.0, most=3).where("rounds > 0")
-    return mixed.select(*docs.columns, F.explode(F.expr("array_repeat(0, cast(rounds as int))")).alias("again")).drop("again")
+    given = docs.select("doc_id", "text", "source", whole_row(docs).alias("document"))
+    mixed = mix_sources(given, weights=(1, 2, 3), share=1.0, most=3)
+    return mixed.select(F.explode(F.expr("array_repeat(document, cast(rounds as int))")).alias("document")).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
