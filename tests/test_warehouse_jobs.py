@@ -11,7 +11,7 @@ from comptoir.operators.export import count_contacts
 from comptoir.operators.loads import StoredTable
 from comptoir.plans.analysis import Warehouse, refresh_warehouse
 from comptoir.plans.finance import ZERO_LSN, load_supplier_feed, match_bank_lines
-from comptoir.plans.marketing import Marketing, deliver_segment, run_erasures
+from comptoir.plans.marketing import Marketing, deliver_segment, erase_subject, run_erasures
 from comptoir.plans.sales import firms_of_codes
 from comptoir.tables import Tables
 
@@ -141,6 +141,7 @@ def test_erased_people_stay_erased_after_a_refresh(spark, small, scratch):
     erase_subject(spark, small["marketing_contacts"], spark.createDataFrame([(someone.email.upper(),)], "email string"), store=scratch)
     again = Warehouse(Tables(spark, small.base))
     refresh_warehouse(again, scratch, "2026-10-01 00:00:00")
-    same = F.lower(F.trim("email")) == someone.email.strip().lower()
-    assert StoredTable(spark, f"{scratch}/contact_history").read().where(same).isEmpty()
-    assert StoredTable(spark, f"{scratch}/stg_contacts").read().where(F.col("email_normalise") == someone.email.strip().lower()).isEmpty()
+    history = StoredTable(spark, f"{scratch}/contact_history").read().where(F.col("id") == someone.id)
+    mart = StoredTable(spark, f"{scratch}/stg_contacts").read().where(F.col("contact_id") == someone.id)
+    for rows in (history.collect(), mart.collect()):
+        assert {r.nom for r in rows} == {"ANONYMISE"}
