@@ -7,6 +7,7 @@ it sent, and a delivery that comes again changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,10 +98,13 @@ def load_delivery(arrived: Tables, store: str) -> None:
 
     Deliveries must come in the order of their arrival times.  Each table is
     safe to load again, so a delivery that stopped half-way is simply repeated.
+    Files and orders don't need each other and load at the same time.
     """
-    dimension = load_customers(arrived, store)
-    load_sales_fact(TableSet(arrived.spark, f"{store}/sales_fact"), type_orders(arrived["ventes_commandes"]), dimension)
-    load_files(arrived, store)
+    with ThreadPoolExecutor(1) as beside:
+        files = beside.submit(load_files, arrived, store)
+        dimension = load_customers(arrived, store)
+        load_sales_fact(TableSet(arrived.spark, f"{store}/sales_fact"), type_orders(arrived["ventes_commandes"]), dimension)
+        files.result()
 
 
 def stored_tables(spark: SparkSession, store: str) -> dict[str, DataFrame | None]:

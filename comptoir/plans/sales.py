@@ -538,13 +538,15 @@ def load_sales_fact(tables: TableSet, staged_orders: DataFrame, dimension: DataF
         refuse_schema_change(current, "sales_fact", SALES_FACT_CONTRACT)
     cursor = cursor_value(current, "_ingested_at", "1900-01-01 00:00:00")
     new = staged_orders.where(F.col("_ingested_at") > cursor.cast("timestamp"))
+    if current is not None and new.isEmpty():
+        return current
     new = sales_fact_from(latest_order_versions(new.drop("date_format_derive")), dimension)
     enforce_contract(new, "sales_fact", SALES_FACT_CONTRACT)
     new, month = keep(new, "new-sales"), order_month(F.col("date_commande"))
     with tables.load() as load:
         if current is None:
             load.replace("sales_fact", new, month)
-        elif not new.isEmpty():
+        else:
             numbers = new.select(F.col("cmdnum").alias("__n")).distinct()
             again = F.col("cmdnum").eqNullSafe(F.col("__n"))
             # One value a month, however large the fact is.

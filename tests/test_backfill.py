@@ -4,10 +4,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from comptoir.plans.backfill import arrival_months, arrived_in, backfill, load_delivery, stored_tables
+from comptoir.plans.backfill import ARRIVAL, arrival_months, arrived_in, backfill, load_delivery, stored_tables
 from comptoir.plans.finance import Finance
 from comptoir.plans.marketing import WEB_FACT_COLUMNS, Marketing
-from comptoir.plans.sales import Sales, customer_versions
+from comptoir.plans.sales import Sales, customer_versions, month_of
 from comptoir.tables import Tables
 
 # What other tables say about an order may stay as it was at its first load.
@@ -32,6 +32,9 @@ def _at_once(tables):
 
 def test_monthly_deliveries_equal_one_load(spark, data_dir, scratch):
     tables = Tables(spark, f"{data_dir}/sf0.001")
+    # Four months are enough: two of them bring a customer export.
+    for name, when in ARRIVAL.items():
+        tables.put(name, tables[name].where(month_of(F.col(when)).isin("2026-02", "2026-03", "2026-08", "2026-09")))
     report = {(r.mois, r.nom_table): r for r in backfill(tables, scratch).collect()}
     stored, months = stored_tables(spark, scratch), arrival_months(tables)
     assert len(report) == 5 * len(months)
