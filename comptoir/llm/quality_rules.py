@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from comptoir.llm.words import WordHashes, ngrams
 from comptoir.operators.loads import keep
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines", "n_twice"]
 BLANK_BYTES, SYMBOL_BYTES = b" \t\n\x0b\x0c\r", b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 FOLLOWING = bytes(range(128, 192))
@@ -25,7 +25,9 @@ MEASURES = {
     "symbols": ("n_symbols / greatest(word_chars, 1)", 0.005),
     "word_length": ("word_chars / greatest(n_words, 1)", 0.3),
     "capitals": ("n_capitals / greatest(word_chars, 1)", 0.02),
-    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.02),
+    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.012),
+    "lines": ("n_dup_lines / greatest(n_lines, 1)", 0.04),
+    "stutter": ("n_twice / greatest(n_words, 1)", 0.005),
 }
 # Sketch bins are a tenth wide, so quantiles are right to within 5 percent.
 BASE = 1.1
@@ -46,6 +48,7 @@ def _repeated_words(hashes: np.ndarray) -> int:
 
 def _counts(text: bytes, memo: WordHashes) -> tuple[int, ...]:
     words = text.split()
+    hashes = memo.of(words)
     lines = [x for x in text.split(b"\n") if x.strip(BLANK_BYTES)]
     without = lambda drop: len(text) - len(text.translate(None, drop))
     return (
@@ -53,8 +56,10 @@ def _counts(text: bytes, memo: WordHashes) -> tuple[int, ...]:
         len(text) - without(BLANK_BYTES + FOLLOWING),
         without(SYMBOL_BYTES),
         len(lines) - len(set(lines)),
-        _repeated_words(memo.of(words)),
+        _repeated_words(hashes),
         without(CAPITALS),
+        len(lines),
+        int(np.count_nonzero(hashes[1:] == hashes[:-1])),
     )
 
 
@@ -91,8 +96,10 @@ def limits(sketched: DataFrame, width: float, least: int) -> DataFrame:
     """One row per language and source with the highest value of each measure.
 
     The limit lies ``width`` spreads above the upper quartile, a spread being
-    the distance from the median to that quartile.  A group of fewer than
-    ``least`` documents takes the sketch of its language, or of everything.
+    the distance from the median to that quartile.  The limit of a group's
+    language counts as much as ``least`` documents of the group, and that of
+    everything as much as ``least`` of the language, so small groups lean on
+    larger ones and no limit jumps when a group grows.
     """
     group = ["level", "lang", "source", "measure"]
     upto = F.sum("n").over(Window.partitionBy(*group).orderBy(F.col("bin").asc_nulls_first()))
@@ -106,8 +113,9 @@ def limits(sketched: DataFrame, width: float, least: int) -> DataFrame:
     tops = [f"max_{m}" for m in MEASURES]
     levels = [found.where(F.col("level") == k).select(F.struct("size", *tops).alias(f"at{k}"), F.col("lang").alias(f"lang{k}"), F.col("source").alias(f"source{k}")) for k in range(3)]
     every = levels[0].join(levels[1], F.col("lang0").eqNullSafe(F.col("lang1"))).join(F.broadcast(levels[2]))
-    use = F.when(F.col("at0.size") >= least, F.col("at0")).when(F.col("at1.size") >= least, F.col("at1")).otherwise(F.col("at2"))
-    return every.select(F.col("lang0").alias("of_lang"), F.col("source0").alias("of_source"), use.alias("use")).select("of_lang", "of_source", *[f"use.{t}" for t in tops])
+    lean = lambda own, top, other: (F.col(f"{own}.size") * F.col(f"{own}.{top}") + least * other) / (F.col(f"{own}.size") + least)
+    blended = [lean("at0", t, lean("at1", t, F.col(f"at2.{t}"))).alias(t) for t in tops]
+    return every.select(F.col("lang0").alias("of_lang"), F.col("source0").alias("of_source"), *blended)
 
 
 def judge_quality(docs: DataFrame, width: float = 12.0, least: int = 200) -> DataFrame:

@@ -65,9 +65,20 @@ URL_RULES = {
 }
 
 
+def junk_pages(pages: DataFrame, most: float = 0.05) -> DataFrame:
+    """``url`` and ``label``: 1 where over ``most`` of a page's text is symbols.
+
+    Scripts, styles and tags are no text.  Pages without any have no label.
+    """
+    text = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|\s+", "")
+    share = F.regexp_count("text", F.lit(r"[#*$%|]")) / F.length("text")
+    return pages.select("url", text.alias("text")).where("text <> ''").select("url", (share > most).cast("double").alias("label"))
+
+
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return judge_urls(_table(spark, base, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    """Allow or block every page by its URL; the model learns which URLs hold junk."""
+    pages = _table(spark, base, "pages")
+    return judge_urls(pages.select("page_id", "url"), URL_RULES, junk_pages(pages)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:

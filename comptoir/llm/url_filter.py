@@ -58,9 +58,9 @@ def _lexical(urls: DataFrame) -> DataFrame:
     )
 
 
-def _blocked_share(labelled: DataFrame, column: str, name: str) -> DataFrame:
+def _blocked_share(labelled: DataFrame, name: str, *by: str) -> DataFrame:
     """Share of blocked URLs per suffix, drawn towards one half when few."""
-    return labelled.groupBy(column).agg(((F.sum("label") + 1.0) / (F.count("*") + 2.0)).alias(name))
+    return labelled.groupBy(*by).agg(((F.sum("label") + 1.0) / (F.count("*") + 2.0)).alias(name))
 
 
 def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None, rounds: int = 10, depth: int = 4) -> DataFrame:
@@ -86,18 +86,26 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | Non
         examples = judged.where("rule is not null").select("url", "host", "path", (by_rule == "block").cast("double").alias("label"))
     else:
         examples = labelled.select("url", host.alias("host"), path.alias("path"), F.col("label").cast("double"))
-    examples = keep(_lexical(examples.where("url is not null")), "url-examples")
+    examples = _lexical(examples.where("url is not null")).withColumn("fold", F.crc32(F.col("url").cast("binary")) % 2)
+    examples = keep(examples, "url-examples")
     classes = [row["label"] for row in examples.select("label").distinct().limit(2).collect()]
     if len(classes) < 2:
         verdict = F.lit("block" if classes == [1.0] else "allow")
         return judged.select("row.*", "host", "path", "rule", F.coalesce(by_rule, verdict).alias("verdict"))
-    last, last_two = (keep(_blocked_share(examples, c, n), "url-suffixes") for c, n in (("suffix", "last"), ("suffix_two", "last_two")))
-    with_shares = lambda df: df.join(last, "suffix", "left").join(last_two, "suffix_two", "left").fillna(0.5, ["last", "last_two"])
+    # An example's suffix shares come from the other half of the examples, so
+    # that the trees can't read its own label from them.
+    other = examples.withColumn("fold", 1 - F.col("fold"))
+
+    def with_shares(df: DataFrame, source: DataFrame, *fold: str) -> DataFrame:
+        for name, suffix in (("last", "suffix"), ("last_two", "suffix_two")):
+            df = df.join(_blocked_share(source, name, suffix, *fold), [suffix, *fold], "left")
+        return df.fillna(0.5, ["last", "last_two"])
+
     trees = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTClassifier(maxIter=rounds, maxDepth=depth, seed=1, labelCol="label", predictionCol="blocked", maxMemoryInMB=64),
-    ]).fit(with_shares(examples))
+    ]).fit(keep(with_shares(examples, other, "fold"), "url-features"))
     distinct = keep(judged.where("rule is null").select(F.coalesce("url", F.lit("")).alias("url"), "host", "path").distinct(), "urls")
-    scored = trees.transform(with_shares(_lexical(distinct))).select(F.col("url").alias("judged_url"), "blocked")
+    scored = trees.transform(with_shares(_lexical(distinct), examples)).select(F.col("url").alias("judged_url"), "blocked")
     verdict = F.coalesce(by_rule, F.when(F.col("blocked") == 1, "block").otherwise("allow"))
     return judged.join(scored, F.coalesce("url", F.lit("")) == F.col("judged_url"), "left").select("row.*", "host", "path", "rule", verdict.alias("verdict"))

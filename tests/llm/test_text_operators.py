@@ -15,6 +15,7 @@ from comptoir.llm.line_dedup import drop_shared_lines
 from comptoir.llm.near_dedup import near_duplicates
 from comptoir.llm.quality_classifier import grade_texts, train_grades
 from comptoir.llm.quality_rules import judge_quality
+from comptoir.llm.queries import junk_pages
 from comptoir.llm.sharding import hilbert_index, shard_rows
 from comptoir.llm.source_mixing import mix_sources
 from comptoir.llm.url_filter import judge_urls
@@ -137,6 +138,16 @@ def test_quality_limits_follow_the_source(docs, spark):
     assert got[900].base_failed and got[900].n_words == 0 and got[0].word_chars == sum(map(len, _rows()[0][1].split()))
 
 
+def test_repeated_lines_and_stuttering_are_judged(spark):
+    plain = [(k, "\n".join(" ".join(_prose(100 * k + n, 12)) for n in range(12))) for k in range(60)]
+    lines = "\n".join(line for n in range(20) for line in (" ".join(_prose(7000 + n, 12)), "yes", "no"))
+    stutter = " ".join(w for n, w in enumerate(_prose(9000, 200)) for _ in range(1 + (n % 3 == 0)))
+    docs = spark.createDataFrame([*plain, (100, lines), (101, stutter)], "doc_id long, text string").selectExpr("*", "'en' lang", "'web' source")
+    got = {r.doc_id: r for r in judge_quality(docs).collect()}
+    assert all(got[k].kept for k, _ in plain)
+    assert not any(got[k].kept or got[k].base_failed for k in (100, 101))
+
+
 def test_grades_on_held_out_texts(spark):
     # Made-up ratings: one marker word each for the two lower grades.
     marks = {0: ["vile"], 1: ["junk"], 2: []}
@@ -153,6 +164,21 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.line, r.n_lines, r.licence, r.dice) for r in got] == [(1, 1, 1, "MIT", 1.0), (1, 3, 2, "GPL-3.0", 1.0)]
 
 
+def test_sibling_licences_keep_their_names(spark):
+    # Sentences as authors write them, each with the names it may be given.
+    notes = [
+        ("This photo is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.", "CC-BY-ND-3.0"),
+        ("The dataset is licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ("This work is licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "CC-BY-NC-ND-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 License.", None),
+        ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 1, or (at your option) any later version.", None),
+        ("Use of this source code is governed by a MIT-style license that can be found in the LICENSE file.", "MIT"),
+    ]
+    got = {r.doc_id: r.licence for r in scan_licences(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(notes)], "doc_id long, text string")).collect()}
+    assert [got.get(k) for k in range(len(notes))] == [name for _, name in notes]
+
+
 def test_licence_texts_and_notices_inside_passages(spark):
     full = {name: text for name, text in NOTICES if len(text) > 400}
     texts = ["Some words here. Released under the MIT License. And some more words follow in the same line."]
@@ -215,6 +241,13 @@ def test_url_rules_and_model(spark):
     assert got[None][:3] == ("", "", None) and len(got) == len(asked)
 
 
+def test_pages_of_symbols_are_junk(spark):
+    # Made-up pages; scripts and tags are no text.
+    pages = [("a", "<p>good words</p><script>$$$$$$</script>"), ("b", "<p>b%%% a*** d###</p>"), ("c", None), ("d", "<br>"), ("e", "<style>x{}</style><b>100%</b> of all the words on this page are fine")]
+    got = junk_pages(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert {r.url: r.label for r in got} == {"a": 0.0, "b": 1.0, "e": 0.0}
+
+
 def test_kept_text_digest_is_stable(docs):
     digest = lambda: {hashlib.sha256((r.text or "").encode()).hexdigest() for r in drop_shared_lines(docs, 10).collect()}
     assert digest() == digest()
