@@ -13,15 +13,25 @@ def table_stream(
     name_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` matching ``name_glob``.
+    """A stream over the Parquet files of ``folder`` matching ``name_glob``.
 
-    The schema is taken from the files present now (metadata only).
+    A match may also be a folder of part files, as Spark writes a table.  The
+    schema is taken from the files present now (metadata only).
     """
-    schema = spark.read.option("pathGlobFilter", name_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    path = matching(folder, name_glob)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def matching(folder: str, name_glob: str) -> str:
+    """The path pattern of the files and tables in ``folder`` that match.
+
+    The braces make a plain name a pattern too, since a stream takes a path
+    without one for a folder.
+    """
+    return f"{folder.rstrip('/')}/{{{name_glob}}}"
 
 
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:

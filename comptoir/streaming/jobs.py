@@ -18,7 +18,7 @@ from comptoir.plans.marketing import WEB_FACT_COLUMNS, split_late_events, stage_
 from comptoir.session import new_store
 from comptoir.sources.api_pages import assemble_pages, parse_pages
 from comptoir.sources.invoices import scan_invoice_text, scan_invoice_xml
-from comptoir.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
+from comptoir.streaming.common import matching, read_batches, run_until_caught_up, table_stream, write_batch
 
 
 def _split(path: str) -> tuple[str, str]:
@@ -89,7 +89,7 @@ def apply_change_stream(spark: SparkSession, landing: str, glob: str, store: str
                 load.replace("state", apply_supplier_changes(changes if old is None else old.unionByName(changes)), bucket, touched)
 
     run_until_caught_up(table_stream(spark, landing, glob, max_files), process, f"{store}/_checkpoint")
-    empty = apply_supplier_changes(normalized_changes(spark.read.option("pathGlobFilter", glob).parquet(landing))).schema
+    empty = apply_supplier_changes(normalized_changes(spark.read.parquet(matching(landing, glob)))).schema
     return current_suppliers(tables.read("state", empty))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from comptoir.plans.finance import Finance
 from comptoir.plans.marketing import Marketing
+from comptoir.streaming import jobs
 from comptoir.streaming.jobs import apply_change_stream, ingest_invoices, ingest_web_events, refresh_stats
 from comptoir.tables import Tables
 from tests.compare import normalized
@@ -105,3 +106,16 @@ def test_stats_stream_keeps_complete_fetches(spark, data_dir, scratch):
     vendor = Marketing(t).vendor_campaign_stats
     assert {r.campagne_id for r in got.collect()} == {r.campagne_id for r in vendor.collect()}
     assert got.where(F.col("campagne_id").isNull()).count() == 0
+
+
+def _in_part_files(spark, data_dir, scratch, *names):
+    """The same tables, each stored as a folder of two part files."""
+    for name in names:
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    return Tables(spark, scratch)
+
+
+def test_change_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
+    t = _in_part_files(spark, data_dir, scratch, "fournisseurs_cdc")
+    got = normalized(map(tuple, jobs.stream_cdc_apply(spark, scratch).collect()))
+    assert got == normalized(map(tuple, Finance(t).supplier_cdc_apply.collect())) and got
