@@ -119,3 +119,9 @@ def test_change_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
     t = _in_part_files(spark, data_dir, scratch, "fournisseurs_cdc")
     got = normalized(map(tuple, jobs.stream_cdc_apply(spark, scratch).collect()))
     assert got == normalized(map(tuple, Finance(t).supplier_cdc_apply.collect())) and got
+
+
+def test_stats_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
+    t = _in_part_files(spark, data_dir, scratch, "fichiers_entrants")
+    got = {r.campagne_id for r in jobs.stream_stats_refresh(spark, scratch).collect()}
+    assert got == {r.campagne_id for r in Marketing(t).vendor_campaign_stats.collect()} and got
