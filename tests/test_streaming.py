@@ -125,3 +125,9 @@ def test_stats_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
     t = _in_part_files(spark, data_dir, scratch, "fichiers_entrants")
     got = {r.campagne_id for r in jobs.stream_stats_refresh(spark, scratch).collect()}
     assert got == {r.campagne_id for r in Marketing(t).vendor_campaign_stats.collect()} and got
+
+
+def test_web_event_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
+    t = _in_part_files(spark, data_dir, scratch, "fichiers_entrants", "marketing_contacts")
+    got = normalized(map(tuple, jobs.stream_web_events(spark, scratch).collect()))
+    assert got == normalized(map(tuple, Marketing(t).web_events_fact().collect())) and got
