@@ -131,3 +131,9 @@ def test_web_event_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
     t = _in_part_files(spark, data_dir, scratch, "fichiers_entrants", "marketing_contacts")
     got = normalized(map(tuple, jobs.stream_web_events(spark, scratch).collect()))
     assert got == normalized(map(tuple, Marketing(t).web_events_fact().collect())) and got
+
+
+def test_invoice_stream_reads_a_table_of_part_files(spark, data_dir, scratch):
+    t = _in_part_files(spark, data_dir, scratch, "fichiers_entrants")
+    got = normalized(map(tuple, jobs.stream_invoice_ingest(spark, scratch).collect()))
+    assert got == normalized(map(tuple, Finance(t).stg_invoices.collect())) and got
