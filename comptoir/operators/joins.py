@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.similarity import trigram_codes
 
-# Rarest trigrams of a name that are looked up for a first score.
-FIRST = 4
+# Names of either side that are compared at a time.
+BLOCK = 1 << 15
+
+# Functions that run inside tasks travel with the task, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def flag_known(
@@ -40,6 +49,39 @@ def flag_known(
     return joined.withColumn(flag, hit).drop("__ref", "__hit")
 
 
+def _closest(names: pa.Table, candidates: pa.Table) -> pa.Table:
+    """For each name of one block, its best candidate in another block."""
+    candidates = candidates.take(pc.sort_indices(candidates, [("__b", "ascending"), ("__r", "ascending")]))
+    size, codes = candidates["__b"].to_numpy(), pc.list_flatten(candidates["__g"]).to_numpy()
+    found = []
+    if len(codes):
+        grams, gram, held = np.unique(codes, return_inverse=True, return_counts=True)
+        holders = np.split(np.repeat(np.arange(len(size)), size)[np.argsort(gram, kind="stable")], np.cumsum(held)[:-1])
+        # Of candidates of one size, those that share the most come first.
+        first = np.flatnonzero(np.diff(size, prepend=-1))
+        bounds, sizes = [*first.tolist(), len(size)], size[first]
+        wanted = pc.list_flatten(names["__g"]).to_numpy()
+        place = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+        place = np.where(grams[place] == wanted, place, -1).tolist()
+        end = 0
+        for row, own in enumerate(names["__a"].to_pylist()):
+            begin, end = end, end + own
+            lists = [holders[g] for g in place[begin:end] if g >= 0]
+            if lists:
+                shared = np.bincount(np.concatenate(lists), minlength=len(size))
+                most = np.maximum.reduceat(shared, first)
+                scores = most / (own + sizes - most)
+                best = scores.max()
+                for k in np.flatnonzero(scores == best).tolist():
+                    found.append((row, bounds[k] + int(shared[bounds[k] : bounds[k + 1]].argmax()), float(best)))
+    rows, places, scores = zip(*found, strict=True) if found else ((), (), ())
+    return pa.table({
+        "__l": names["__l"].take(pa.array(rows, pa.int64())),
+        "__r": candidates["__r"].take(pa.array(places, pa.int64())),
+        "__score": pa.array(scores, pa.float64()),
+    })
+
+
 def fuzzy_best_match(
     left: DataFrame,
     left_name: str,
@@ -57,12 +99,11 @@ def fuzzy_best_match(
     candidate.  Ties go to the lowest candidate name, then the lowest
     ``candidate_tiebreak`` values.
 
-    Only distinct names are compared.  Trigrams are put in one order, rarest
-    first.  The candidates that share one of a name's ``FIRST`` rarest
-    trigrams give a score to beat.  To reach it, a pair must have sizes that
-    are close enough, and its first common trigram must come so early in both
-    names that enough of them can follow.  A pair is scored at that trigram
-    only, so once at most; the result is exact.
+    Only distinct names are compared.  Names and candidates are dealt into
+    blocks of about ``BLOCK``, and every pair of blocks is one group of rows.
+    In it, the candidates that hold each trigram are listed, and a name counts
+    how often its lists name each candidate.  So no pair of names becomes a
+    row, a group's memory is bounded, and the result is exact.
     """
     cand = candidates.where(F.col(candidate_name).isNotNull())
     best_row = F.min_by(
@@ -70,30 +111,19 @@ def fuzzy_best_match(
         F.struct(*[F.col(c) for c in candidate_tiebreak]),
     )
     cand = cand.groupBy(F.col(candidate_name).alias("__r")).agg(best_row.alias("__p"))
-    grams = cand.select("__r", F.explode(trigram_codes(F.col("__r"))).alias("__g"))
-    held = grams.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"))
     names = left.select(F.col(left_name).alias("__l")).where(F.col("__l").isNotNull()).distinct()
 
-    def in_order(rows: DataFrame, name: str, codes: str) -> DataFrame:
-        # Trigrams that no candidate has come first of all.
-        rare = F.sort_array(F.collect_list(F.struct(F.coalesce("__n", F.lit(0)).alias("n"), F.col("__g").alias("g"))))
-        return rows.join(held, "__g", "left").groupBy(name).agg(rare.alias("__s")).select(name, F.col("__s.g").alias(codes), F.expr("size(filter(__s, x -> x.n = 0))").alias("__none"))
-
-    ranked = in_order(names.select("__l", F.explode(trigram_codes(F.col("__l"))).alias("__g")), "__l", "__lt")
-    index = in_order(grams, "__r", "__rt").select("__r", "__rt", F.posexplode("__rt").alias("__rp", "__g"))
-    a, b, shared = F.size("__lt"), F.size("__rt"), F.size(F.array_intersect("__lt", "__rt"))
-    pair_score = shared / (a + b - shared)
-    first = ranked.select("__l", "__lt", F.explode(F.slice("__lt", F.col("__none") + 1, F.lit(FIRST))).alias("__g")).join(index, "__g")
-    to_beat = first.groupBy("__l").agg(F.max(pair_score).alias("__floor"))
-    # A score s needs s / (1 + s) of both sizes in common; the small term
-    # keeps rounding from asking for one trigram too many.
-    needed = F.ceil(F.col("__floor") / (1 + F.col("__floor")) * (a + b) - 1e-9)
-    probes = ranked.join(to_beat, "__l").select("__l", "__lt", "__floor", F.posexplode("__lt").alias("__lp", "__g"))
-    probes = probes.where(F.col("__lp") <= a - F.ceil(F.col("__floor") * a - 1e-9))
-    can_reach = F.least(a - F.col("__lp"), b - F.col("__rp")) >= needed
-    earlier = F.arrays_overlap(F.slice("__lt", F.lit(1), F.col("__lp")), F.slice("__rt", F.lit(1), F.col("__rp")))
-    scored = probes.join(index, "__g").where(can_reach).where(~earlier).select("__l", "__r", pair_score.alias("__score"))
-    best = scored.groupBy("__l").agg(
+    def blocks(rows: DataFrame) -> Column:
+        return rows.select(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.lit(1))).scalar()
+
+    def dealt(rows: DataFrame, name: str, size: str, own: str, other: str, others: DataFrame) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        rows = rows.select(name, trigram_codes(F.col(name)).alias("__g"), F.pmod(F.xxhash64(name), blocks(rows)).alias(own))
+        return rows.select(name, "__g", F.size("__g").alias(size), own, F.explode(F.sequence(F.lit(0).cast("long"), blocks(others) - 1)).alias(other))
+
+    some = dealt(names, "__l", "__a", "__i", "__j", cand).groupBy("__i", "__j")
+    found = some.cogroup(dealt(cand, "__r", "__b", "__j", "__i", names).groupBy("__i", "__j"))
+    best = found.applyInArrow(_closest, "__l string, __r string, __score double").groupBy("__l").agg(
         F.min_by(F.struct("__score", "__r"), F.struct(-F.col("__score"), F.col("__r"))).alias("__b")
     )
 

@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from comptoir.operators import joins
 from comptoir.operators.joins import flag_known, fuzzy_best_match, nearest_match
 
 
@@ -50,6 +51,16 @@ def test_fuzzy_best_match_equals_brute_force(spark, seed):
         assert got[n][1] == exp_typed, (n, got[n], exp_typed, best)
 
 
+def test_fuzzy_best_match_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK", 7)
+    rnd = random.Random(9)
+    made = lambda n: sorted({"".join(rnd.choice(["LE", "GEN", "SA", "RL", "MAR", "TIN", "DU"]) for _ in range(rnd.randint(1, 4))) for _ in range(n)})
+    names, cands = made(60), made(30)
+    left, right = spark.createDataFrame([(n,) for n in names], "name string"), spark.createDataFrame([(c,) for c in cands], "key string")
+    got = {r["name"]: (r["score"], r["key"]) for r in fuzzy_best_match(left, "name", right, "key", ["key"], ["key"]).collect()}
+    assert got == {n: min(((_sim(n, c), c) for c in cands), key=lambda x: (-x[0], x[1])) for n in names}
+
+
 def test_fuzzy_best_match_without_candidates(spark):
     left = spark.createDataFrame([("ABC",)], "name string")
     right = spark.createDataFrame([], "key string, typed string")
