@@ -121,8 +121,12 @@ def fuzzy_best_match(
         rows = rows.select(name, trigram_codes(F.col(name)).alias("__g"), F.pmod(F.xxhash64(name), blocks(rows)).alias(own))
         return rows.select(name, "__g", F.size("__g").alias(size), own, F.explode(F.sequence(F.lit(0).cast("long"), blocks(others) - 1)).alias(other))
 
-    some = dealt(names, "__l", "__a", "__i", "__j", cand).groupBy("__i", "__j")
-    found = some.cogroup(dealt(cand, "__r", "__b", "__j", "__i", names).groupBy("__i", "__j"))
+    # Pairs of blocks are few bytes but much work, so adaptive execution must
+    # not put them together into few tasks.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    some, others = dealt(names, "__l", "__a", "__i", "__j", cand), dealt(cand, "__r", "__b", "__j", "__i", names)
+    some, others = (rows.repartition(tasks, "__i", "__j").groupBy("__i", "__j") for rows in (some, others))
+    found = some.cogroup(others)
     best = found.applyInArrow(_closest, "__l string, __r string, __score double").groupBy("__l").agg(
         F.min_by(F.struct("__score", "__r"), F.struct(-F.col("__score"), F.col("__r"))).alias("__b")
     )

@@ -61,6 +61,13 @@ def test_fuzzy_best_match_over_several_blocks(spark, monkeypatch):
     assert got == {n: min(((_sim(n, c), c) for c in cands), key=lambda x: (-x[0], x[1])) for n in names}
 
 
+def test_fuzzy_best_match_spreads_its_blocks(spark):
+    names = spark.createDataFrame([(f"NAME {k}",) for k in range(60)], "name string")
+    plan = fuzzy_best_match(names, "name", names, "name", ["name"], ["name"])._jdf.queryExecution().executedPlan().toString()
+    # Exchanges of a stated width are the ones that are not made narrower.
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_fuzzy_best_match_without_candidates(spark):
     left = spark.createDataFrame([("ABC",)], "name string")
     right = spark.createDataFrame([], "key string, typed string")
