@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from comptoir.functions.similarity import trigram_codes
 
 # Names of either side that are compared at a time.
 BLOCK = 1 << 15
+# Bits that tell which candidates hold which trigrams, and words summed at a time.
+MOST_BITS, WORDS = 1 << 31, 1 << 14
 
 # Functions that run inside tasks travel with the task, so executors need not
 # have this package installed.
@@ -49,32 +51,96 @@ def flag_known(
     return joined.withColumn(flag, hit).drop("__ref", "__hit")
 
 
+def _summed(held: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
+    """Sums of the bits of several rows of ``held``, for each line of ``table``.
+
+    The sums come as rows of binary digits, the lowest first.  Rows are used
+    again, since new memory would cost more than the sums.
+    """
+    digits: list[list[np.ndarray]] = [[]]
+    both, spare = np.empty((len(table), held.shape[1]), np.uint64), []
+
+    def carry(k: int) -> None:
+        while len(digits[k]) == 3:
+            a, b, c = digits[k]
+            np.bitwise_and(a, b, out=both)
+            a ^= b
+            np.bitwise_and(a, c, out=b)
+            a ^= c
+            b |= both
+            spare.append(c)
+            digits[k] = [a]
+            k += 1
+            if k == len(digits):
+                digits.append([])
+            digits[k].append(b)
+
+    for column in table.T:
+        row = spare.pop() if spare else np.empty_like(both)
+        digits[0].append(np.take(held, column, axis=0, out=row, mode="clip"))
+        carry(0)
+    for k, left in enumerate(digits):
+        if len(left) == 2:
+            left.append(np.zeros_like(both))
+            carry(k)
+    return [row for (row,) in digits]
+
+
 def _closest(names: pa.Table, candidates: pa.Table) -> pa.Table:
-    """For each name of one block, its best candidate in another block."""
+    """For each name of one block, its best candidates in another block.
+
+    Each trigram has a row of bits that tells which candidates hold it.  The
+    sum of a name's rows is what it shares with every candidate, so 64
+    candidates are counted at a time.  Of candidates with equally many
+    trigrams, only the first that shares the most can be the best.
+    """
     candidates = candidates.take(pc.sort_indices(candidates, [("__b", "ascending"), ("__r", "ascending")]))
     size, codes = candidates["__b"].to_numpy(), pc.list_flatten(candidates["__g"]).to_numpy()
-    found = []
-    if len(codes):
-        grams, gram, held = np.unique(codes, return_inverse=True, return_counts=True)
-        holders = np.split(np.repeat(np.arange(len(size)), size)[np.argsort(gram, kind="stable")], np.cumsum(held)[:-1])
-        # Of candidates of one size, those that share the most come first.
-        first = np.flatnonzero(np.diff(size, prepend=-1))
-        bounds, sizes = [*first.tolist(), len(size)], size[first]
-        wanted = pc.list_flatten(names["__g"]).to_numpy()
-        place = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
-        place = np.where(grams[place] == wanted, place, -1).tolist()
-        end = 0
-        for row, own in enumerate(names["__a"].to_pylist()):
-            begin, end = end, end + own
-            lists = [holders[g] for g in place[begin:end] if g >= 0]
-            if lists:
-                shared = np.bincount(np.concatenate(lists), minlength=len(size))
-                most = np.maximum.reduceat(shared, first)
-                scores = most / (own + sizes - most)
-                best = scores.max()
-                for k in np.flatnonzero(scores == best).tolist():
-                    found.append((row, bounds[k] + int(shared[bounds[k] : bounds[k + 1]].argmax()), float(best)))
-    rows, places, scores = zip(*found, strict=True) if found else ((), (), ())
+    grams, gram = np.unique(codes, return_inverse=True)
+    if len(grams) * len(size) > MOST_BITS and len(size) > 64:
+        half = len(size) // 2
+        return pa.concat_tables([_closest(names, candidates[:half]), _closest(names, candidates[half:])])
+    # Candidates of one size begin at a new word of 64 bits.
+    sizes, begin, many = np.unique(size, return_index=True, return_counts=True)
+    words = -(-many // 64)
+    first, group = np.cumsum(words) - words, np.repeat(np.arange(len(sizes)), words)
+    bit = np.repeat(np.arange(len(size)) + np.repeat(64 * first - begin, many), size)
+    held = np.zeros((len(grams) + 1, len(group)), np.uint64)
+    np.bitwise_or.at(held, (gram, bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
+
+    own, wanted = names["__a"].to_numpy(), pc.list_flatten(names["__g"]).to_numpy()
+    place = np.searchsorted(grams, wanted)
+    known = np.isin(wanted, grams)
+    count = np.bincount(np.repeat(np.arange(len(own)), own)[known], minlength=len(own))
+    place, start = place[known], np.cumsum(count) - count
+    order = np.argsort(count, kind="stable")
+    order = order[count[order] > 0]
+    rows, places, scores = [], [], []
+    step = max(1, WORDS // max(1, len(group)))
+    for some in (order[k : k + step] for k in range(0, len(order), step)):
+        # Names with fewer trigrams than others are filled up with an empty row.
+        nth = np.arange(count[some[-1]])
+        inside = nth < count[some, None]
+        table = np.full(inside.shape, len(grams))
+        table[inside] = place[(start[some, None] + nth)[inside]]
+        most, left = np.zeros((len(some), len(sizes)), np.int64), ~np.zeros((len(some), len(group)), np.uint64)
+        having = np.empty_like(left)
+        for digit in reversed(_summed(held, table)):
+            np.bitwise_and(left, digit, out=having)
+            none = np.bitwise_or.reduceat(having, first, axis=1) == 0
+            most = 2 * most + ~none
+            # Where no candidate of a size has the digit, all of them stay.
+            np.take(-none.astype(np.uint64), group, axis=1, out=having, mode="clip")
+            having |= digit
+            left &= having
+        score = most / (own[some, None] + sizes - most)
+        for name, k in zip(*np.nonzero(score == score.max(axis=1, keepdims=True)), strict=True):
+            bits = left[name, first[k] : first[k] + words[k]]
+            word = int((bits != 0).argmax())
+            low = int(bits[word])
+            rows.append(some[name])
+            places.append(begin[k] + 64 * word + (low & -low).bit_length() - 1)
+            scores.append(score[name, k])
     return pa.table({
         "__l": names["__l"].take(pa.array(rows, pa.int64())),
         "__r": candidates["__r"].take(pa.array(places, pa.int64())),
@@ -101,9 +167,9 @@ def fuzzy_best_match(
 
     Only distinct names are compared.  Names and candidates are dealt into
     blocks of about ``BLOCK``, and every pair of blocks is one group of rows.
-    In it, the candidates that hold each trigram are listed, and a name counts
-    how often its lists name each candidate.  So no pair of names becomes a
-    row, a group's memory is bounded, and the result is exact.
+    In it, a name counts what it shares with 64 candidates at a time.  So no
+    pair of names becomes a row, a group's memory is bounded, and the result
+    is exact.
     """
     cand = candidates.where(F.col(candidate_name).isNotNull())
     best_row = F.min_by(

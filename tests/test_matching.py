@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -61,6 +63,30 @@ def test_fuzzy_best_match_over_several_blocks(spark, monkeypatch):
     assert got == {n: min(((_sim(n, c), c) for c in cands), key=lambda x: (-x[0], x[1])) for n in names}
 
 
+def test_shared_trigrams_are_summed_as_bits():
+    rnd = np.random.default_rng(3)
+    held = rnd.integers(0, 1 << 63, (40, 3), dtype=np.uint64)
+    table = rnd.integers(0, 40, (5, 23))
+    bits = lambda rows: (rows[..., None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).astype(int)
+    for width in (1, 2, 3, 8, 23):
+        digits = joins._summed(held, table[:, :width])
+        assert (sum(bits(d) << k for k, d in enumerate(digits)) == bits(held)[table[:, :width]].sum(axis=1)).all()
+
+
+def test_fuzzy_best_match_halves_wide_blocks(monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BITS", 2000)
+    rnd = random.Random(4)
+    made = lambda n: sorted({"".join(rnd.choice("ABCDE") for _ in range(rnd.randint(1, 12))) for _ in range(n)}) + ["ZZ" * 200]
+    codes = lambda names: [sorted(ord(g[0]) << 42 | ord(g[1]) << 21 | ord(g[2]) for g in _trigrams(n)) for n in names]
+    names, cands = made(150), made(400)
+    table = lambda rows, name, size: pa.table({name: rows, "__g": codes(rows), size: [len(c) for c in codes(rows)]})
+    found, got = joins._closest(table(names, "__l", "__a"), table(cands, "__r", "__b")), {}
+    for row in found.to_pylist():
+        got[row["__l"]] = min(got.get(row["__l"], (0, "")), (-row["__score"], row["__r"]))
+    best = {n: min((-_sim(n, c), c) for c in cands) for n in names}
+    assert got == {n: b for n, b in best.items() if b[0] < 0}
+
+
 def test_fuzzy_best_match_spreads_its_blocks(spark):
     names = spark.createDataFrame([(f"NAME {k}",) for k in range(60)], "name string")
     plan = fuzzy_best_match(names, "name", names, "name", ["name"], ["name"])._jdf.queryExecution().executedPlan().toString()
