@@ -22,9 +22,12 @@ from comptoir.llm.suffix_sort import Powers, PrefixHashes, same_bytes, sort_suff
 from comptoir.llm.words import GOLDEN, mix
 from comptoir.operators.loads import keep
 
-# Bytes of an anchor, bytes hashed at a time, and pieces sorted at a time.
-ANCHOR, PART, BLOCK = 20, 1 << 20, 4096
+# Bytes hashed at a time, and pieces sorted at a time.
+PART, BLOCK = 1 << 20, 4096
 NEW, COPY, EDGE = 0, 1, 2
+# Anchors have this share of a string's length.  Shorter ones recur by chance,
+# and in a large corpus nearly every text would have to be sorted.
+SHARE = 0.3
 PIECE = "gram long, piece long, id long, tie int, start long, strings int, lead int, known int"
 
 
@@ -34,11 +37,11 @@ def _pieces_of(text: np.ndarray, sizes: np.ndarray, length: int, powers: Powers)
     Returns their anchor hash, own hash, start, number of strings, and the
     distance from the start to the anchor.
     """
-    hashes = PrefixHashes(text, powers)
-    grams = mix(hashes.of(np.arange(len(text) - ANCHOR + 1), ANCHOR))
+    hashes, size = PrefixHashes(text, powers), max(1, int(SHARE * length))
+    grams = mix(hashes.of(np.arange(len(text) - size + 1), size))
     # The place in the low bits settles ties: the first of equal runs wins.
     low = np.uint64(PART - 1)
-    least, width, wanted = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1, length - ANCHOR + 1
+    least, width, wanted = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1, length - size + 1
     while 2 * width <= wanted:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[: len(least) - (wanted - width)], least[wanted - width :])
@@ -137,7 +140,12 @@ def _sort_edges(edges: DataFrame, length: int) -> DataFrame:
         # Equal strings have their anchor at the same distance.
         anchor = np.cumsum([0] + [(a["gram"], a["block"]) != (b["gram"], b["block"]) for a, b in zip(rows, rows[1:], strict=False)])
         group = anchor[piece] * 2 * length + np.array([r["lead"] for r in rows])[piece] - nth + length
-        order = sort_suffixes(hashes, start, group, length)
+        # Strings whose hash occurs once have no equal and need no place.
+        once = mix(hashes.of(start, length) + group.astype(np.uint64) * GOLDEN)
+        order = np.argsort(once)
+        twice = np.flatnonzero(once[order[1:]] == once[order[:-1]])
+        some = np.unique(order[np.concatenate([twice, twice + 1])])
+        order = some[sort_suffixes(hashes, start[some], group[some], length)]
         a, b = order[:-1], order[1:]
         near = np.flatnonzero((group[a] == group[b]) & (hashes.of(start[a], length) == hashes.of(start[b], length)))
         near = near[same_bytes(text, start[a[near]], start[b[near]], length)]

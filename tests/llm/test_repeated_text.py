@@ -53,6 +53,17 @@ def test_equals_a_search_over_all_strings(spark, rows, monkeypatch, part, block)
     assert {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in got} == _expected(rows)
 
 
+def test_short_common_phrases_are_no_anchors():
+    # Texts made up around one phrase of 25 bytes hold no equal string of 100.
+    draw = random.Random(5)
+    prose = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    texts = [(prose(80) + "in the course of the year" + prose(80)).encode() for _ in range(300)]
+    text, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+    grams, _, start, *_ = repeated_text._pieces_of(text, sizes, 100, Powers(len(text)))
+    owner = np.searchsorted(np.cumsum(sizes), start, side="right")
+    assert len(set(zip(grams.tolist(), owner.tolist(), strict=True))) == len(set(grams.tolist()))
+
+
 def test_no_rows(spark):
     assert drop_repeated_text(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
