@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI casts, UTC session time, and adaptive
-# execution so joins re-plan at run time and skewed partitions are split.
+# execution so joins re-plan at run time and skewed partitions are split.  Rows
+# take far more memory than their compressed files; without the factor, Spark
+# takes large tables for small ones and gathers them on the driver to broadcast.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.fileCompressionFactor": "20",
 }
 
 
